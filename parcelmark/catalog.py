@@ -160,15 +160,14 @@ def feed_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_workspace(spark, "feed-stream")
-    landing = f"{source_dir.rstrip('/')}/{FEED_LANDING}"
-    return feed_stream.feed_stream_ingest(spark, landing, f"{root}/store", f"{root}/checkpoint")
+    return feed_stream.feed_stream_ingest(spark, source_dir, f"{root}/store", f"{root}/checkpoint",
+                                          file_glob=FEED_LANDING)
 
 
 def feed_stream_monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_workspace(spark, "feed-monthly")
-    landing = f"{source_dir.rstrip('/')}/{FEED_LANDING}"
-    return feed_stream.feed_stream_monthly_volume(spark, landing, f"{root}/counts",
-                                                  f"{root}/checkpoint")
+    return feed_stream.feed_stream_monthly_volume(spark, source_dir, f"{root}/counts",
+                                                  f"{root}/checkpoint", file_glob=FEED_LANDING)
 
 
 # --------------------------------------------------------------- time series

@@ -1,19 +1,382 @@
-"""DuckDB reference SQL for the queries, one ``.sql`` file per query in ``sql/``.
+"""Reference SQL (DuckDB dialect) for the queries, as top-level constants.
 
-Each file computes a query's result from the raw tables alone, registered as
-views under their table names. Tests compare the Spark result with it.
+Each constant computes one query's result from the raw tables alone, with
+the raw tables registered as views under their own names. They restate the
+rules independently of the Spark code, and tests compare the two. The shared
+pieces (cleaned prices, companies, returns and sales) are the first CTEs of
+every statement that needs them.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
 
-SQL_DIR = Path(__file__).with_name("sql")
+def rnd(expr: str, places: int) -> str:
+    """Half-away-from-zero rounding, written as the same IEEE arithmetic Spark runs."""
+    scale = float(10**places)
+    core = f"sign({expr}) * floor(abs({expr}) * {scale} + 0.5) / {scale}"
+    return f"(CASE WHEN {core} = 0 THEN 0.0 ELSE {core} END)"
 
 
-def load(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+NUM = r"'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)'"
+
+
+def num(expr: str, commas: bool = False) -> str:
+    t = f"regexp_replace({expr}, '[,\\s]', '', 'g')" if commas else \
+        f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    return f"(CASE WHEN regexp_full_match({t}, {NUM}) THEN CAST({t} AS DOUBLE) END)"
+
+
+BOROUGH = ("CASE {c} WHEN 1 THEN 'Manhattan' WHEN 2 THEN 'Bronx' WHEN 3 THEN 'Brooklyn' "
+           "WHEN 4 THEN 'Queens' WHEN 5 THEN 'Staten Island' END")
+
+PRICES = """prices AS (
+  SELECT upper(split_part(source_file, '.us.txt', 1)) AS ticker, bar_date AS date,
+         open, high, low, close, CAST(volume AS BIGINT) AS volume
+  FROM price_bars WHERE bar_date BETWEEN DATE '2016-09-01' AND DATE '2017-08-31')"""
+
+COMPANIES = """companies AS (
+  SELECT symbol AS ticker, name, sector, sector AS industry, market_cap,
+         CASE WHEN lower(regexp_replace(hq_city, '^\\s+|\\s+$', '', 'g')) = 'new york' THEN 1 ELSE 0 END
+           AS is_nyc_hq
+  FROM issuers WHERE symbol IN (SELECT ticker FROM prices))"""
+
+RETURNS = """returns AS (
+  SELECT ticker, date,
+         close / nullif(lag(close) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS daily_return,
+         CASE WHEN count(*) OVER w7 = 7 THEN avg(close) OVER w7 END AS ma_7,
+         CASE WHEN count(*) OVER w30 = 30 THEN avg(close) OVER w30 END AS ma_30
+  FROM prices
+  WINDOW w7 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+         w30 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))"""
+
+SALES = f"""numbered AS (SELECT *, row_number() OVER () AS sale_id FROM rolling_sales),
+coerced AS (
+  SELECT sale_id, borough AS borough_code, block, lot, neighborhood, building_class_category,
+         {num('sale_price')} AS sale_price, {num('gross_square_feet')} AS gross_sqft,
+         year_built, sale_date AS sale_date_text
+  FROM numbered),
+deduped AS (
+  SELECT * FROM coerced WHERE sale_price >= 10000 AND gross_sqft > 0
+  QUALIFY row_number() OVER (PARTITION BY borough_code, block, lot, sale_date_text, sale_price
+                             ORDER BY sale_id) = 1),
+sales AS (
+  SELECT CAST(sale_id AS BIGINT) AS sale_id, {BOROUGH.format(c='borough_code')} AS borough,
+         block, lot,
+         regexp_replace(neighborhood, '^\\s+|\\s+$', '', 'g') AS neighborhood,
+         regexp_replace(building_class_category, '^\\s+|\\s+$', '', 'g') AS building_class_category,
+         sale_price, CAST(try_strptime(sale_date_text, '%Y-%m-%d %H:%M:%S') AS DATE) AS sale_date,
+         gross_sqft, year_built
+  FROM deduped)"""
+
+
+def with_(*ctes: str) -> str:
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+PSF = "sale_price / nullif(gross_sqft, 0)"
+
+INDEX_COMPARISON = with_(PRICES, SALES, f"""b AS (
+  SELECT strftime(date, '%Y-%m') AS month, avg(close) AS v FROM prices
+  WHERE ticker IN ('QXR', 'ZVT', 'JQP') GROUP BY 1),
+p AS (SELECT strftime(sale_date, '%Y-%m') AS month, avg({PSF}) AS v FROM sales
+      WHERE sale_date IS NOT NULL GROUP BY 1),
+bi AS (SELECT month, 100 * v / nullif(first(v ORDER BY month) OVER (), 0) AS i FROM b),
+pi AS (SELECT month, 100 * v / nullif(first(v ORDER BY month) OVER (), 0) AS i FROM p)""") + f"""
+SELECT bi.month, {rnd('bi.i', 1)} AS reit_index, {rnd('pi.i', 1)} AS property_index,
+       {rnd('pi.i - bi.i', 1)} AS gap
+FROM bi JOIN pi USING (month) ORDER BY month"""
+
+SALES_DROP_REASONS = f"""WITH c AS (SELECT {num('sale_price')} AS p, {num('gross_square_feet')} AS a
+                                   FROM rolling_sales),
+r AS (SELECT count(*) AS n,
+             count(*) FILTER (WHERE p IS NULL) AS r0, count(*) FILTER (WHERE p = 0) AS r1,
+             count(*) FILTER (WHERE p > 0 AND p < 10000) AS r2,
+             count(*) FILTER (WHERE a IS NULL OR a = 0) AS r3 FROM c)
+SELECT * FROM (
+  SELECT 'price missing' AS reason, r0 AS rows, n FROM r UNION ALL
+  SELECT 'price == 0', r1, n FROM r UNION ALL
+  SELECT 'price < min', r2, n FROM r UNION ALL
+  SELECT 'gross_sqft missing or 0', r3, n FROM r) x"""
+SALES_DROP_REASONS = f"""SELECT reason, CAST(rows AS BIGINT) AS rows,
+  coalesce({rnd('100.0 * rows / nullif(n, 0)', 1)}, 0.0) AS pct FROM ({SALES_DROP_REASONS}) y"""
+
+FEED_DROP_REASONS = SALES_DROP_REASONS.replace(num('sale_price'), num('sale_price', True)) \
+    .replace(num('gross_square_feet'), num('gross_square_feet', True)) \
+    .replace("FROM rolling_sales", "FROM sales_feed")
+
+BOROUGH_SURVIVAL = with_(SALES) + f"""
+, src AS (SELECT {BOROUGH.format(c='borough')} AS borough, count(*) AS source FROM rolling_sales GROUP BY 1),
+k AS (SELECT borough, count(*) AS kept FROM sales WHERE borough IS NOT NULL GROUP BY 1)
+SELECT borough, CAST(kept AS BIGINT) AS kept, CAST(coalesce(source, 0) AS BIGINT) AS source,
+       {rnd('100.0 * kept / nullif(source, 0)', 1)} AS pct
+FROM k LEFT JOIN src USING (borough)"""
+
+SALES_LINEAGE = with_(SALES) + f"""
+, src AS (SELECT {BOROUGH.format(c='borough')} AS b, count(*) AS n FROM rolling_sales GROUP BY 1),
+t AS (SELECT (SELECT count(*) FROM rolling_sales) AS s, (SELECT count(*) FROM sales) AS k,
+             (SELECT count(*) FROM coerced WHERE sale_price >= 10000 AND gross_sqft > 0) AS m)
+SELECT 'source_rows' AS key, CAST(s AS VARCHAR) AS value FROM t UNION ALL
+SELECT 'kept_rows', CAST(k AS VARCHAR) FROM t UNION ALL
+SELECT 'dropped_rows', CAST(s - k AS VARCHAR) FROM t UNION ALL
+SELECT 'duplicate_rows', CAST(m - k AS VARCHAR) FROM t UNION ALL
+SELECT 'source_rows.' || b, CAST(n AS VARCHAR) FROM src WHERE b IS NOT NULL"""
+
+CALENDAR_SUMMARY = with_(PRICES) + """SELECT ticker, CAST(count(*) AS BIGINT) AS trading_days,
+  min(date) AS first_day, max(date) AS last_day FROM prices GROUP BY 1 ORDER BY 2, 1"""
+
+DUPLICATE_PRICE_KEYS = with_(PRICES) + """SELECT ticker, date, CAST(count(*) AS BIGINT) AS copies
+  FROM prices GROUP BY 1, 2 HAVING count(*) > 1"""
+
+LATEST_CLOSE = with_(PRICES, COMPANIES) + """SELECT c.name, c.sector, p.date, p.close
+  FROM prices p JOIN companies c USING (ticker)
+  WHERE c.is_nyc_hq = 1 AND p.date = (SELECT max(date) FROM prices) ORDER BY p.close DESC"""
+
+ENDPOINT_CHANGE = with_(PRICES, COMPANIES) + f"""
+, e AS (SELECT ticker, arg_min(close, date) AS f, arg_max(close, date) AS l FROM prices GROUP BY 1)
+SELECT c.name, {rnd('f', 2)} AS open_price, {rnd('l', 2)} AS close_price,
+       {rnd('100.0 * (l - f) / nullif(f, 0)', 2)} AS pct_change
+FROM e JOIN companies c USING (ticker) WHERE c.sector = 'Real Estate' ORDER BY pct_change DESC"""
+
+SECTOR_RETURNS = with_(PRICES, COMPANIES, RETURNS) + f"""
+, a AS (SELECT c.sector, count(DISTINCT r.ticker) AS tickers, avg(r.daily_return) AS m
+        FROM returns r JOIN companies c USING (ticker)
+        WHERE c.is_nyc_hq = 1 AND r.daily_return IS NOT NULL GROUP BY 1)
+SELECT sector, CAST(tickers AS BIGINT) AS tickers, {rnd('m * 100.0', 4)} AS avg_daily_return_pct,
+       {rnd('m * 100.0 * 252', 2)} AS annualized_pct FROM a ORDER BY 3 DESC"""
+
+MONTHLY_RETURN_PROFILE = with_(PRICES, RETURNS) + f"""
+, a AS (SELECT strftime(date, '%Y-%m') AS month, avg(daily_return) AS m, min(daily_return) AS lo,
+               max(daily_return) AS hi FROM returns
+        WHERE ticker = 'QXR' AND daily_return IS NOT NULL GROUP BY 1)
+SELECT month, {rnd('m * 100.0', 4)} AS avg_daily_return_pct, {rnd('lo * 100.0', 2)} AS worst_day_pct,
+       {rnd('hi * 100.0', 2)} AS best_day_pct FROM a ORDER BY month"""
+
+TREND_STATE = with_(PRICES) + f"""
+, m AS (SELECT ticker, date, close,
+               avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS m7,
+               avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS m30
+        FROM prices WHERE ticker IN ('QXR', 'ZVT', 'JQP'))
+SELECT ticker, date, {rnd('close', 2)} AS close, {rnd('m7', 2)} AS ma_7, {rnd('m30', 2)} AS ma_30,
+       CASE WHEN m7 > m30 THEN 'above' ELSE 'below' END AS short_vs_long FROM m ORDER BY ticker, date"""
+
+CUMULATIVE_RETURN_RANK = with_(PRICES, COMPANIES) + f"""
+, f AS (SELECT ticker, arg_min(close, date) AS f FROM prices GROUP BY 1),
+l AS (SELECT ticker, close AS l FROM prices WHERE date = (SELECT max(date) FROM prices)),
+r AS (SELECT ticker, c.name, (l - f) / nullif(f, 0) AS r FROM l JOIN f USING (ticker)
+      JOIN companies c USING (ticker))
+SELECT ticker, name, {rnd('r * 100.0', 2)} AS cumulative_return_pct,
+       CAST(rank() OVER (ORDER BY r DESC NULLS LAST) AS BIGINT) AS rank FROM r ORDER BY rank, ticker"""
+
+BOROUGH_PROFILE = with_(SALES) + f"""
+, a AS (SELECT borough, count(*) AS n, avg({PSF}) AS psf, avg(sale_price) AS p,
+               avg(2017 - year_built) AS age FROM sales WHERE year_built > 1800 GROUP BY 1)
+SELECT borough, CAST(n AS BIGINT) AS sales, {rnd('psf', 0)} AS avg_psf, {rnd('p', 0)} AS avg_price,
+       {rnd('age', 0)} AS avg_building_age FROM a ORDER BY avg_psf DESC"""
+
+MONTHLY_SALES = with_(SALES) + f"""
+, a AS (SELECT strftime(sale_date, '%Y-%m') AS month, count(*) AS n, avg({PSF}) AS psf FROM sales GROUP BY 1)
+SELECT month, CAST(n AS BIGINT) AS sales, {rnd('psf', 0)} AS avg_psf FROM a ORDER BY month"""
+
+TOP_NEIGHBORHOODS = with_(SALES) + f"""
+, a AS (SELECT borough, neighborhood, count(*) AS n, avg({PSF}) AS psf FROM sales GROUP BY 1, 2)
+SELECT borough, neighborhood, CAST(n AS BIGINT) AS sales, {rnd('psf', 0)} AS avg_psf FROM a
+WHERE n >= 100 ORDER BY n DESC, borough NULLS FIRST, neighborhood NULLS FIRST LIMIT 15"""
+
+CONSTRUCTION_MIX = with_(SALES) + f"""
+, a AS (SELECT borough, count(*) AS n, count(*) FILTER (WHERE year_built >= 2000) AS new,
+               avg(CASE WHEN year_built >= 2000 THEN {PSF} END) AS np,
+               avg(CASE WHEN year_built BETWEEN 1801 AND 1949 THEN {PSF} END) AS op
+        FROM sales WHERE year_built > 1800 GROUP BY 1)
+SELECT borough, CAST(n AS BIGINT) AS total_sales, CAST(new AS BIGINT) AS built_since_2000,
+       {rnd('100.0 * new / n', 1)} AS pct_new, {rnd('np', 0)} AS new_psf, {rnd('op', 0)} AS prewar_psf
+FROM a ORDER BY pct_new DESC"""
+
+SALES_COMPOSITION = with_(SALES) + f"""
+, a AS (SELECT count(*) AS n,
+               count(*) FILTER (WHERE borough IS NOT NULL AND borough <> 'Manhattan') AS o,
+               count(*) FILTER (WHERE borough IS NOT NULL AND borough <> 'Manhattan'
+                 AND (starts_with(building_class_category, '01 ') OR starts_with(building_class_category, '02 '))) AS f,
+               count(*) FILTER (WHERE upper(building_class_category) LIKE '%OFFICE%') AS off FROM sales)
+SELECT {rnd('100.0 * o / nullif(n, 0)', 1)} AS pct_outside_manhattan,
+       {rnd('100.0 * f / nullif(n, 0)', 1)} AS pct_outer_borough_1_2_family,
+       CAST(CASE WHEN n > 0 THEN off END AS BIGINT) AS office_building_sales FROM a"""
+
+PSF_BY_BOROUGH = with_(SALES) + f"""
+, a AS (SELECT borough, avg({PSF}) AS v, count(*) AS n FROM sales
+        WHERE sale_price >= 10000 AND gross_sqft > 0 GROUP BY 1)
+SELECT borough AS label, {rnd('v', 2)} AS value, CAST(n AS BIGINT) AS n FROM a ORDER BY value DESC, label"""
+
+MONTHLY_VOLUME = with_(SALES) + """SELECT strftime(sale_date, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS sales
+  FROM sales WHERE sale_price >= 10000 AND gross_sqft > 0 GROUP BY 1 ORDER BY 1"""
+
+PRICE_KEY = "ticker || ' ' || strftime(date, '%Y-%m-%d')"
+
+CHECK_PRICE_REQUIRED = with_(PRICES) + f"""SELECT {PRICE_KEY} AS record_key,
+  'null price or volume' AS value FROM prices
+  WHERE open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL"""
+
+CHECK_FULL_CALENDAR = with_(PRICES) + f"""
+, t AS (SELECT DISTINCT ticker FROM prices), d AS (SELECT DISTINCT date FROM prices)
+SELECT {PRICE_KEY} AS record_key, 'missing' AS value FROM t CROSS JOIN d
+WHERE NOT EXISTS (SELECT 1 FROM prices p WHERE p.ticker = t.ticker AND p.date = d.date)"""
+
+
+def _f2(c: str, places: int) -> str:
+    return f"printf('%.{places}f', coalesce({rnd(c, places)}, 0.0))"
+
+
+CHECK_OHLC = with_(PRICES) + f"""SELECT {PRICE_KEY} AS record_key,
+  'O=' || {_f2('open', 2)} || ' H=' || {_f2('high', 2)} || ' L=' || {_f2('low', 2)} || ' C=' || {_f2('close', 2)} AS value
+FROM prices
+WHERE low <= 0 OR (open IS NOT NULL AND close IS NOT NULL AND low > least(open, close))
+   OR (open IS NOT NULL AND close IS NOT NULL AND high < greatest(open, close))"""
+
+CHECK_VOLUME_POSITIVE = with_(PRICES) + f"""SELECT {PRICE_KEY} AS record_key,
+  CAST(volume AS VARCHAR) AS value FROM prices WHERE volume <= 0"""
+
+CHECK_YEAR_BUILT = with_(SALES) + """SELECT CAST(sale_id AS VARCHAR) AS record_key,
+  CAST(year_built AS VARCHAR) AS value FROM sales
+  WHERE year_built IS NULL OR year_built < 1800 OR year_built > year(sale_date)"""
+
+CHECK_SALES_VALUES = with_(SALES) + f"""SELECT CAST(sale_id AS VARCHAR) AS record_key,
+  coalesce(borough, '') || ' | $' || {_f2('sale_price', 0)} || ' | ' || {_f2('gross_sqft', 0)} || ' sqft' AS value
+FROM sales WHERE borough NOT IN ('Manhattan', 'Bronx', 'Brooklyn', 'Queens', 'Staten Island')
+  OR sale_price < 10000 OR gross_sqft <= 0"""
+
+CHECK_PERIOD_ALIGNMENT = with_(PRICES, SALES) + """
+, pm AS (SELECT DISTINCT strftime(date, '%Y-%m') AS m FROM prices WHERE date IS NOT NULL),
+sm AS (SELECT DISTINCT strftime(sale_date, '%Y-%m') AS m FROM sales WHERE sale_date IS NOT NULL)
+SELECT coalesce(pm.m, sm.m) AS record_key,
+       CASE WHEN sm.m IS NULL THEN 'prices only' ELSE 'sales only' END AS value
+FROM pm FULL OUTER JOIN sm ON pm.m = sm.m WHERE pm.m IS NULL OR sm.m IS NULL"""
+
+ROBUST_Z = """z AS (
+  SELECT r.ticker, r.date, r.daily_return,
+         CASE WHEN s.mad = 0 THEN 0.0 ELSE (r.daily_return - s.med) / (1.4826 * s.mad) END AS robust_z
+  FROM returns r JOIN (
+    SELECT x.ticker, any_value(x.med) AS med, median(abs(x.daily_return - x.med)) AS mad
+    FROM (SELECT ticker, daily_return, median(daily_return) OVER (PARTITION BY ticker) AS med
+          FROM returns WHERE daily_return IS NOT NULL) x GROUP BY x.ticker) s USING (ticker)
+  WHERE r.daily_return IS NOT NULL)"""
+
+
+def _signed(c: str, places: int) -> str:
+    return f"printf('%+.{places}f', {rnd(c, places)})"
+
+
+CHECK_RETURN_OUTLIERS = with_(PRICES, RETURNS, ROBUST_Z) + f"""SELECT {PRICE_KEY} AS record_key,
+  {_signed('daily_return * 100.0', 2)} || '% (z=' || {_signed('robust_z', 1)} || ')' AS value
+FROM z WHERE abs(robust_z) > 5.0"""
+
+CHECK_PSF_OUTLIERS = with_(SALES) + f"""
+, x AS (SELECT sale_id, borough, building_class_category, {PSF} AS psf, log10({PSF}) AS x FROM sales
+        WHERE borough IS NOT NULL AND building_class_category IS NOT NULL),
+q AS (SELECT borough, building_class_category, count(*) AS n, quantile_cont(x, 0.25) AS q1,
+             quantile_cont(x, 0.75) AS q3 FROM x WHERE x IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(sale_id AS VARCHAR) AS record_key, '$' || format('{{:,.2f}}', {rnd('psf', 2)}) || '/sqft' AS value
+FROM x JOIN q USING (borough, building_class_category)
+WHERE n >= 30 AND (x < q1 - 3.0 * (q3 - q1) OR x > q3 + 3.0 * (q3 - q1))"""
+
+MISSING_TICKERS = """WITH bars AS (SELECT upper(split_part(source_file, '.us.txt', 1)) AS ticker, bar_date FROM price_bars),
+listed AS (SELECT DISTINCT symbol AS ticker FROM issuers)
+SELECT ticker, CASE WHEN ticker IN (SELECT ticker FROM bars) THEN 'no rows in window' ELSE 'no file' END AS reason
+FROM listed WHERE ticker NOT IN (
+  SELECT ticker FROM bars WHERE bar_date BETWEEN DATE '2016-09-01' AND DATE '2017-08-31')"""
+
+CALENDAR_EVENNESS = with_(PRICES) + """
+, c AS (SELECT ticker, count(*) AS rows FROM prices GROUP BY 1)
+SELECT ticker, CAST(rows AS BIGINT) AS rows, (SELECT min(rows) = max(rows) FROM c) AS even FROM c"""
+
+RETURNS_WARMUP_REPORT = with_(PRICES, RETURNS) + """
+, t AS (SELECT count(DISTINCT ticker) AS t, count(*) FILTER (WHERE daily_return IS NULL) AS a,
+               count(*) FILTER (WHERE ma_7 IS NULL) AS b, count(*) FILTER (WHERE ma_30 IS NULL) AS c FROM returns)
+SELECT 'daily_return' AS "column", CAST(t AS BIGINT) AS expected, CAST(a AS BIGINT) AS actual FROM t UNION ALL
+SELECT 'ma_7', CAST(6 * t AS BIGINT), CAST(b AS BIGINT) FROM t UNION ALL
+SELECT 'ma_30', CAST(29 * t AS BIGINT), CAST(c AS BIGINT) FROM t"""
+
+PERIOD_RETURNS = with_(PRICES, COMPANIES) + f"""
+, r AS (SELECT c.sector, p.label, 100.0 * (e.close - s.close) / nullif(s.close, 0) AS ret
+        FROM report_periods p JOIN prices s ON s.date = p.start_day
+        JOIN prices e ON e.ticker = s.ticker AND e.date = p.end_day
+        JOIN companies c ON c.ticker = s.ticker
+        WHERE c.sector IN ('Real Estate', 'Financials'))
+SELECT sector, label, {rnd('avg(ret)', 1)} AS avg_return_pct FROM r GROUP BY 1, 2 ORDER BY 1, 2"""
+
+BASKET_REBASED_CLOSE = with_(PRICES) + f"""
+, b AS (SELECT ticker, date, 100.0 * close / nullif(first(close ORDER BY date) OVER (PARTITION BY ticker), 0) AS i
+        FROM prices WHERE ticker IN ('QXR', 'ZVT', 'JQP'))
+SELECT ticker, date, {rnd('i', 2)} AS index FROM b"""
+
+FEED_RESUME_ROWS = with_(SALES) + """SELECT * FROM sales_feed
+WHERE try_strptime(substr(sale_date, 1, 10), '%Y-%m-%d') >= (SELECT max(sale_date) FROM sales)"""
+
+FEED_CLEAN = f"""fc AS (
+  SELECT record_id, fetched_at,
+         {BOROUGH.format(c="TRY_CAST(trim(borough) AS INTEGER)")} AS borough,
+         regexp_replace(neighborhood, '^\\s+|\\s+$', '', 'g') AS neighborhood,
+         regexp_replace(building_class_category, '^\\s+|\\s+$', '', 'g') AS building_class_category,
+         {num('sale_price', True)} AS sale_price,
+         CAST(try_strptime(substr(sale_date, 1, 10), '%Y-%m-%d') AS DATE) AS sale_date,
+         {num('gross_square_feet', True)} AS gross_sqft,
+         CAST({num('year_built', True)} AS INTEGER) AS year_built
+  FROM sales_feed)"""
+
+FEED_INCREMENTAL_MERGE = with_(FEED_CLEAN) + """SELECT borough, neighborhood, building_class_category,
+  sale_price, sale_date, gross_sqft, year_built FROM fc
+WHERE sale_price >= 10000 AND gross_sqft > 0
+QUALIFY row_number() OVER (PARTITION BY borough, neighborhood, sale_date, sale_price, gross_sqft
+                           ORDER BY fetched_at NULLS FIRST, record_id NULLS FIRST) = 1"""
+
+FEED_LATE_ARRIVALS = """WITH r AS (SELECT fetched_at, CAST(try_strptime(substr(sale_date, 1, 10), '%Y-%m-%d') AS DATE) AS d
+           FROM sales_feed),
+m AS (SELECT r.*, (SELECT max(d) FROM r r2 WHERE r2.fetched_at < r.fetched_at) AS mark FROM r)
+SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS pull_day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE d < mark) AS BIGINT) AS late_rows,
+       CAST(max(CAST(timezone('UTC', fetched_at) AS DATE) - d) AS BIGINT) AS max_lag_days
+FROM m GROUP BY 1 ORDER BY 1"""
+
+# query name -> reference SQL
+REFERENCE_SQL = {
+    "index_comparison": INDEX_COMPARISON,
+    "sales_drop_reasons": SALES_DROP_REASONS,
+    "feed_drop_reasons": FEED_DROP_REASONS,
+    "borough_survival": BOROUGH_SURVIVAL,
+    "sales_lineage": SALES_LINEAGE,
+    "calendar_summary": CALENDAR_SUMMARY,
+    "duplicate_price_keys": DUPLICATE_PRICE_KEYS,
+    "latest_close": LATEST_CLOSE,
+    "endpoint_change": ENDPOINT_CHANGE,
+    "sector_returns": SECTOR_RETURNS,
+    "monthly_return_profile": MONTHLY_RETURN_PROFILE,
+    "trend_state": TREND_STATE,
+    "cumulative_return_rank": CUMULATIVE_RETURN_RANK,
+    "borough_profile": BOROUGH_PROFILE,
+    "monthly_sales": MONTHLY_SALES,
+    "top_neighborhoods": TOP_NEIGHBORHOODS,
+    "construction_mix": CONSTRUCTION_MIX,
+    "sales_composition": SALES_COMPOSITION,
+    "psf_by_borough": PSF_BY_BOROUGH,
+    "monthly_volume": MONTHLY_VOLUME,
+    "check_price_required": CHECK_PRICE_REQUIRED,
+    "check_full_calendar": CHECK_FULL_CALENDAR,
+    "check_ohlc": CHECK_OHLC,
+    "check_volume_positive": CHECK_VOLUME_POSITIVE,
+    "check_year_built": CHECK_YEAR_BUILT,
+    "check_sales_values": CHECK_SALES_VALUES,
+    "check_period_alignment": CHECK_PERIOD_ALIGNMENT,
+    "check_return_outliers": CHECK_RETURN_OUTLIERS,
+    "check_psf_outliers": CHECK_PSF_OUTLIERS,
+    "missing_tickers": MISSING_TICKERS,
+    "calendar_evenness": CALENDAR_EVENNESS,
+    "returns_warmup_report": RETURNS_WARMUP_REPORT,
+    "period_returns": PERIOD_RETURNS,
+    "basket_rebased_close": BASKET_REBASED_CLOSE,
+    "feed_resume_rows": FEED_RESUME_ROWS,
+    "feed_incremental_merge": FEED_INCREMENTAL_MERGE,
+    "feed_stream_ingest": FEED_INCREMENTAL_MERGE,
+    "feed_late_arrivals": FEED_LATE_ARRIVALS,
+}
 
 
 def load_all() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return dict(REFERENCE_SQL)

@@ -38,10 +38,15 @@ _LOG = StructType.fromDDL(
 _COMMITS = StructType.fromDDL("epoch long")
 
 
-def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None
-                     ) -> DataFrame:
-    """The landing folder (Parquet files of feed records) as a stream, oldest files first."""
+def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None,
+                     file_glob: str | None = None) -> DataFrame:
+    """The landing folder (Parquet files of feed records) as a stream, oldest files first.
+
+    ``file_glob`` restricts the stream to matching file names in the folder.
+    """
     reader = spark.readStream.schema(FEED_RAW).option("latestFirst", False)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)
@@ -66,13 +71,14 @@ def _append_batch(target: str):
 
 
 def feed_stream_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                       files_per_batch: int | None = None) -> DataFrame:
+                       files_per_batch: int | None = None, file_glob: str | None = None
+                       ) -> DataFrame:
     """Process everything in ``landing``, then stop; returns the store.
 
     Progress lives in ``checkpoint``: a rerun resumes after the last committed
     batch; a batch replayed after a crash overwrites its own epoch folder.
     """
-    query = (read_feed_stream(spark, landing, files_per_batch).writeStream
+    query = (read_feed_stream(spark, landing, files_per_batch, file_glob).writeStream
              .foreachBatch(_append_batch(target))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -89,14 +95,15 @@ def monthly_counts_view(spark: SparkSession, target: str) -> DataFrame:
 
 
 def feed_stream_monthly_volume(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                               files_per_batch: int | None = None) -> DataFrame:
+                               files_per_batch: int | None = None, file_glob: str | None = None
+                               ) -> DataFrame:
     """Running distinct market sales per month of sale from the feed stream.
 
     The streaming state holds each natural key once (no watermark, so a row
     is never discarded for lateness); each batch emits the months it changed
     and they are appended under their epoch, which a replay overwrites.
     """
-    stream = clean_feed(read_feed_stream(spark, landing, files_per_batch))
+    stream = clean_feed(read_feed_stream(spark, landing, files_per_batch, file_glob))
     distinct_sales = stream.dropDuplicates(list(FEED_KEY))
     counts = distinct_sales.groupBy(F.date_format("sale_date", "yyyy-MM").alias("month")).count()
 
