@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelmark import schemas
+from parcelmark.schemas import ddl
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -33,7 +34,7 @@ def _max_id(df: DataFrame, column: str) -> int:
     return int(row[0]) if row and row[0] is not None else 0
 
 
-LOADS_SCHEMA = StructType.fromDDL("load_id long, published_at timestamp")
+LOADS_SCHEMA = ddl("load_id long, published_at timestamp")
 
 
 class SnapshotStore:

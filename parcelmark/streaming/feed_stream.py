@@ -22,20 +22,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelmark import schemas
+from parcelmark.schemas import ddl
 from parcelmark.operators import clean
 from parcelmark.plans.feed import FEED_KEY, clean_feed
 from parcelmark.sources.store import read_or_empty
 
-FEED_RAW = StructType.fromDDL(
+FEED_RAW = ddl(
     "record_id string, fetched_at timestamp, page_no int, borough string, neighborhood string, "
     "building_class_category string, sale_price string, sale_date string, "
     "gross_square_feet string, year_built string")
 
-_LOG = StructType.fromDDL(
+_LOG = ddl(
     "borough string, neighborhood string, building_class_category string, sale_price double, "
     "sale_date date, gross_sqft double, year_built int, fetched_at timestamp, record_id string, "
     "epoch long")
-_COMMITS = StructType.fromDDL("epoch long")
+_COMMITS = ddl("epoch long")
 
 
 def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None,
@@ -89,7 +90,7 @@ def feed_stream_ingest(spark: SparkSession, landing: str, target: str, checkpoin
 def monthly_counts_view(spark: SparkSession, target: str) -> DataFrame:
     """Latest running count per month written by :func:`feed_stream_monthly_volume`."""
     log = read_or_empty(spark, f"{target}/counts",
-                        StructType.fromDDL("month string, sales long, epoch long"))
+                        ddl("month string, sales long, epoch long"))
     newest = log.groupBy("month").agg(F.max_by("sales", "epoch").alias("sales"))
     return newest.select("month", F.col("sales").cast("long")).orderBy("month")
 
