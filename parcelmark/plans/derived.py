@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelmark.operators import checks, scoring, timeseries
 from parcelmark.operators.timeseries import BASKET
 from parcelmark.plans import ingest
+from parcelmark.session import shared_root
 from parcelmark.sources.tables import RawTables
 
 
@@ -25,6 +26,7 @@ class Derived:
         self.raw = RawTables(spark, source_dir)
         self.basket = tuple(basket)
         self.data_source = data_source
+        self._pinned: set[str] = set()
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -58,6 +60,21 @@ class Derived:
     def leave_one_out(self) -> DataFrame:
         return timeseries.leave_one_out_mean(self.returns)
 
+    def pin(self, *names: str) -> "Derived":
+        """Materialise the named tables once in the shared checkpoint folder.
+
+        Plans that read a table from many branches (the sixteen checks of a
+        run, or sales joined to its own flags) then scan the stored rows
+        instead of re-deriving them in every branch; the checkpoint also
+        cuts their lineage, so a lost executor recomputes from storage.
+        """
+        shared_root(self.spark)
+        for name in names or ("prices", "companies", "returns", "sales", "meta"):
+            if name not in self._pinned:
+                self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+                self._pinned.add(name)
+        return self
+
     def snapshot(self) -> dict[str, DataFrame]:
         return {"companies": self.companies, "daily_prices": self.prices,
                 "daily_returns": self.returns, "nyc_property_sales": self.sales,
@@ -70,6 +87,8 @@ class Derived:
         ``only`` restricts it to the checks a query reads, which are then
         the only ones computed.
         """
+        if only is None:
+            self.pin()
         chosen = only if only is not None else checks.standard_checks(self.snapshot())
         return scoring.evaluate(self.spark, chosen, self.meta)
 
@@ -77,6 +96,7 @@ class Derived:
         return self.run([lambda: checks.check_return_outliers(self.returns)])
 
     def psf_flags_run(self) -> scoring.QualityRun:
+        self.pin("sales")
         return self.run([lambda: checks.check_psf_outliers(self.sales)])
 
     @cached_property

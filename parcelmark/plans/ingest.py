@@ -17,6 +17,7 @@ from parcelmark import schemas
 from parcelmark.errors import DataQualityError
 from parcelmark.functions import decode_borough, parse_date_text, parse_number, strip_ws
 from parcelmark.operators import clean, guards, timeseries
+from parcelmark.session import shared_root
 from parcelmark.sources.store import SnapshotStore
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,12 @@ MIN_ROWS_PER_TICKER = 200
 SALES_NATURAL_KEY = ("borough_code", "block", "lot", "sale_date_text", "sale_price")
 
 
+def _pinned(df: DataFrame) -> DataFrame:
+    """Materialise a transform once, so its guards and its write read stored rows."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 # --------------------------------------------------------------------- prices
 
 def ticker_of_file(source_file: str = "source_file"):
@@ -99,7 +106,7 @@ def ingest_price_files(price_bars: DataFrame, target: str, tickers: Iterable[str
         listed = bars_with_ticker(price_bars).select("ticker").distinct()
     else:
         listed = spark.createDataFrame([(t,) for t in tickers], "ticker string")
-    prices = prices_frame(price_bars, tickers, start, end)
+    prices = _pinned(prices_frame(price_bars, tickers, start, end))
     check_prices(price_bars, prices, listed, start, end)
     schemas.conform(prices, schemas.DAILY_PRICES).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
@@ -142,7 +149,7 @@ def returns_frame(prices: DataFrame) -> DataFrame:
 
 def derive_returns(prices: DataFrame, target: str) -> DataFrame:
     """Derive, guard and write ``daily_returns`` to ``target`` (replaced whole)."""
-    returns = returns_frame(prices)
+    returns = _pinned(returns_frame(prices))
     report = {r["column"]: (r["expected"], r["actual"])
               for r in guards.warmup_report(returns).collect()}
     expected, actual = report["daily_return"]
@@ -255,7 +262,7 @@ def ingest_property_sales(numbered: DataFrame, target: str, min_rows: int = 1,
     is written beside the table. Nothing is written when a guard fails.
     """
     spark = numbered.sparkSession
-    sales = sales_frame(numbered, min_price)
+    sales = _pinned(sales_frame(numbered, min_price))
     for r in sales_drop_reasons(numbered, min_price).collect():
         log.info("drop reason %-26s %8d (%.1f%%)", r["reason"], r["rows"], r["pct"])
     check_sales(sales, min_rows)
