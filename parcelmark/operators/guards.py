@@ -105,9 +105,9 @@ def keys_without_rows(expected: DataFrame, df: DataFrame, key: str) -> DataFrame
 def calendar_evenness(prices: DataFrame, key: str = "ticker") -> DataFrame:
     """Rows per key, and whether every key has the same count (a warning only)."""
     per = prices.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    spread = per.agg(F.min("rows").alias("_lo"), F.max("rows").alias("_hi"))
-    return (per.crossJoin(F.broadcast(spread))  # one-row aggregate, not a pair expansion
-            .select(key, "rows", (F.col("_lo") == F.col("_hi")).alias("even")))
+    lo = per.select(F.min("rows")).scalar()
+    hi = per.select(F.max("rows")).scalar()
+    return per.select(key, F.col("rows").cast("long").alias("rows"), (lo == hi).alias("even"))
 
 
 def warmup_report(returns: DataFrame, key: str = "ticker",

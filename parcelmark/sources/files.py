@@ -28,23 +28,44 @@ API_SALE_FIELDS = (
 )
 
 
-def scan_ticker_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def scan_ticker_files(spark: SparkSession, paths: str | Sequence[str],
+                      max_broadcast_files: int = 200_000) -> DataFrame:
     """Read per-ticker bar CSVs (``<ticker>.us.txt``) into the price_bars shape.
 
-    Columns are bound by header name, not position; the file name travels in
-    ``source_file`` so the ticker can be derived from it downstream.
+    Columns are bound by each file's own header, not by position: Spark's CSV
+    reader would apply the first file's header to every file. Files are read
+    without a header; each file's header row gives a one-row-per-file table
+    of column positions, joined back by broadcast, and each value is picked
+    from the position its file names. ``source_file`` keeps the file name so
+    the ticker can be derived downstream.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(
-        list(paths) if not isinstance(paths, str) else paths)
-    return raw.select(
-        F.col("_metadata.file_name").alias("source_file"),
-        F.to_date(F.col("Date"), "yyyy-MM-dd").alias("bar_date"),
-        F.col("Open").try_cast("double").alias("open"),
-        F.col("High").try_cast("double").alias("high"),
-        F.col("Low").try_cast("double").alias("low"),
-        F.col("Close").try_cast("double").alias("close"),
-        F.col("Volume").try_cast("long").alias("volume"),
-        F.col("OpenInt").try_cast("long").alias("open_int"),
+    raw = spark.read.option("header", False).csv(list(paths) if not isinstance(paths, str) else paths)
+    cols = raw.columns
+    names = list(BAR_FILE_COLUMNS)
+    tagged = raw.withColumn("_f", F.col("_metadata.file_path")) \
+        .withColumn("_name", F.col("_metadata.file_name"))
+    is_header = None
+    for c in cols:
+        cond = F.col(c).isin(names)
+        is_header = cond if is_header is None else is_header & cond
+    headers = tagged.where(is_header).select("_f", *[F.col(c).alias(f"_h{i}") for i, c in enumerate(cols)]) \
+        .dropDuplicates(["_f"])
+    if len(raw.inputFiles()) <= max_broadcast_files:
+        headers = F.broadcast(headers)
+    data = tagged.where(~is_header).join(headers, "_f")
+
+    def pick(name: str):
+        return F.coalesce(*[F.when(F.col(f"_h{i}") == name, F.col(c)) for i, c in enumerate(cols)])
+
+    return data.select(
+        F.col("_name").alias("source_file"),
+        parse_date_text(pick("Date"), "yyyy-MM-dd").alias("bar_date"),
+        pick("Open").try_cast("double").alias("open"),
+        pick("High").try_cast("double").alias("high"),
+        pick("Low").try_cast("double").alias("low"),
+        pick("Close").try_cast("double").alias("close"),
+        pick("Volume").try_cast("long").alias("volume"),
+        pick("OpenInt").try_cast("long").alias("open_int"),
     )
 
 
