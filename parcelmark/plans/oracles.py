@@ -378,5 +378,127 @@ REFERENCE_SQL = {
 }
 
 
+PSF_FLAGS = f"""px AS (SELECT sale_id, borough, building_class_category, {PSF} AS psf, log10({PSF}) AS x
+        FROM sales WHERE borough IS NOT NULL AND building_class_category IS NOT NULL),
+pq AS (SELECT borough, building_class_category, count(*) AS n, quantile_cont(x, 0.25) AS q1,
+              quantile_cont(x, 0.75) AS q3 FROM px WHERE x IS NOT NULL GROUP BY 1, 2),
+flags AS (SELECT CAST(sale_id AS VARCHAR) AS record_key,
+                 '$' || format('{{:,.2f}}', {rnd('psf', 2)}) || '/sqft' AS value
+          FROM px JOIN pq USING (borough, building_class_category)
+          WHERE n >= 30 AND (x < q1 - 3.0 * (q3 - q1) OR x > q3 + 3.0 * (q3 - q1))),
+clean AS (SELECT * FROM sales WHERE CAST(sale_id AS VARCHAR) NOT IN (SELECT record_key FROM flags))"""
+
+CHECK_PRICE_UNIQUE = with_(PRICES) + f"""SELECT {PRICE_KEY} AS record_key,
+  CAST(count(*) AS VARCHAR) || ' copies' AS value FROM prices GROUP BY ticker, date HAVING count(*) > 1"""
+
+CHECK_TICKER_REFERENCE = with_(PRICES, COMPANIES) + """SELECT DISTINCT ticker AS record_key,
+  'no row in companies' AS value FROM prices
+  WHERE ticker IS NOT NULL AND ticker NOT IN (SELECT ticker FROM companies)"""
+
+CHECK_SALES_REQUIRED = with_(SALES) + """SELECT CAST(sale_id AS VARCHAR) AS record_key,
+  'null required field' AS value FROM sales
+  WHERE borough IS NULL OR block IS NULL OR lot IS NULL OR sale_date IS NULL OR sale_price IS NULL
+     OR gross_sqft IS NULL"""
+
+CHECK_SALES_UNIQUE = with_(SALES) + """SELECT coalesce(borough, '') || ' ' || coalesce(CAST(block AS VARCHAR), '')
+  || '-' || coalesce(CAST(lot AS VARCHAR), '') || ' ' || coalesce(strftime(sale_date, '%Y-%m-%d'), '') AS record_key,
+  CAST(count(*) AS VARCHAR) || ' copies' AS value
+FROM sales GROUP BY borough, block, lot, sale_date, sale_price HAVING count(*) > 1"""
+
+LINEAGE_SUMMARY = with_(SALES) + """, t AS (SELECT (SELECT count(*) FROM rolling_sales) AS s,
+  (SELECT count(*) FROM sales) AS k,
+  (SELECT count(*) FROM coerced WHERE sale_price >= 10000 AND gross_sqft > 0) AS m)
+SELECT 'source_rows' AS key, CAST(s AS VARCHAR) AS value FROM t UNION ALL
+SELECT 'kept_rows', CAST(k AS VARCHAR) FROM t UNION ALL
+SELECT 'dropped_rows', CAST(s - k AS VARCHAR) FROM t UNION ALL
+SELECT 'duplicate_rows', CAST(m - k AS VARCHAR) FROM t UNION ALL
+SELECT 'data_source', 'real'"""
+
+CHECK_BOROUGH_COVERAGE = with_(SALES) + f"""
+, src AS (SELECT {BOROUGH.format(c='borough')} AS borough, count(*) AS s FROM rolling_sales GROUP BY 1),
+j AS (SELECT src.borough, s, coalesce(k.k, 0) AS k FROM src
+      LEFT JOIN (SELECT borough, count(*) AS k FROM sales GROUP BY 1) k USING (borough)
+      WHERE src.borough IS NOT NULL)
+SELECT borough AS record_key,
+  format('{{:,}}', k) || ' of ' || format('{{:,}}', s) || ' source records kept ('
+  || printf('%.1f', {rnd('100.0 * k / s', 1)}) || '%)' AS value
+FROM j WHERE 1.0 * k / s < 0.20"""
+
+FLAGS_BY_DATE = with_(PRICES, RETURNS, ROBUST_Z) + f"""
+, f AS (SELECT ticker, strftime(date, '%Y-%m-%d') AS trade_date,
+               {_signed('daily_return * 100.0', 2)} || '% (z=' || {_signed('robust_z', 1)} || ')' AS value
+        FROM z WHERE abs(robust_z) > 5.0)
+SELECT trade_date, CAST(count(*) AS BIGINT) AS tickers_flagged,
+       array_to_string(list_sort(list(ticker || ' ' || value)), '; ') AS moves
+FROM f GROUP BY 1 ORDER BY 2 DESC, 1"""
+
+ANALYSIS_READY_SALES = with_(SALES, PSF_FLAGS) + "SELECT * FROM clean"
+
+FLAG_RATE_BY_CLASS = with_(SALES, PSF_FLAGS) + f"""
+, a AS (SELECT building_class_category, count(*) AS n,
+               count(*) FILTER (WHERE CAST(sale_id AS VARCHAR) IN (SELECT record_key FROM flags)) AS f
+        FROM sales GROUP BY 1)
+SELECT building_class_category, CAST(n AS BIGINT) AS sales, CAST(f AS BIGINT) AS flagged,
+       {rnd('100.0 * f / n', 1)} AS flagged_pct
+FROM a WHERE n >= 100 ORDER BY flagged_pct DESC, flagged DESC, building_class_category NULLS FIRST LIMIT 10"""
+
+OUTLIER_SIDES = with_(SALES, PSF_FLAGS) + f"""
+, peer AS (SELECT borough, building_class_category, avg({PSF}) AS m FROM sales GROUP BY 1, 2),
+same AS (SELECT borough, sale_date, sale_price, count(*) AS c FROM sales GROUP BY 1, 2, 3)
+SELECT CASE WHEN {PSF.replace('sale_price', 's.sale_price').replace('gross_sqft', 's.gross_sqft')} > peer.m
+            THEN 'too expensive' ELSE 'too cheap' END AS side,
+       CAST(count(*) AS BIGINT) AS flagged,
+       CAST(count(*) FILTER (WHERE same.c > 1) AS BIGINT) AS same_price_on_other_lots
+FROM sales s JOIN flags ON CAST(s.sale_id AS VARCHAR) = flags.record_key
+LEFT JOIN peer ON peer.borough = s.borough AND peer.building_class_category = s.building_class_category
+LEFT JOIN same ON same.borough = s.borough AND same.sale_date = s.sale_date AND same.sale_price = s.sale_price
+GROUP BY 1"""
+
+REVIEW_QUEUE = with_(SALES, PSF_FLAGS) + f"""SELECT flags.value AS price_per_sqft, borough, neighborhood,
+  building_class_category, sale_price, gross_sqft, sale_date, block, lot
+FROM sales JOIN flags ON CAST(sale_id AS VARCHAR) = flags.record_key
+ORDER BY {PSF} DESC NULLS LAST, sale_price DESC NULLS LAST, block NULLS LAST, lot NULLS LAST,
+         sale_date NULLS LAST LIMIT 25"""
+
+INDEX_SENSITIVITY = with_(PRICES, SALES, PSF_FLAGS, f"""b AS (
+  SELECT strftime(date, '%Y-%m') AS month, avg(close) AS v FROM prices
+  WHERE ticker IN ('QXR', 'ZVT', 'JQP') GROUP BY 1),
+a AS (SELECT strftime(sale_date, '%Y-%m') AS month, avg({PSF}) AS v FROM sales
+      WHERE sale_date IS NOT NULL GROUP BY 1),
+c AS (SELECT strftime(sale_date, '%Y-%m') AS month, avg({PSF}) AS v FROM clean
+      WHERE sale_date IS NOT NULL GROUP BY 1),
+bi AS (SELECT month, 100 * v / nullif(first(v ORDER BY month) OVER (), 0) AS i FROM b),
+ai AS (SELECT month, 100 * v / nullif(first(v ORDER BY month) OVER (), 0) AS i FROM a),
+ci AS (SELECT month, 100 * v / nullif(first(v ORDER BY month) OVER (), 0) AS i FROM c)""") + f"""
+SELECT bi.month, {rnd('bi.i', 1)} AS reit_index, {rnd('ai.i', 1)} AS property_index_all,
+       {rnd('ci.i', 1)} AS property_index_clean
+FROM bi JOIN ai USING (month) JOIN ci USING (month) ORDER BY month"""
+
+DATASET_KPIS = with_(PRICES, COMPANIES, SALES) + f"""
+, k AS (SELECT (SELECT count(*) FROM companies) AS tickers, (SELECT count(DISTINCT date) FROM prices) AS days,
+              (SELECT count(*) FROM sales WHERE sale_price >= 10000 AND gross_sqft > 0) AS valid,
+              (SELECT count(*) FROM rolling_sales) - (SELECT count(*) FROM sales) AS junk,
+              (SELECT count(*) FROM rolling_sales) AS source,
+              (SELECT strftime(min(date), '%Y-%m-%d') || ' to ' || strftime(max(date), '%Y-%m-%d') FROM prices) AS range)
+SELECT CAST(tickers AS BIGINT) AS tickers, CAST(days AS BIGINT) AS days, CAST(valid AS BIGINT) AS valid,
+       CAST(junk AS BIGINT) AS junk, {rnd('junk * 100.0 / greatest(1, source)', 1)} AS pct_junk, range FROM k"""
+
+REFERENCE_SQL.update({
+    "check_price_unique": CHECK_PRICE_UNIQUE,
+    "check_ticker_reference": CHECK_TICKER_REFERENCE,
+    "check_sales_required": CHECK_SALES_REQUIRED,
+    "check_sales_unique": CHECK_SALES_UNIQUE,
+    "lineage_summary": LINEAGE_SUMMARY,
+    "check_borough_coverage": CHECK_BOROUGH_COVERAGE,
+    "flags_by_date": FLAGS_BY_DATE,
+    "analysis_ready_sales": ANALYSIS_READY_SALES,
+    "flag_rate_by_class": FLAG_RATE_BY_CLASS,
+    "outlier_sides": OUTLIER_SIDES,
+    "review_queue": REVIEW_QUEUE,
+    "index_sensitivity": INDEX_SENSITIVITY,
+    "dataset_kpis": DATASET_KPIS,
+})
+
+
 def load_all() -> dict[str, str]:
     return dict(REFERENCE_SQL)

@@ -1,4 +1,5 @@
-"""Every query with reference SQL returns the same rows as DuckDB over the raw tables."""
+"""Every query with reference SQL returns the same rows as DuckDB over the raw tables,
+on the smallest scale and on the copy with nulls, repeated rows and repeated keys."""
 
 import datetime as dt
 import math
@@ -32,16 +33,18 @@ def _duck(folder):
     return con
 
 
-@pytest.fixture(scope="module")
-def duck_small(small_dir):
-    return _duck(small_dir)
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder_and_duck(request, data_root):
+    folder = f"{data_root}/{request.param}"
+    return folder, _duck(folder)
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, small_dir, duck_small, name):
-    df = getattr(catalog, name)(spark, small_dir)
+def test_matches_reference_sql(spark, folder_and_duck, name):
+    folder, duck = folder_and_duck
+    df = getattr(catalog, name)(spark, folder)
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-    cur = duck_small.execute(REFERENCE_SQL[name])
+    cur = duck.execute(REFERENCE_SQL[name])
     want = sorted((tuple(_norm(v) for v in r) for r in cur.fetchall()), key=_key)
     assert [c[0] for c in cur.description] == df.columns
     assert got == want
