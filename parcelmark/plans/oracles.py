@@ -500,5 +500,25 @@ REFERENCE_SQL.update({
 })
 
 
+EVENT_ATTRIBUTION = with_(PRICES, RETURNS, COMPANIES, ROBUST_Z) + f"""
+, f AS (SELECT ticker, date FROM z WHERE abs(robust_z) > 5.0),
+rv AS (SELECT ticker, date, volume / nullif(avg(volume) OVER (PARTITION BY ticker ORDER BY date
+              ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING), 0) AS vx FROM prices),
+r AS (SELECT * FROM returns WHERE daily_return IS NOT NULL),
+dd AS (SELECT date, sum(daily_return) AS s, count(*) AS c FROM r GROUP BY 1),
+lo AS (SELECT ticker, date, (s - daily_return) / nullif(c - 1, 0) AS o FROM r JOIN dd USING (date)),
+b AS (SELECT f.ticker, f.date, rt.daily_return, c.sector, rv.vx, lo.o FROM f
+      JOIN returns rt USING (ticker, date) JOIN companies c USING (ticker) JOIN rv USING (ticker, date)
+      LEFT JOIN lo USING (ticker, date))
+SELECT b.date, b.ticker, coalesce(e.kind, 'UNEXPLAINED') AS kind, e.what,
+       {rnd('b.daily_return * 100.0', 2)} AS move_pct, {rnd('b.vx', 1)} AS volume_x,
+       {rnd('b.o * 100.0', 2)} AS others_pct, {rnd('(b.daily_return - b.o) * 100.0', 2)} AS stock_specific_pct
+FROM b LEFT JOIN market_events e ON e.event_date = b.date
+  AND (e.ticker = b.ticker OR e.sector = b.sector OR (e.ticker IS NULL AND e.sector IS NULL))
+ORDER BY b.date, b.ticker"""
+
+REFERENCE_SQL["event_attribution"] = EVENT_ATTRIBUTION
+
+
 def load_all() -> dict[str, str]:
     return dict(REFERENCE_SQL)
