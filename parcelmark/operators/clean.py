@@ -99,6 +99,17 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return df.withColumn("_first", F.row_number().over(w)).where("_first = 1").drop("_first")
 
 
+def assign_record_id(df: DataFrame, keys: Sequence[str], column: str = "sale_id") -> DataFrame:
+    """A surrogate id from the natural key: ``xxhash64`` of the key columns.
+
+    Unlike a load-order counter it is the same on every reload, so flags
+    stored against it stay valid. Ids can collide only for distinct keys with
+    equal hashes; :func:`parcelmark.operators.guards.expect_unique` on the id
+    column detects that.
+    """
+    return df.withColumn(column, F.xxhash64(*[F.col(k) for k in keys]))
+
+
 def survival_by_group(source: DataFrame, kept: DataFrame, group: str,
                       source_group: Column | None = None) -> DataFrame:
     """Kept rows against source rows per group, for groups with survivors.

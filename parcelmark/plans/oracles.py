@@ -520,5 +520,133 @@ ORDER BY b.date, b.ticker"""
 REFERENCE_SQL["event_attribution"] = EVENT_ATTRIBUTION
 
 
+CHECK_RETURNS_RECONCILE = with_(PRICES, RETURNS) + f"""
+, e AS (SELECT ticker, date,
+               close / nullif(lag(close) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS x FROM prices)
+SELECT {PRICE_KEY.replace('ticker', 'r.ticker').replace('date,', 'r.date,')} AS record_key,
+       'stored=' || {_f2('r.daily_return', 6)} || ' expected=' || {_f2('e.x', 6)} AS value
+FROM returns r LEFT JOIN e ON e.ticker = r.ticker AND e.date = r.date
+WHERE abs(r.daily_return - e.x) > 1e-9 OR ((r.daily_return IS NULL) <> (e.x IS NULL))"""
+
+CHECK_LINEAGE = f"""SELECT 'nyc_property_sales' AS record_key,
+  'source ' || s || ' - dropped ' || d || ', kept ' || k || ', loaded ' || l AS value
+FROM (SELECT CAST(max(CASE WHEN key = 'source_rows' THEN value END) AS BIGINT) AS s,
+             CAST(max(CASE WHEN key = 'dropped_rows' THEN value END) AS BIGINT) AS d,
+             CAST(max(CASE WHEN key = 'kept_rows' THEN value END) AS BIGINT) AS k,
+             ({with_(SALES)}SELECT count(*) FROM sales) AS l
+      FROM ({SALES_LINEAGE}) m) t
+WHERE s IS NULL OR d IS NULL OR k IS NULL OR s - d <> k OR k <> l"""
+
+RETURN_OUTLIER_ROWS = with_(PRICES, RETURNS, ROBUST_Z) + f"""SELECT {PRICE_KEY} AS record_key,
+  {_signed('daily_return * 100.0', 2)} || '% (z=' || {_signed('robust_z', 1)} || ')' AS value,
+  abs(robust_z) AS order_value FROM z WHERE abs(robust_z) > 5.0"""
+
+# check id, table, dimension, severity, threshold, reference SQL of its exceptions, of its population
+SUITE = [
+    ("prices.required_fields", "daily_prices", "completeness", "critical", 1.0, CHECK_PRICE_REQUIRED,
+     with_(PRICES) + "SELECT count(*) FROM prices"),
+    ("prices.full_trading_calendar", "daily_prices", "completeness", "critical", 1.0, CHECK_FULL_CALENDAR,
+     with_(PRICES) + "SELECT count(DISTINCT ticker) * count(DISTINCT date) FROM prices"),
+    ("prices.ohlc_consistent", "daily_prices", "validity", "critical", 1.0, CHECK_OHLC,
+     with_(PRICES) + "SELECT count(*) FROM prices"),
+    ("prices.volume_positive", "daily_prices", "validity", "warning", 1.0, CHECK_VOLUME_POSITIVE,
+     with_(PRICES) + "SELECT count(*) FROM prices"),
+    ("prices.unique_ticker_date", "daily_prices", "uniqueness", "critical", 1.0, CHECK_PRICE_UNIQUE,
+     with_(PRICES) + "SELECT count(*) FROM prices"),
+    ("prices.ticker_in_companies", "daily_prices", "consistency", "critical", 1.0, CHECK_TICKER_REFERENCE,
+     with_(PRICES) + "SELECT count(DISTINCT ticker) FROM prices"),
+    ("returns.reconcile_to_prices", "daily_returns", "consistency", "critical", 1.0, CHECK_RETURNS_RECONCILE,
+     with_(PRICES, RETURNS) + "SELECT count(*) FROM returns"),
+    ("sales.required_fields", "nyc_property_sales", "completeness", "critical", 1.0, CHECK_SALES_REQUIRED,
+     with_(SALES) + "SELECT count(*) FROM sales"),
+    ("sales.valid_values", "nyc_property_sales", "validity", "critical", 1.0, CHECK_SALES_VALUES,
+     with_(SALES) + "SELECT count(*) FROM sales"),
+    ("sales.year_built_plausible", "nyc_property_sales", "validity", "warning", 0.999, CHECK_YEAR_BUILT,
+     with_(SALES) + "SELECT count(*) FROM sales"),
+    ("sales.unique_natural_key", "nyc_property_sales", "uniqueness", "critical", 1.0, CHECK_SALES_UNIQUE,
+     with_(SALES) + "SELECT count(*) FROM sales"),
+    ("cross.period_alignment", "daily_prices + nyc_property_sales", "consistency", "critical", 1.0,
+     CHECK_PERIOD_ALIGNMENT,
+     with_(PRICES, SALES) + """SELECT count(*) FROM (
+       SELECT strftime(date, '%Y-%m') FROM prices WHERE date IS NOT NULL UNION
+       SELECT strftime(sale_date, '%Y-%m') FROM sales WHERE sale_date IS NOT NULL)"""),
+    ("pipeline.lineage_reconciles", "pipeline_meta", "consistency", "critical", 1.0, CHECK_LINEAGE,
+     "SELECT 1"),
+    ("prices.return_outliers", "daily_returns", "accuracy", "warning", 0.99, RETURN_OUTLIER_ROWS,
+     with_(PRICES, RETURNS) + "SELECT count(*) FROM returns WHERE daily_return IS NOT NULL"),
+    ("sales.price_per_sqft_outliers", "nyc_property_sales", "accuracy", "warning", 0.98, CHECK_PSF_OUTLIERS,
+     with_(SALES) + f"""SELECT coalesce(sum(n), 0) FROM (
+       SELECT count(*) AS n FROM sales WHERE borough IS NOT NULL AND building_class_category IS NOT NULL
+         AND log10({PSF}) IS NOT NULL GROUP BY borough, building_class_category HAVING count(*) >= 30)"""),
+    ("sales.borough_coverage", "nyc_property_sales", "completeness", "warning", 1.0, CHECK_BOROUGH_COVERAGE,
+     f"SELECT count(DISTINCT {BOROUGH.format(c='borough')}) FROM rolling_sales"),
+]
+
+
+def _suite_ctes() -> str:
+    specs = ",\n  ".join(f"('{c}', '{t}', '{d}', '{s}', {th})" for c, t, d, s, th, _, _ in SUITE)
+    pops = "\n  UNION ALL ".join(f"SELECT '{c}' AS check_id, CAST(({pop}) AS BIGINT) AS n"
+                                 for c, _, _, _, _, _, pop in SUITE)
+    excs = "\n  UNION ALL ".join(
+        f"SELECT '{c}' AS check_id, record_key, value, "
+        + ("order_value" if c == "prices.return_outliers" else "CAST(NULL AS DOUBLE) AS order_value")
+        + f" FROM ({exc})" for c, _, _, _, _, exc, _ in SUITE)
+    return f"""WITH spec(check_id, table_name, dimension, severity, threshold) AS (VALUES
+  {specs}),
+pop AS ({pops}),
+exc AS ({excs}),
+res AS (
+  SELECT CAST(1 AS BIGINT) AS run_id, spec.check_id, table_name, dimension, severity,
+         coalesce(pop.n, 0) AS rows_checked,
+         CAST((SELECT count(*) FROM exc WHERE exc.check_id = spec.check_id) AS BIGINT) AS rows_failed,
+         CAST(threshold AS DOUBLE) AS threshold
+  FROM spec LEFT JOIN pop USING (check_id)),
+results AS (
+  SELECT run_id, check_id, table_name, dimension, severity, rows_checked, rows_failed,
+         CASE WHEN rows_checked = 0 THEN 0.0 ELSE 1.0 - rows_failed / rows_checked END AS pass_rate,
+         threshold FROM res),
+scored AS (
+  SELECT *, CASE WHEN pass_rate >= threshold THEN 'PASS' WHEN severity = 'critical' THEN 'FAIL'
+                 ELSE 'WARN' END AS status FROM results)
+"""
+
+
+RUN_QUALITY_SUITE = _suite_ctes() + """SELECT run_id, check_id, table_name, dimension, severity,
+  rows_checked, rows_failed, pass_rate, threshold, status FROM scored"""
+
+NIGHTLY_REFRESH = _suite_ctes() + """SELECT run_id, check_id, table_name, dimension, severity,
+  rows_checked, rows_failed, pass_rate, threshold, status,
+  CASE WHEN (SELECT count(*) FROM scored WHERE status = 'FAIL') > 0 THEN 'failed' ELSE 'passed' END AS gate
+FROM scored"""
+
+QUALITY_SCORECARD = _suite_ctes() + f"""SELECT status, check_id, dimension, rows_checked, rows_failed,
+  {rnd('pass_rate * 100.0', 2)} AS pass_pct, {rnd('threshold * 100.0', 1)} AS threshold_pct
+FROM scored ORDER BY CASE status WHEN 'FAIL' THEN 0 WHEN 'WARN' THEN 1 ELSE 2 END, pass_rate, check_id"""
+
+DIMENSION_SUMMARY = _suite_ctes() + f"""SELECT dimension, CAST(count(*) AS BIGINT) AS checks,
+  {rnd('avg(pass_rate) * 100.0', 2)} AS avg_pass_pct,
+  CAST(count(*) FILTER (WHERE status <> 'PASS') AS BIGINT) AS not_passing
+FROM scored GROUP BY dimension ORDER BY avg_pass_pct, dimension"""
+
+EXCEPTION_SAMPLES = _suite_ctes() + """, ranked AS (
+  SELECT check_id, record_key, value,
+         row_number() OVER (PARTITION BY check_id ORDER BY
+           CASE WHEN check_id = 'prices.return_outliers' THEN order_value END DESC NULLS LAST,
+           record_key NULLS LAST, value NULLS LAST) AS sample_no
+  FROM exc)
+SELECT r.check_id, CAST(r.sample_no AS INTEGER) AS sample_no, s.rows_failed, r.record_key, r.value
+FROM ranked r JOIN scored s USING (check_id) WHERE r.sample_no <= 5 AND s.rows_failed > 0"""
+
+REFERENCE_SQL.update({
+    "check_returns_reconcile": CHECK_RETURNS_RECONCILE,
+    "check_lineage": CHECK_LINEAGE,
+    "run_quality_suite": RUN_QUALITY_SUITE,
+    "nightly_refresh": NIGHTLY_REFRESH,
+    "quality_scorecard": QUALITY_SCORECARD,
+    "dimension_summary": DIMENSION_SUMMARY,
+    "exception_samples": EXCEPTION_SAMPLES,
+})
+
+
 def load_all() -> dict[str, str]:
     return dict(REFERENCE_SQL)

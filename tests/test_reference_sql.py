@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from parcelmark import catalog
+from parcelmark.errors import DataQualityError
 from parcelmark.plans.oracles import REFERENCE_SQL
 
 RAW = ["issuers", "price_bars", "rolling_sales", "sales_feed", "market_events", "report_periods"]
@@ -39,9 +40,17 @@ def folder_and_duck(request, data_root):
     return folder, _duck(folder)
 
 
+# guarded write jobs that must stop on the copy with nulls and repeated keys
+STOPS_ON_ODD = {"nightly_refresh"}
+
+
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_matches_reference_sql(spark, folder_and_duck, name):
     folder, duck = folder_and_duck
+    if name in STOPS_ON_ODD and folder.endswith("/odd"):
+        with pytest.raises(DataQualityError):
+            getattr(catalog, name)(spark, folder)
+        return
     df = getattr(catalog, name)(spark, folder)
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
     cur = duck.execute(REFERENCE_SQL[name])
