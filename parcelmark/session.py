@@ -37,30 +37,26 @@ def get_session(master: str | None = None, app: str = "parcelmark",
     return builder.getOrCreate()
 
 
-def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    return spark.conf.get("spark.checkpoint.dir", None) or None
-
-
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for persisted tables, from ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a new private folder, set as its
-    checkpoint directory; a cluster session without it is refused, because a
-    folder on the driver's disk is not visible to executors.
+    The context's checkpoint directory is used as it is; it is set (once)
+    only when the context has none: from the ``spark.checkpoint.dir`` setting,
+    or, for a local session without it, to a new private folder. A cluster
+    session without the setting is refused, because a folder on the driver's
+    disk is not visible to executors.
     """
-    root = _configured_checkpoint_dir(spark)
-    if root:
-        spark.sparkContext.setCheckpointDir(root)
-        return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="parcelmark-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not (sc.master or "").startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        configured = tempfile.mkdtemp(prefix="parcelmark-")
+    sc.setCheckpointDir(configured)
+    return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
