@@ -97,15 +97,19 @@ def basket_correlation(returns: DataFrame, basket: Sequence[str] = BASKET, key:
     member, bounded by the basket size), joined to every row on the date, and
     all pairs of a ``y`` series are reduced in one aggregate. No row is
     repeated per basket member; correlations are over dates where both values
-    are present, NULL when a deviation is 0.
+    are present, NULL when a deviation is 0. A series has one value per date:
+    repeated (key, date) rows are first reduced to their mean, which needs no
+    shuffle of its own after a window partitioned by the key.
     """
     members = list(dict.fromkeys(basket))
     slot = {m: f"_b{i}" for i, m in enumerate(members)}
-    wide = (returns.where(F.col(key).isin(members) & F.col(value).isNotNull())
+    returns = (returns.where(F.col(value).isNotNull()).groupBy(key, order)
+               .agg(F.avg(value).alias(value)))
+    wide = (returns.where(F.col(key).isin(members))
             .groupBy(order)
             .agg(*[F.first(F.when(F.col(key) == m, F.col(value)), ignorenulls=True).alias(slot[m])
                    for m in members]))
-    joined = returns.where(F.col(value).isNotNull()).select(key, order, value).join(wide, order)
+    joined = returns.join(wide, order)
     aggs = []
     for m in members:
         both = F.col(slot[m]).isNotNull()

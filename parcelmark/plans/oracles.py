@@ -648,5 +648,107 @@ REFERENCE_SQL.update({
 })
 
 
+INGEST_PRICE_FILES = with_(PRICES) + "SELECT * FROM prices"
+
+BUILD_COMPANY_DIMENSION = with_(PRICES, COMPANIES) + "SELECT * FROM companies"
+
+INGEST_PROPERTY_SALES = with_(SALES) + "SELECT * FROM sales"
+
+LOAD_SNAPSHOT = with_(PRICES, COMPANIES, RETURNS, SALES) + f"""
+, lin AS ({SALES_LINEAGE})
+SELECT 'companies' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM companies UNION ALL
+SELECT 'daily_prices', count(*) FROM prices UNION ALL
+SELECT 'daily_returns', count(*) FROM returns UNION ALL
+SELECT 'nyc_property_sales', count(*) FROM sales UNION ALL
+SELECT 'pipeline_meta', (SELECT count(*) + 1 FROM lin)"""
+
+FEED_STREAM_MONTHLY_VOLUME = with_(FEED_CLEAN) + """SELECT strftime(sale_date, '%Y-%m') AS month,
+  CAST(count(*) AS BIGINT) AS sales
+FROM (SELECT DISTINCT borough, neighborhood, sale_date, sale_price, gross_sqft FROM fc
+      WHERE sale_price >= 10000 AND gross_sqft > 0) GROUP BY 1 ORDER BY 1"""
+
+BASKET_PAIRS = """one AS (SELECT ticker, date, avg(daily_return) AS daily_return FROM returns
+        WHERE daily_return IS NOT NULL GROUP BY 1, 2),
+pairs AS (
+  SELECT x.ticker AS x_ticker, y.ticker AS y_ticker,
+         covar_pop(x.daily_return, y.daily_return)
+           / nullif(stddev_pop(x.daily_return) * stddev_pop(y.daily_return), 0) AS corr
+  FROM one x JOIN one y ON x.date = y.date AND x.ticker <> y.ticker
+  WHERE x.ticker IN ('QXR', 'ZVT', 'JQP')
+  GROUP BY 1, 2)"""
+
+SECTOR_CORRELATION = with_(PRICES, COMPANIES, RETURNS, BASKET_PAIRS) + f"""
+SELECT x_ticker AS reit, c.sector AS vs_sector, {rnd('avg(corr)', 2)} AS avg_correlation
+FROM pairs JOIN companies c ON c.ticker = pairs.y_ticker GROUP BY 1, 2
+ORDER BY reit, avg_correlation DESC NULLS LAST, vs_sector"""
+
+MONTHLY_THREE = f"""b AS (SELECT strftime(date, '%Y-%m') AS month, avg(close) AS v FROM prices
+      WHERE ticker IN ('QXR', 'ZVT', 'JQP') GROUP BY 1),
+a AS (SELECT strftime(sale_date, '%Y-%m') AS month, avg({PSF}) AS v FROM sales
+      WHERE sale_date IS NOT NULL GROUP BY 1),
+c AS (SELECT strftime(sale_date, '%Y-%m') AS month, avg({PSF}) AS v FROM clean
+      WHERE sale_date IS NOT NULL GROUP BY 1)"""
+
+CHANGE_CORRELATION = with_(PRICES, SALES, PSF_FLAGS, MONTHLY_THREE) + f"""
+, m AS (SELECT month, b.v AS b, a.v AS a, c.v AS c FROM b JOIN a USING (month) JOIN c USING (month)),
+d AS (SELECT b / nullif(lag(b) OVER (ORDER BY month), 0) - 1 AS db,
+             a / nullif(lag(a) OVER (ORDER BY month), 0) - 1 AS da,
+             c / nullif(lag(c) OVER (ORDER BY month), 0) - 1 AS dc FROM m)
+SELECT 'all sales' AS property_series,
+       CAST(count(*) FILTER (WHERE db IS NOT NULL AND da IS NOT NULL) AS BIGINT) AS monthly_changes,
+       {rnd('covar_pop(db, da) / nullif(stddev_pop(CASE WHEN da IS NOT NULL THEN db END) * stddev_pop(CASE WHEN db IS NOT NULL THEN da END), 0)', 2)} AS correlation
+FROM d UNION ALL
+SELECT 'quality flags removed',
+       CAST(count(*) FILTER (WHERE db IS NOT NULL AND dc IS NOT NULL) AS BIGINT),
+       {rnd('covar_pop(db, dc) / nullif(stddev_pop(CASE WHEN dc IS NOT NULL THEN db END) * stddev_pop(CASE WHEN db IS NOT NULL THEN dc END), 0)', 2)}
+FROM d"""
+
+INDEX_YEAR_CHANGE = with_(PRICES, SALES, PSF_FLAGS, MONTHLY_THREE) + f"""
+, last AS (SELECT max(month) AS m FROM b JOIN a USING (month) JOIN c USING (month)),
+s AS (SELECT 'basket' AS series, * FROM b UNION ALL SELECT 'property all sales', * FROM a
+      UNION ALL SELECT 'property clean sales', * FROM c),
+r AS (SELECT series, month, 100.0 * v / nullif(first(v ORDER BY month) OVER (PARTITION BY series), 0) AS i,
+             min(month) OVER (PARTITION BY series) AS base_month FROM s)
+SELECT series, base_month, month AS last_month, {rnd('i - 100.0', 1)} AS change_pct
+FROM r WHERE month = (SELECT m FROM last)"""
+
+FLAGGED_VOLUME_PROFILE = with_(PRICES, RETURNS, ROBUST_Z) + f"""
+, f AS (SELECT DISTINCT {PRICE_KEY} AS k FROM z WHERE abs(robust_z) > 5.0),
+rv AS (SELECT {PRICE_KEY} AS k, volume / nullif(avg(volume) OVER (PARTITION BY ticker ORDER BY date
+              ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING), 0) AS vx FROM prices)
+SELECT CASE WHEN f.k IS NOT NULL THEN 'flagged move' ELSE 'every other day' END AS days,
+       CAST(count(*) AS BIGINT) AS n, {rnd('avg(vx)', 2)} AS avg_volume_x,
+       {rnd('100.0 * count(*) FILTER (WHERE vx >= 2) / count(*)', 1)} AS pct_at_2x_or_more
+FROM rv LEFT JOIN f USING (k) WHERE vx IS NOT NULL GROUP BY 1"""
+
+EXPLAINED_MOVE_SHARE = f"""SELECT CAST(count(*) AS BIGINT) AS flagged, CAST(coalesce(sum(e), 0) AS BIGINT) AS explained,
+  {rnd('100.0 * coalesce(sum(e), 0) / nullif(count(*), 0)', 1)} AS pct_explained
+FROM (SELECT date, ticker, max(CASE WHEN kind <> 'UNEXPLAINED' THEN 1 ELSE 0 END) AS e
+      FROM ({EVENT_ATTRIBUTION}) GROUP BY 1, 2)"""
+
+CUSTOM_RULE_CHECK = with_(PRICES, COMPANIES) + """
+, t AS (SELECT count(*) AS n, count(*) FILTER (WHERE market_cap IS NULL) AS f FROM companies)
+SELECT CAST(1 AS BIGINT) AS run_id, 'companies.market_cap_present' AS check_id, 'companies' AS table_name,
+       'completeness' AS dimension, 'warning' AS severity, CAST(n AS BIGINT) AS rows_checked,
+       CAST(f AS BIGINT) AS rows_failed,
+       CASE WHEN n = 0 THEN 0.0 ELSE 1.0 - f / n END AS pass_rate, CAST(0.95 AS DOUBLE) AS threshold,
+       CASE WHEN (CASE WHEN n = 0 THEN 0.0 ELSE 1.0 - f / n END) >= 0.95 THEN 'PASS' ELSE 'WARN' END AS status
+FROM t"""
+
+REFERENCE_SQL.update({
+    "ingest_price_files": INGEST_PRICE_FILES,
+    "build_company_dimension": BUILD_COMPANY_DIMENSION,
+    "ingest_property_sales": INGEST_PROPERTY_SALES,
+    "load_snapshot": LOAD_SNAPSHOT,
+    "feed_stream_monthly_volume": FEED_STREAM_MONTHLY_VOLUME,
+    "sector_correlation": SECTOR_CORRELATION,
+    "change_correlation": CHANGE_CORRELATION,
+    "index_year_change": INDEX_YEAR_CHANGE,
+    "flagged_volume_profile": FLAGGED_VOLUME_PROFILE,
+    "explained_move_share": EXPLAINED_MOVE_SHARE,
+    "custom_rule_check": CUSTOM_RULE_CHECK,
+})
+
+
 def load_all() -> dict[str, str]:
     return dict(REFERENCE_SQL)

@@ -41,7 +41,7 @@ def folder_and_duck(request, data_root):
 
 
 # guarded write jobs that must stop on the copy with nulls and repeated keys
-STOPS_ON_ODD = {"nightly_refresh"}
+STOPS_ON_ODD = {"nightly_refresh", "ingest_price_files", "ingest_property_sales"}
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
