@@ -294,6 +294,11 @@ def exception_samples(spark, source_dir):
     return scoring.exception_samples(run.results, run.exceptions, run.runs)
 
 
+def exceptions_by_day(spark, source_dir):
+    run = _d(spark, source_dir).run()
+    return quality.exceptions_by_day(run.exceptions, run.runs)
+
+
 def analysis_ready_sales(spark, source_dir):
     return _d(spark, source_dir).clean_sales
 

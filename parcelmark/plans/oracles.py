@@ -637,7 +637,14 @@ EXCEPTION_SAMPLES = _suite_ctes() + """, ranked AS (
 SELECT r.check_id, CAST(r.sample_no AS INTEGER) AS sample_no, s.rows_failed, r.record_key, r.value
 FROM ranked r JOIN scored s USING (check_id) WHERE r.sample_no <= 5 AND s.rows_failed > 0"""
 
+EXCEPTIONS_BY_DAY = _suite_ctes() + """SELECT check_id, substr(record_key, instr(record_key, ' ') + 1) AS trade_date,
+  CAST(count(*) AS BIGINT) AS exceptions
+FROM exc WHERE check_id IN ('prices.required_fields', 'prices.full_trading_calendar', 'prices.ohlc_consistent',
+  'prices.volume_positive', 'prices.unique_ticker_date', 'returns.reconcile_to_prices', 'prices.return_outliers')
+GROUP BY 1, 2 ORDER BY 1, 2"""
+
 REFERENCE_SQL.update({
+    "exceptions_by_day": EXCEPTIONS_BY_DAY,
     "check_returns_reconcile": CHECK_RETURNS_RECONCILE,
     "check_lineage": CHECK_LINEAGE,
     "run_quality_suite": RUN_QUALITY_SUITE,
