@@ -28,6 +28,7 @@ from parcelmark.functions import (
 )
 from parcelmark.operators import timeseries
 from parcelmark.operators.quantiles import approx_group_quantiles, exact_group_quantiles
+from parcelmark.session import shared_root
 
 MIN_SALE_PRICE = 10_000
 
@@ -87,27 +88,33 @@ def calendar_holes(prices: DataFrame, key: str = "ticker", order: str = "date",
                    max_broadcast_dates: int = 1_000_000) -> DataFrame:
     """``(key, date)`` pairs of the observed key-by-date grid that have no row.
 
-    Dates are numbered once (one row per distinct date); each key's gaps
-    between consecutive present dates, and before its first and after its
-    last, are expanded into the missing date numbers. Only the holes are
+    Dates are numbered once (one row per distinct date, materialised in the
+    shared checkpoint folder); each key's gap before every present date and,
+    after its last date, the tail up to the last observed date are expanded
+    into the missing date numbers in a single pass. Only the holes are
     produced; the grid itself is never built.
     """
+    shared_root(prices.sparkSession)
     dates = prices.select(order).where(F.col(order).isNotNull()).distinct()
-    numbered = dates.select(order, (F.row_number().over(Window.orderBy(order)) - 1).alias("_d"))
-    n_dates = numbered.select(F.count(F.lit(1))).scalar()
-    small = dates.count() <= max_broadcast_dates
-    lookup = F.broadcast(numbered) if small else numbered
+    # one row per calendar date: a single ordered window over a bounded table
+    numbered = dates.select(order, (F.row_number().over(Window.orderBy(order)) - 1).alias("_d")) \
+        .checkpoint(eager=True)
+    n_dates = numbered.count()
+    lookup = F.broadcast(numbered) if n_dates <= max_broadcast_dates else numbered
     present = (prices.where(F.col(key).isNotNull() & F.col(order).isNotNull())
                .select(key, order).distinct().join(lookup, order).select(key, "_d"))
     w = Window.partitionBy(key).orderBy("_d")
-    gaps = present.select(key, F.coalesce(F.lag("_d").over(w) + 1, F.lit(0)).alias("_from"),
-                          (F.col("_d") - 1).alias("_to"),
-                          F.lead("_d").over(w).isNull().alias("_last"), "_d")
-    inner = gaps.where(F.col("_to") >= F.col("_from")).select(key, "_from", "_to")
-    tail = gaps.where("_last").select(key, (F.col("_d") + 1).alias("_from"),
-                                       (n_dates - 1).alias("_to")).where(F.col("_to") >= F.col("_from"))
-    spans = inner.unionByName(tail)
-    holes = spans.select(key, F.explode(F.sequence("_from", "_to")).alias("_d"))
+    start = F.coalesce(F.lag("_d").over(w) + 1, F.lit(0))
+    is_last = F.lead("_d").over(w).isNull()
+    gaps = present.select(key, "_d", start.alias("_from"), is_last.alias("_last"))
+
+    def span(lo, hi):
+        return F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
+
+    missing = F.concat(span(F.col("_from"), F.col("_d") - 1),
+                       F.when(F.col("_last"), span(F.col("_d") + 1, F.lit(n_dates - 1)))
+                       .otherwise(F.array().cast("array<int>")))
+    holes = gaps.select(key, F.explode(missing).alias("_d"))
     return holes.join(lookup, "_d").select(key, order)
 
 
