@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmark import schemas
 from parcelmark.errors import QualityGateError
 from parcelmark.operators import checks, guards, scoring, timeseries
 from parcelmark.plans import analysis, dashboard, feed, ingest, quality
@@ -465,9 +464,3 @@ def psf_by_borough(spark, source_dir):
 
 def monthly_volume(spark, source_dir):
     return dashboard.monthly_volume(_d(spark, source_dir).sales)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "schemas", "QualityGateError", "checks", "guards", "scoring",
-    "timeseries", "analysis", "dashboard", "feed", "ingest", "quality", "Derived", "new_workspace",
-    "QualityHistory", "SnapshotStore", "feed_stream", "annotations"}]

@@ -66,7 +66,9 @@ def leave_one_out_mean(returns: DataFrame, key: str = "ticker", order: str = "da
     not a self-join. Rows with a NULL return are left out.
     """
     present = returns.where(F.col(value).isNotNull()).select(key, order, value)
-    per_day = present.groupBy(order).agg(F.sum(value).alias("_s"), F.count(value).alias("_c"))
+    # one row per trading date: bounded by the calendar, not by the number of series
+    per_day = F.broadcast(present.groupBy(order).agg(F.sum(value).alias("_s"),
+                                                     F.count(value).alias("_c")))
     others = ratio(F.col("_s") - F.col(value), F.col("_c") - F.lit(1))
     return (present.join(per_day, order)
             .select(key, order, value, others.alias("others"))

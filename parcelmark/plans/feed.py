@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelmark import schemas
-from parcelmark.errors import DataQualityError
 from parcelmark.functions import decode_borough, parse_date_text, parse_number, strip_ws
 from parcelmark.operators import clean, guards
 from parcelmark.operators.ordered import max_of_strictly_earlier
@@ -143,7 +142,7 @@ def monthly_feed_volume(store: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "DataQualityError", "FEED_KEY", "check_feed", "clean_feed", "coerced_feed", "feed_drop_reasons",
+    "FEED_KEY", "check_feed", "clean_feed", "coerced_feed", "feed_drop_reasons",
     "incremental_merge", "late_arrivals", "merge_feed", "monthly_feed_volume", "resume_mark",
     "resume_rows",
 ]
