@@ -1,4 +1,4 @@
-"""Contract rules on small tables built here, including the awkward rows."""
+"""Query rules on small tables built here, including the awkward rows."""
 
 import datetime as dt
 
