@@ -117,7 +117,9 @@ def save_run(history: QualityHistory, checks: Sequence[Callable[[], CheckOutcome
     """Run, score and append one run to ``history``: all of it or nothing visible.
 
     Exceptions are written first and counted from storage, so each check's
-    logic runs once; the ``dq_runs`` row is written last.
+    logic runs once; the ``dq_runs`` row is written last. Exceptions are not
+    shuffled by check before the write: each task writes its own file per
+    check, so a check with very many exceptions is spread over all tasks.
     """
     spark = history.spark
     run_at = run_at or datetime.now(timezone.utc)
@@ -127,7 +129,7 @@ def save_run(history: QualityHistory, checks: Sequence[Callable[[], CheckOutcome
     exc_path = f"{history.root}/dq_exceptions/run_id={run_id}"
     (schemas.conform(tagged_exceptions(outcomes).withColumn("run_id", F.lit(run_id)),
                      schemas.DQ_EXCEPTIONS).drop("run_id")
-     .repartition("check_id").write.mode("overwrite").partitionBy("check_id").parquet(exc_path))
+     .write.mode("overwrite").partitionBy("check_id").parquet(exc_path))
     stored_exc = spark.read.parquet(exc_path)
     results = score(run_id, specs, populations(outcomes), stored_exc)
     res_path = f"{history.root}/dq_results/run_id={run_id}"

@@ -120,7 +120,6 @@ class QualityHistory:
         (schemas.conform(results, schemas.DQ_RESULTS).drop("run_id")
          .write.mode("overwrite").parquet(f"{self._path('dq_results')}/{part}"))
         (schemas.conform(exceptions, schemas.DQ_EXCEPTIONS).drop("run_id")
-         .repartition("check_id")
          .write.mode("overwrite").partitionBy("check_id")
          .parquet(f"{self._path('dq_exceptions')}/{part}"))
         (schemas.conform(runs, schemas.DQ_RUNS).drop("run_id").coalesce(1)
