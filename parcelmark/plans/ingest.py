@@ -10,12 +10,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from parcelmark import schemas
 from parcelmark.errors import DataQualityError
-from parcelmark.functions import decode_borough, parse_date_text, parse_number, strip_ws
+from parcelmark.functions import BOROUGHS, decode_borough, parse_date_text, parse_number, strip_ws
 from parcelmark.operators import clean, guards, timeseries
 from parcelmark.session import shared_root
 from parcelmark.sources.store import SnapshotStore
@@ -254,23 +254,59 @@ def check_sales(sales: DataFrame, min_rows: int = 1) -> int:
     return n
 
 
+def _source_metrics(min_price: float) -> list:
+    """Counts taken while the raw lines stream through the cleaning pass."""
+    p, a = F.col("sale_price"), F.col("gross_sqft")
+    metrics = [
+        F.count(F.lit(1)).alias("source_rows"),
+        F.count_if((p >= F.lit(min_price)) & (a > 0)).alias("market_rows"),
+        F.count_if(p.isNull()).alias("price missing"),
+        F.count_if(p == 0).alias("price == 0"),
+        F.count_if((p > 0) & (p < F.lit(min_price))).alias("price < min"),
+        F.count_if(a.isNull() | (a == 0)).alias("gross_sqft missing or 0"),
+    ]
+    metrics += [F.count_if(F.col("borough_code") == code).alias(f"source_rows.{name}")
+                for code, name in BOROUGHS.items()]
+    return metrics
+
+
 def ingest_property_sales(numbered: DataFrame, target: str, min_rows: int = 1,
                           min_price: float = clean.MIN_SALE_PRICE) -> tuple[DataFrame, DataFrame]:
     """Clean, guard and write ``nyc_property_sales``; returns (sales, lineage).
 
-    The drop-reason profile and the per-borough survival are logged; lineage
-    is written beside the table. Nothing is written when a guard fails.
+    The raw lines are read once: while the cleaned sales are materialised,
+    ``observe`` counts the source rows, the four drop reasons, the market
+    rows and the source rows per borough, so the drop-reason profile, the
+    survival per borough and the lineage need no further scan of the raw
+    file. The profile and survival are logged; lineage is written beside the
+    table. Nothing is written when a guard fails.
     """
     spark = numbered.sparkSession
-    sales = _pinned(sales_frame(numbered, min_price))
-    for r in sales_drop_reasons(numbered, min_price).collect():
-        log.info("drop reason %-26s %8d (%.1f%%)", r["reason"], r["rows"], r["pct"])
-    check_sales(sales, min_rows)
-    for r in borough_survival(numbered, sales).collect():
-        log.info("survival %-14s %8d / %8d (%.1f%%)", r["borough"], r["kept"], r["source"], r["pct"])
+    seen = Observation("sales_source")
+    coerced = coerced_sales(numbered).observe(seen, *_source_metrics(min_price))
+    market = market_sales(coerced, min_price)
+    deduped = clean.keep_first(market, list(SALES_NATURAL_KEY), ["sale_id"])
+    sales = _pinned(standardize_sales(deduped))
+    counts = seen.get
+    total = counts["source_rows"]
+    for reason in clean.DROP_REASONS:
+        share = 100.0 * counts[reason] / total if total else 0.0
+        log.info("drop reason %-26s %8d (%.1f%%)", reason, counts[reason], share)
+    kept = check_sales(sales, min_rows)
+    per_borough = {r["borough"]: r["n"] for r in sales.groupBy("borough")
+                   .agg(F.count(F.lit(1)).alias("n")).collect()}  # at most one row per borough
+    for name in BOROUGHS.values():
+        src = counts[f"source_rows.{name}"]
+        if per_borough.get(name):
+            log.info("survival %-14s %8d / %8d (%.1f%%)", name, per_borough[name], src,
+                     100.0 * per_borough[name] / src if src else 0.0)
     schemas.conform(sales, schemas.SALES).write.mode("overwrite").parquet(f"{target}/sales")
     stored = spark.read.parquet(f"{target}/sales")
-    lineage = sales_lineage(numbered, stored, min_price)
+    pairs = [("source_rows", total), ("kept_rows", kept), ("dropped_rows", total - kept),
+             ("duplicate_rows", counts["market_rows"] - kept)]
+    pairs += [(f"source_rows.{name}", counts[f"source_rows.{name}"]) for name in BOROUGHS.values()
+              if counts[f"source_rows.{name}"]]
+    lineage = spark.createDataFrame([(k, str(int(v))) for k, v in pairs], "key string, value string")
     lineage.coalesce(1).write.mode("overwrite").parquet(f"{target}/lineage")
     return stored, spark.read.parquet(f"{target}/lineage")
 

@@ -99,3 +99,10 @@ def test_results_unchanged_by_repartition(spark, small_dir):
     base = sorted(checks.check_psf_outliers(d.sales).exceptions.collect())
     shuffled = sorted(checks.check_psf_outliers(d.sales.repartition(7, "lot")).exceptions.collect())
     assert base == shuffled
+
+
+def test_sales_ingest_lineage_from_one_pass_matches_recount(spark, mid_dir, tmp_path):
+    d = Derived(spark, mid_dir)
+    stored, lineage = ingest.ingest_property_sales(d.raw.numbered_sales, str(tmp_path / "sales"))
+    assert sorted(tuple(r) for r in lineage.collect()) == sorted(tuple(r) for r in d.lineage.collect())
+    assert stored.count() == d.sales.count()
