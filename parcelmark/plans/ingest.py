@@ -63,26 +63,38 @@ def missing_tickers(price_bars: DataFrame, tickers: DataFrame,
     """Listed tickers (column ``ticker``) without any bar inside the window.
 
     ``reason`` is ``no file`` when the ticker has no bar at all, else
-    ``no rows in window``.
+    ``no rows in window``. The raw bars are read once, into one row per ticker.
     """
+    summary = bar_summary(price_bars, start, end)
+    return (tickers.select("ticker").distinct().join(summary, "ticker", "left")
+            .where(F.coalesce("rows_in_window", F.lit(0)) == 0)
+            .select("ticker", F.when(F.col("rows_all").isNull(), F.lit("no file"))
+                    .otherwise(F.lit("no rows in window")).alias("reason")))
+
+
+def bar_summary(price_bars: DataFrame, start: str = clean.ANALYSIS_START,
+                end: str = clean.ANALYSIS_END) -> DataFrame:
+    """One row per ticker with a file: its rows overall and inside the window."""
     bars = bars_with_ticker(price_bars)
-    in_window = clean.clip_window(bars, "date", start, end).select("ticker").distinct()
-    any_file = bars.select("ticker").distinct().withColumn("_has", F.lit(True))
-    return (tickers.select("ticker").distinct()
-            .join(in_window, "ticker", "left_anti")
-            .join(any_file, "ticker", "left")
-            .select("ticker", F.when(F.col("_has"), F.lit("no rows in window"))
-                    .otherwise(F.lit("no file")).alias("reason")))
-
-
-def check_prices(price_bars: DataFrame, prices: DataFrame, tickers: DataFrame,
-                 start: str = clean.ANALYSIS_START, end: str = clean.ANALYSIS_END) -> dict:
-    """Guardrails of the price ingest; raises :class:`DataQualityError`."""
-    absent = [r["ticker"] for r in missing_tickers(price_bars, tickers, start, end)
+    inside = F.col("date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
+    return bars.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows_all"),
+                                      F.count_if(inside).alias("rows_in_window"))
+
+
+def check_prices(prices: DataFrame, listed: DataFrame, summary: DataFrame) -> dict:
+    """Guardrails of the price ingest; raises :class:`DataQualityError`.
+
+    ``summary`` is :func:`bar_summary` of the raw bars (one row per ticker),
+    so the raw files are scanned once for every file-level check.
+    """
+    known = listed.select("ticker").distinct().join(summary, "ticker", "left")
+    absent = [f"{r['ticker']} ({'no rows in window' if r['rows_all'] else 'no file'})"
+              for r in known.where(F.coalesce("rows_in_window", F.lit(0)) == 0)
               .orderBy("ticker").limit(50).collect()]
     if absent:
         raise DataQualityError(f"daily_prices: missing or empty tickers {absent}")
-    n_tickers = tickers.select("ticker").distinct().count()
+    totals = known.agg(F.count(F.lit(1)).alias("tickers"), F.sum("rows_all").alias("read")).first()
+    n_tickers, read = totals["tickers"], totals["read"] or 0
     kept = guards.expect_rows(prices, n_tickers * MIN_ROWS_PER_TICKER, "daily_prices")
     guards.expect_no_nulls(prices, ["ticker", "date", "close"], "daily_prices")
     guards.expect_unique(prices, ["ticker", "date"], "daily_prices")
@@ -90,8 +102,7 @@ def check_prices(price_bars: DataFrame, prices: DataFrame, tickers: DataFrame,
               .agg(F.min("count").alias("lo"), F.max("count").alias("hi")).first())
     if spread["lo"] != spread["hi"]:
         log.warning("daily_prices: tickers have %s to %s rows", spread["lo"], spread["hi"])
-    read = price_bars.count()
-    log.info("daily_prices: read %d rows, kept %d", read, kept)
+    log.info("daily_prices: read %d rows of the listed tickers, kept %d", read, kept)
     return {"rows_read": read, "rows_kept": kept, "tickers": n_tickers}
 
 
@@ -102,12 +113,14 @@ def ingest_price_files(price_bars: DataFrame, target: str, tickers: Iterable[str
     Nothing is written when a guard fails. Returns the written table.
     """
     spark = price_bars.sparkSession
+    shared_root(spark)
+    summary = bar_summary(price_bars, start, end).checkpoint(eager=True)  # one row per ticker
     if tickers is None:
-        listed = bars_with_ticker(price_bars).select("ticker").distinct()
+        listed = summary.select("ticker")
     else:
         listed = spark.createDataFrame([(t,) for t in tickers], "ticker string")
     prices = _pinned(prices_frame(price_bars, tickers, start, end))
-    check_prices(price_bars, prices, listed, start, end)
+    check_prices(prices, listed, summary)
     schemas.conform(prices, schemas.DAILY_PRICES).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
