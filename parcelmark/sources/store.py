@@ -41,6 +41,10 @@ class SnapshotStore:
     """Whole-snapshot replacement of the core tables under ``root``."""
 
     ORDER = ("companies", "daily_prices", "daily_returns", "nyc_property_sales", "pipeline_meta")
+    # rows are sorted within each written file so Parquet row-group statistics
+    # let readers skip data on ticker, date and sale-date filters
+    CLUSTER = {"daily_prices": ("ticker", "date"), "daily_returns": ("ticker", "date"),
+               "nyc_property_sales": ("sale_date", "borough")}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -62,6 +66,8 @@ class SnapshotStore:
         base = f"{self.root}/loads/load_id={load_id}"
         for name in self.ORDER:  # pipeline_meta is written last
             frame = schemas.conform(tables[name], schemas.SNAPSHOT_TABLES[name])
+            if name in self.CLUSTER:
+                frame = frame.sortWithinPartitions(*self.CLUSTER[name])
             frame.write.mode("overwrite").parquet(f"{base}/{name}")
         marker = self.spark.createDataFrame([(load_id,)], "load_id long").select(
             "load_id", F.current_timestamp().alias("published_at"))
