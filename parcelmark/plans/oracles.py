@@ -757,5 +757,17 @@ REFERENCE_SQL.update({
 })
 
 
+# Unrounded, but computed with exact operations in both engines (an integer
+# sum and one division; exact medians), so the values agree to the last bit.
+RELATIVE_VOLUME = with_(PRICES) + """SELECT ticker, date,
+  volume / nullif(avg(volume) OVER (PARTITION BY ticker ORDER BY date
+                                    ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING), 0) AS volume_x
+FROM prices"""
+
+ROBUST_RETURN_Z = with_(PRICES, RETURNS, ROBUST_Z) + "SELECT ticker, date, daily_return, robust_z FROM z"
+
+REFERENCE_SQL.update({"relative_volume": RELATIVE_VOLUME, "robust_return_z": ROBUST_RETURN_Z})
+
+
 def load_all() -> dict[str, str]:
     return dict(REFERENCE_SQL)
