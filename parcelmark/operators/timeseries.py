@@ -79,10 +79,13 @@ def rebase_index(df: DataFrame, key: str | None, order: str, value: str,
                  places: int | None = 2, name: str = "index") -> DataFrame:
     """Each series as ``100 * value / value at its earliest order``.
 
-    NULL when that first value is 0 or NULL. ``key=None`` treats the frame as
-    one series (use only after reducing it to a few rows, such as months).
+    NULL when that first value is 0 or NULL. When the earliest order repeats,
+    the smallest of its values is the base, so the result never depends on
+    row order. ``key=None`` treats the frame as one series (use only after
+    reducing it to a few rows, such as months).
     """
-    w = (Window.partitionBy(key) if key else Window.partitionBy()).orderBy(order)
+    w = (Window.partitionBy(key) if key else Window.partitionBy()).orderBy(
+        F.col(order).asc(), F.col(value).asc_nulls_last())
     first = F.first(value).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     idx = ratio(F.col(value) * 100.0, first)
     if places is not None:

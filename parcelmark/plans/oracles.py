@@ -303,7 +303,7 @@ PERIOD_RETURNS = with_(PRICES, COMPANIES) + f"""
 SELECT sector, label, {rnd('avg(ret)', 1)} AS avg_return_pct FROM r GROUP BY 1, 2 ORDER BY 1, 2"""
 
 BASKET_REBASED_CLOSE = with_(PRICES) + f"""
-, b AS (SELECT ticker, date, 100.0 * close / nullif(first(close ORDER BY date) OVER (PARTITION BY ticker), 0) AS i
+, b AS (SELECT ticker, date, 100.0 * close / nullif(first(close ORDER BY date, close NULLS LAST) OVER (PARTITION BY ticker), 0) AS i
         FROM prices WHERE ticker IN ('QXR', 'ZVT', 'JQP'))
 SELECT ticker, date, {rnd('i', 2)} AS index FROM b"""
 
