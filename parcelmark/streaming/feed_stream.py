@@ -52,15 +52,52 @@ def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | N
     return reader.parquet(landing)
 
 
+_BASES = ddl("upto long")
+
+
+def _latest_base(spark: SparkSession, target: str) -> int | None:
+    row = read_or_empty(spark, f"{target}/_bases", _BASES).agg(F.max("upto")).first()
+    return row[0] if row else None
+
+
+def _store_rows(spark: SparkSession, target: str) -> DataFrame:
+    """Rows of the newest compacted base plus every committed epoch after it."""
+    commits = read_or_empty(spark, f"{target}/_commits", _COMMITS).distinct()
+    log = read_or_empty(spark, f"{target}/rows", _LOG)
+    upto = _latest_base(spark, target)
+    if upto is None:
+        return log.join(commits, "epoch", "left_semi")
+    newer = log.where(F.col("epoch") > upto).join(commits, "epoch", "left_semi")  # partition pruning
+    base = spark.read.schema(_LOG).parquet(f"{target}/base/upto={upto}").withColumn("epoch", F.lit(upto))
+    return base.unionByName(newer)
+
+
 def store_view(spark: SparkSession, target: str) -> DataFrame:
     """The feed store: committed epochs, one row per natural key, stored rows winning."""
-    commits = read_or_empty(spark, f"{target}/_commits", _COMMITS).distinct()
-    log = read_or_empty(spark, f"{target}/rows", _LOG).join(commits, "epoch", "left_semi")
-    kept = clean.keep_first(log, list(FEED_KEY), [F.col("epoch"), F.col("fetched_at").asc_nulls_first(),
-                                                  F.col("record_id").asc_nulls_first()])
+    kept = clean.keep_first(_store_rows(spark, target), list(FEED_KEY),
+                            [F.col("epoch"), F.col("fetched_at").asc_nulls_first(),
+                             F.col("record_id").asc_nulls_first()])
     return schemas.conform(kept, schemas.FEED_SALES)
 
 
+def compact_store(spark: SparkSession, target: str) -> int | None:
+    """Fold the log up to the last committed epoch into a new base; returns that epoch.
+
+    The base is written to its own folder and published by a marker row, so a
+    reader sees the old or the new base, never half of one. Later reads scan
+    the base and only the epochs after it; nothing already written is changed.
+    """
+    upto = read_or_empty(spark, f"{target}/_commits", _COMMITS).agg(F.max("epoch")).first()[0]
+    if upto is None or upto == _latest_base(spark, target):
+        return upto
+    rows = _store_rows(spark, target).where(F.col("epoch") <= upto)
+    kept = clean.keep_first(rows, list(FEED_KEY), [F.col("epoch"), F.col("fetched_at").asc_nulls_first(),
+                                                   F.col("record_id").asc_nulls_first()])
+    kept.drop("epoch").write.mode("overwrite").parquet(f"{target}/base/upto={upto}")
+    spark.createDataFrame([(int(upto),)], _BASES).coalesce(1).write.mode("append").parquet(f"{target}/_bases")
+    return upto
+
+
 def _append_batch(target: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         rows = clean_feed(batch).select(*schemas.FEED_SALES.fieldNames(), "fetched_at", "record_id")

@@ -65,3 +65,21 @@ def test_stream_monthly_volume_counts_distinct_sales(spark, small_dir, tmp_path)
     batch = feed.incremental_merge(read_table(spark, small_dir, "sales_feed"), None, str(tmp_path / "b"))
     want = {r["month"]: r["sales"] for r in feed.monthly_feed_volume(batch).collect()}
     assert {r["month"]: r["sales"] for r in counts.collect()} == want
+
+
+def test_compaction_keeps_the_store_and_later_batches_still_merge(spark, small_dir, tmp_path):
+    landing = str(tmp_path / "landing")
+    files = _land(spark, small_dir, landing, 6)
+    staged = str(tmp_path / "staged")
+    shutil.copytree(landing, staged)
+    for f in files[3:]:
+        (tmp_path / "landing" / f.split("/")[-1]).unlink()
+    target, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
+    before = _rows(feed_stream.feed_stream_ingest(spark, landing, target, ckpt, files_per_batch=1))
+    upto = feed_stream.compact_store(spark, target)
+    assert upto is not None and _rows(feed_stream.store_view(spark, target)) == before
+    for f in files[3:]:
+        shutil.copy(f"{staged}/{f.split('/')[-1]}", landing)
+    store = feed_stream.feed_stream_ingest(spark, landing, target, ckpt, files_per_batch=1)
+    batch = feed.incremental_merge(read_table(spark, small_dir, "sales_feed"), None, str(tmp_path / "b"))
+    assert _rows(store) == _rows(batch)
