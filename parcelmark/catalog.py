@@ -56,13 +56,13 @@ def derive_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _d(spark, source_dir)
+    d = _d(spark, source_dir).pin("prices", "sales")
     store = SnapshotStore(spark, new_workspace(spark, "snapshot"))
     return ingest.load_snapshot(store, d.companies, d.prices, d.returns, d.sales, d.lineage)
 
 
 def _saved_run(spark: SparkSession, source_dir: str) -> scoring.QualityRun:
-    d = _d(spark, source_dir)
+    d = _d(spark, source_dir).pin("prices", "sales")
     root = new_workspace(spark, "quality")
     store = SnapshotStore(spark, f"{root}/snapshot")
     store.publish(d.snapshot())
