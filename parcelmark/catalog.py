@@ -157,6 +157,10 @@ def feed_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.late_arrivals(_d(spark, source_dir).raw.sales_feed)
 
 
+def feed_month_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.month_revisions(_d(spark, source_dir).raw.sales_feed)
+
+
 def feed_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_workspace(spark, "feed-stream")
     return feed_stream.feed_stream_ingest(spark, source_dir, f"{root}/store", f"{root}/checkpoint",

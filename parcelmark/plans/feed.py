@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelmark import schemas
-from parcelmark.functions import decode_borough, parse_date_text, parse_number, strip_ws
+from parcelmark.functions import decode_borough, parse_date_text, parse_number, round_half_away, strip_ws
 from parcelmark.operators import clean, guards
 from parcelmark.operators.ordered import max_of_strictly_earlier
 
@@ -135,6 +135,24 @@ def late_arrivals(feed: DataFrame) -> DataFrame:
         .orderBy("pull_day"))
 
 
+def month_revisions(feed: DataFrame, min_price: float = clean.MIN_SALE_PRICE) -> DataFrame:
+    """Per sale month: distinct market sales, and how many arrived after the month closed.
+
+    A sale is one natural key of the cleaned feed; its arrival is the UTC day
+    of its earliest fetch. ``revised`` counts sales that arrived after the last
+    day of their sale month, which is how much late rows move a month's figure
+    after the month is over. One grouped aggregate per level; no window.
+    """
+    sales = clean_feed(feed, min_price)
+    first = sales.groupBy(*FEED_KEY).agg(F.min("fetched_at").alias("_t"))
+    agg = first.groupBy(F.date_format("sale_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).cast("long").alias("sales"),
+        F.count_if(F.to_date("_t") > F.last_day("sale_date")).cast("long").alias("revised"))
+    return agg.select("month", "sales", "revised",
+                      round_half_away(F.col("revised") * 100.0 / F.col("sales"), 1).alias("pct_revised")) \
+        .orderBy("month")
+
+
 def monthly_feed_volume(store: DataFrame) -> DataFrame:
     """Rows of the feed store per month of sale."""
     return (store.groupBy(F.date_format("sale_date", "yyyy-MM").alias("month"))
@@ -143,6 +161,7 @@ def monthly_feed_volume(store: DataFrame) -> DataFrame:
 
 __all__ = [
     "FEED_KEY", "check_feed", "clean_feed", "coerced_feed", "feed_drop_reasons",
-    "incremental_merge", "late_arrivals", "merge_feed", "monthly_feed_volume", "resume_mark",
+    "incremental_merge", "late_arrivals", "merge_feed", "month_revisions", "monthly_feed_volume",
+    "resume_mark",
     "resume_rows",
 ]

@@ -769,5 +769,18 @@ ROBUST_RETURN_Z = with_(PRICES, RETURNS, ROBUST_Z) + "SELECT ticker, date, daily
 REFERENCE_SQL.update({"relative_volume": RELATIVE_VOLUME, "robust_return_z": ROBUST_RETURN_Z})
 
 
+FEED_MONTH_REVISIONS = with_(FEED_CLEAN) + f"""
+, k AS (SELECT strftime(sale_date, '%Y-%m') AS month, sale_date,
+               CAST(timezone('UTC', min(fetched_at)) AS DATE) AS day
+        FROM fc WHERE sale_price >= 10000 AND gross_sqft > 0
+        GROUP BY borough, neighborhood, sale_date, sale_price, gross_sqft)
+SELECT month, CAST(count(*) AS BIGINT) AS sales,
+       CAST(count(*) FILTER (WHERE day > last_day(sale_date)) AS BIGINT) AS revised,
+       {rnd('100.0 * count(*) FILTER (WHERE day > last_day(sale_date)) / count(*)', 1)} AS pct_revised
+FROM k GROUP BY 1 ORDER BY 1"""
+
+REFERENCE_SQL["feed_month_revisions"] = FEED_MONTH_REVISIONS
+
+
 def load_all() -> dict[str, str]:
     return dict(REFERENCE_SQL)
