@@ -19,8 +19,23 @@ from parcelmark import schemas
 from parcelmark.schemas import ddl
 
 
+def path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether ``path`` exists, asked of the Hadoop file system that holds it.
+
+    Returns None where the JVM is not reachable from Python (Spark Connect).
+    """
+    jvm = getattr(spark.sparkContext, "_jvm", None)
+    if jvm is None:
+        return None
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet dataset with a declared schema; empty if it does not exist."""
+    if path_exists(spark, path) is False:
+        return spark.createDataFrame([], schema)
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
