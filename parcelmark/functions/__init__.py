@@ -18,10 +18,11 @@ from parcelmark.functions.text import (
     price_key,
     signed_fixed,
     strip_ws,
+    utc_date,
 )
 
 __all__ = [
     "BOROUGHS", "PLAIN_DECIMAL", "decode", "decode_borough", "fixed", "grouped",
     "integer_text", "iso_date", "month_of", "parse_date_text", "parse_number",
-    "pearson", "price_key", "ratio", "round_half_away", "signed_fixed", "strip_ws",
+    "pearson", "price_key", "ratio", "round_half_away", "signed_fixed", "strip_ws", "utc_date",
 ]

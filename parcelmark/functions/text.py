@@ -49,6 +49,11 @@ def integer_text(c: Column | str) -> Column:
     return col_(c).cast("long").cast("string")
 
 
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(col_(c), F.current_timezone()))
+
+
 def parse_date_text(c: Column | str, pattern: str) -> Column:
     """Parse text with one pattern; invalid or impossible dates become NULL."""
     return F.to_date(F.try_to_timestamp(col_(c), F.lit(pattern)))

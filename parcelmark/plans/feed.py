@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelmark import schemas
-from parcelmark.functions import decode_borough, parse_date_text, parse_number, round_half_away, strip_ws
+from parcelmark.functions import (
+    decode_borough,
+    parse_date_text,
+    parse_number,
+    round_half_away,
+    strip_ws,
+    utc_date,
+)
 from parcelmark.operators import clean, guards
 from parcelmark.operators.ordered import max_of_strictly_earlier
 
@@ -127,7 +134,7 @@ def late_arrivals(feed: DataFrame) -> DataFrame:
     """
     rows = feed.select("fetched_at", feed_sale_date("sale_date").alias("d"))
     marked = max_of_strictly_earlier(rows, "fetched_at", "d", "_mark")
-    day = F.to_date("fetched_at")
+    day = utc_date("fetched_at")
     return (marked.groupBy(day.alias("pull_day")).agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count_if(F.col("d") < F.col("_mark")).cast("long").alias("late_rows"),
@@ -147,7 +154,7 @@ def month_revisions(feed: DataFrame, min_price: float = clean.MIN_SALE_PRICE) ->
     first = sales.groupBy(*FEED_KEY).agg(F.min("fetched_at").alias("_t"))
     agg = first.groupBy(F.date_format("sale_date", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).cast("long").alias("sales"),
-        F.count_if(F.to_date("_t") > F.last_day("sale_date")).cast("long").alias("revised"))
+        F.count_if(utc_date("_t") > F.last_day("sale_date")).cast("long").alias("revised"))
     return agg.select("month", "sales", "revised",
                       round_half_away(F.col("revised") * 100.0 / F.col("sales"), 1).alias("pct_revised")) \
         .orderBy("month")

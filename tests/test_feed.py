@@ -83,3 +83,21 @@ def test_compaction_keeps_the_store_and_later_batches_still_merge(spark, small_d
     store = feed_stream.feed_stream_ingest(spark, landing, target, ckpt, files_per_batch=1)
     batch = feed.incremental_merge(read_table(spark, small_dir, "sales_feed"), None, str(tmp_path / "b"))
     assert _rows(store) == _rows(batch)
+
+
+def test_feed_days_are_utc_whatever_the_session_time_zone(spark, small_dir):
+    from parcelmark import catalog
+
+    def run():
+        return (sorted(tuple(r) for r in catalog.feed_late_arrivals(spark, small_dir).collect()),
+                sorted(tuple(r) for r in catalog.feed_month_revisions(spark, small_dir).collect()))
+
+    base = run()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        tokyo = run()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        west = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tokyo == base and west == base
