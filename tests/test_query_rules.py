@@ -89,3 +89,33 @@ def test_period_returns_need_rows_on_both_exact_days(spark):
                                     "label string, start_day date, end_day date")
     out = [tuple(r) for r in analysis.period_returns(prices, companies, periods).collect()]
     assert out == [("Real Estate", "p", 20.0)]
+
+
+def test_company_dimension_manual_rows_fill_only_gaps(spark):
+    from parcelmark.operators import clean
+
+    cols = "symbol string, name string, sector string, market_cap double, hq_city string"
+    issuers = spark.createDataFrame([
+        ("AAA", "Alpha Co", "Tech", 1e9, " New York\t"),
+        ("BBB", "Beta Co", "Energy", None, "New York, NY"),
+        ("ZZZ", "Unlisted", None, None, None)], cols)
+    manual = spark.createDataFrame([
+        ("AAA", "Manual Alpha", "Tech", 2e9, "Boston"),
+        ("CCC", "Gamma Co", "Utilities", 3e9, "new york")], cols)
+    tickers = spark.createDataFrame([("AAA",), ("BBB",), ("CCC",)], "ticker string")
+    rows = {r["ticker"]: r for r in clean.build_dimension(issuers, tickers, manual).collect()}
+    assert set(rows) == {"AAA", "BBB", "CCC"}
+    assert rows["AAA"]["name"] == "Alpha Co" and rows["AAA"]["is_nyc_hq"] == 1
+    assert rows["BBB"]["is_nyc_hq"] == 0 and rows["BBB"]["industry"] == "Energy"
+    assert rows["CCC"]["name"] == "Gamma Co" and rows["CCC"]["is_nyc_hq"] == 1
+
+
+def test_record_id_is_stable_across_reloads_and_partitioning(spark):
+    from parcelmark.operators import clean
+
+    df = spark.createDataFrame([("Queens", 1, 2, dt.date(2017, 1, 1), 5e5), ("Bronx", 1, 2, None, 1e5)],
+                               "borough string, block int, lot int, sale_date date, sale_price double")
+    keys = ["borough", "block", "lot", "sale_date", "sale_price"]
+    a = {tuple(r[:5]): r["sale_id"] for r in clean.assign_record_id(df, keys).collect()}
+    b = {tuple(r[:5]): r["sale_id"] for r in clean.assign_record_id(df.repartition(3), keys).collect()}
+    assert a == b and len(set(a.values())) == 2
