@@ -109,6 +109,28 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return run.results.select(*RESULT_COLUMNS, F.lit(gate).alias("gate"))
 
 
+def quality_run_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What remediation changes in the scorecard.
+
+    Stores a run on the snapshot, then a second run on the same snapshot with
+    sales replaced by the analysis-ready view (the first run's price-per-area
+    outliers removed), and lists the checks whose status or failed count
+    changed between the two runs.
+    """
+    d = _d(spark, source_dir).pin("prices", "sales")
+    root = new_workspace(spark, "quality-diff")
+    store = SnapshotStore(spark, f"{root}/snapshot")
+    store.publish(d.snapshot())
+    tables = store.tables()
+    history = QualityHistory(spark, f"{root}/history")
+    first = scoring.save_run(history, checks.standard_checks(tables), tables["pipeline_meta"])
+    remediated = dict(tables)
+    remediated["nyc_property_sales"] = scoring.analysis_ready(
+        tables["nyc_property_sales"], first.exceptions, first.runs).checkpoint(eager=True)
+    scoring.save_run(history, checks.standard_checks(remediated), tables["pipeline_meta"])
+    return quality.run_diff(history.results(), history.runs())
+
+
 def sales_drop_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.sales_drop_reasons(_d(spark, source_dir).raw.rolling_sales)
 

@@ -119,3 +119,18 @@ def test_record_id_is_stable_across_reloads_and_partitioning(spark):
     a = {tuple(r[:5]): r["sale_id"] for r in clean.assign_record_id(df, keys).collect()}
     b = {tuple(r[:5]): r["sale_id"] for r in clean.assign_record_id(df.repartition(3), keys).collect()}
     assert a == b and len(set(a.values())) == 2
+
+
+def test_run_diff_lists_only_changed_checks(spark):
+    from parcelmark.plans import quality
+
+    results = spark.createDataFrame([
+        (1, "a", "PASS", 0), (1, "b", "FAIL", 3), (1, "c", "WARN", 2), (1, "gone", "PASS", 0),
+        (2, "a", "PASS", 0), (2, "b", "FAIL", 1), (2, "c", "PASS", 2), (2, "new", "FAIL", 4),
+        (0, "a", "FAIL", 9)], "run_id long, check_id string, status string, rows_failed long")
+    runs = spark.createDataFrame([(0,), (1,), (2,)], "run_id long")
+    got = [tuple(r) for r in quality.run_diff(results, runs).collect()]
+    assert got == [("b", "FAIL", "FAIL", 3, 1, -2), ("c", "WARN", "PASS", 2, 2, 0),
+                   ("gone", "PASS", None, 0, None, None), ("new", None, "FAIL", None, 4, None)]
+    single = runs.where("run_id = 2")
+    assert quality.run_diff(results.where("run_id = 2"), single).count() == 0
