@@ -1,8 +1,9 @@
 """The cleaned core tables of one source directory, derived lazily.
 
-Nothing here runs a job: each property is a DataFrame plan over the raw
-inputs. Analyses that only need cleaned rows read these plans; the ingest
-jobs in :mod:`parcelmark.plans.ingest` add guardrails and writes.
+Each property is a DataFrame plan over the raw inputs; only :meth:`Derived.pin`
+runs jobs, to materialise tables that a plan reads from many branches.
+Analyses that only need cleaned rows read these plans; the ingest jobs in
+:mod:`parcelmark.plans.ingest` add guardrails and writes.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from parcelmark.sources.tables import RawTables
 
 
 class Derived:
+    """Prices, companies, returns, sales and lineage of one source directory, and its quality run."""
+
     def __init__(self, spark: SparkSession, source_dir: str, basket: Sequence[str] = BASKET,
                  data_source: str = "real"):
         self.spark = spark
