@@ -28,12 +28,12 @@ def pinned(df: DataFrame) -> DataFrame:
 def with_position(df: DataFrame, *order: str | Column, name: str = "position") -> DataFrame:
     """Add each row's rank from 0 in ``order``, which must be a total order.
 
-    Rows are range-partitioned and sorted, then pinned, so that a row keeps its
-    place when a task runs again. A row's rank is its place in its partition
+    Rows are pinned, because range partitioning reads them twice, then sorted and
+    pinned again, so that a row keeps its place when a task runs again. A row's rank is its place in its partition
     plus the rows of the partitions before it; only one count for each
     partition meets in one task.
     """
-    spread = pinned(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    spread = pinned(pinned(df).repartitionByRange(*order).sortWithinPartitions(*order))
     placed = spread.withColumn("_place", F.monotonically_increasing_id())
     part = F.shiftright("_place", 33)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
