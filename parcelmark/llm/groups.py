@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelmark.llm.ordering import pinned
@@ -49,17 +49,23 @@ def links_by_leader(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame
     """Link the members of each bucket without making all their pairs.
 
     ``buckets`` has ``bucket, id``; ``similar`` keeps the pairs ``a, b`` that
-    are alike. In each round the smallest id leads its bucket and all others
-    are compared with it alone. Those unlike it stay for the next round under a
-    new leader, so a round costs one pair a member at most, and members that
-    resemble a leader are linked through it. Returns ``a, b``.
+    are alike. The smallest id leads its bucket and all others are compared with
+    it alone, so a large group of copies costs one pair a member. Those unlike
+    it stay for the next round, which has four times as many leaders, until no
+    bucket has two members left. Returns ``a, b``.
     """
-    links, open_ = None, buckets
+    links, open_, many = None, pinned(buckets), 1
     while True:
-        leaders = open_.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-        rows = pinned(open_.join(leaders, "bucket").where("id <> a").select("bucket", "a", F.col("id").alias("b")))
-        if links is not None and rows.isEmpty():
-            return links
-        found = pinned(similar(rows.select("a", "b").distinct()))
+        order = Window.partitionBy("bucket").orderBy("id")
+        leaders = open_.withColumn("place", F.row_number().over(order)).where(F.col("place") <= many).select("bucket", F.col("id").alias("a"))
+        rows = open_.join(leaders, "bucket").where("id > a")
+        found = pinned(similar(rows.select("a", F.col("id").alias("b")).distinct()))
         links = found if links is None else links.union(found)
-        open_ = rows.join(found, ["a", "b"], "left_anti").select("bucket", F.col("b").alias("id"))
+        linked = rows.join(found.select("a", F.col("b").alias("id")), ["a", "id"]).select("bucket", "id")
+        done = linked.union(leaders.select("bucket", F.col("a").alias("id"))).distinct()
+        left = open_.join(done, ["bucket", "id"], "left_anti")
+        shared = left.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+        open_ = pinned(left.join(shared, "bucket"))
+        if open_.isEmpty():
+            return links
+        many *= 4

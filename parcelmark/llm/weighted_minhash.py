@@ -8,8 +8,9 @@ similarity. Counts are cut into intervals that double in length, [0, 1),
 [1, 2), [2, 4) ..., each with one process for its whole length, so a shingle
 that occurs thousands of times costs a handful of processes.
 
-Signatures are cut into bands, documents that share a band are compared by
-their whole multisets, and links join into groups.
+Signatures are cut into bands. Documents that share a band and whose numbers of
+shingles allow the similarity are compared by their whole multisets, and links
+join into groups.
 """
 
 from __future__ import annotations
@@ -91,8 +92,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             some = np.flatnonzero(block.counts)
             flat = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * BANDS), pa.array(bands[some].ravel()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(some + block.first)), pa.array(whole[some]), pa.array(total[some]), flat],
-                ["id", "whole", "total", "bands"])
+                [batch.column(0).take(pa.array(some + block.first)), pa.array(whole[some]), pa.array(total[some]),
+                 pa.array(np.maximum(block.counts[some] - SHINGLE + 1, 1)), flat], ["id", "whole", "total", "size", "bands"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,11 +134,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     unique and not null.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    signed = pinned(texts.mapInArrow(_signed, "id long, whole long, total long, bands array<long>"))
+    signed = pinned(texts.mapInArrow(_signed, "id long, whole long, total long, size long, bands array<long>"))
     first = signed.groupBy("whole", "total").agg(F.min("id").alias("first_id"))
     copies = pinned(signed.select("id", "whole", "total").join(first, ["whole", "total"]).select("id", "first_id"))
+    # sizes of similar texts differ by a factor of 1 / similarity at most, so they share one of two neighbouring steps
+    step_ = F.floor(F.log(F.col("size").cast("double")) / -math.log(similarity) + 1e-9)
     buckets = (signed.join(copies.where("id = first_id").select("id"), "id")
-               .select(F.explode("bands").alias("bucket"), "id"))
+               .select("id", F.explode("bands").alias("band"), F.array(step_, step_ + 1).alias("steps"))
+               .select("id", "band", F.explode("steps").alias("step"))
+               .select(F.xxhash64("band", "step").alias("bucket"), "id"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     buckets = pinned(buckets.join(shared, "bucket"))
     wanted = buckets.select("id").distinct()
