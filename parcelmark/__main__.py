@@ -4,7 +4,9 @@
     python -m parcelmark nightly_refresh /data/raw --out /data/out/nightly
 
 With ``--out`` the result is written as Parquet (replacing that folder);
-otherwise up to ``--show`` rows are printed. ``--list`` prints the names.
+otherwise up to ``--show`` rows are printed. ``--list`` prints the names. With
+``--store``, runs build up one quality history. A failed quality gate makes the
+exit code 1, after everything is saved.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", nargs="?", help="folder holding the raw tables")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=50, help="rows to print without --out")
+    parser.add_argument("--store", help="lasting folder for snapshots and the quality history")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list job and query names")
     args = parser.parse_args(argv)
@@ -37,12 +40,15 @@ def main(argv: list[str] | None = None) -> int:
     if args.name not in _names() or not args.source_dir:
         parser.error("give a known name and a source directory (see --list)")
     spark = get_session(args.master)
-    df = getattr(catalog, args.name)(spark, args.source_dir)
+    job = getattr(catalog, args.name)
+    if args.store and "store_dir" not in inspect.signature(job).parameters:
+        parser.error(f"{args.name} keeps nothing in a store")
+    df = job(spark, args.source_dir, store_dir=args.store) if args.store else job(spark, args.source_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
-    return 0
+    return int("gate" in df.columns and not df.where("gate = 'failed'").isEmpty())
 
 
 if __name__ == "__main__":

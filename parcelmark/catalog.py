@@ -18,10 +18,9 @@ from parcelmark.plans import analysis, dashboard, feed, ingest, quality
 from parcelmark.plans.derived import Derived
 from parcelmark.session import new_workspace
 from parcelmark.sources.store import QualityHistory, SnapshotStore
+from parcelmark.sources.tables import table_path
 from parcelmark.streaming import feed_stream
 
-FEED_LANDING = "sales_feed.parquet"
-
 
 def _d(spark: SparkSession, source_dir: str) -> Derived:
     return Derived(spark, source_dir)
@@ -55,15 +54,16 @@ def derive_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.derive_returns(d.prices, f"{new_workspace(spark, 'returns')}/daily_returns")
 
 
-def load_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_snapshot(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Publish a snapshot in ``store_dir``, or in a new folder."""
     d = _d(spark, source_dir).pin("prices", "sales")
-    store = SnapshotStore(spark, new_workspace(spark, "snapshot"))
+    store = SnapshotStore(spark, store_dir or new_workspace(spark, "snapshot"))
     return ingest.load_snapshot(store, d.companies, d.prices, d.returns, d.sales, d.lineage)
 
 
-def _saved_run(spark: SparkSession, source_dir: str) -> scoring.QualityRun:
+def _saved_run(spark: SparkSession, source_dir: str, store_dir: str | None) -> scoring.QualityRun:
     d = _d(spark, source_dir).pin("prices", "sales")
-    root = new_workspace(spark, "quality")
+    root = store_dir or new_workspace(spark, "quality")
     store = SnapshotStore(spark, f"{root}/snapshot")
     store.publish(d.snapshot())
     tables = store.tables()
@@ -75,23 +75,24 @@ RESULT_COLUMNS = ["run_id", "check_id", "table_name", "dimension", "severity", "
                   "rows_failed", "pass_rate", "threshold", "status"]
 
 
-def run_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_quality_suite(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the snapshot, append one quality run, and return its results.
 
     The gate (:func:`parcelmark.operators.scoring.quality_gate`) is applied by
-    :func:`nightly_refresh`; here the saved results are the output.
+    :func:`nightly_refresh`; here the saved results are the output. Runs into
+    one ``store_dir`` build up one history.
     """
-    return _saved_run(spark, source_dir).results.select(*RESULT_COLUMNS)
+    return _saved_run(spark, source_dir, store_dir).results.select(*RESULT_COLUMNS)
 
 
-def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def nightly_refresh(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """The whole chain: ingest, derive, load, quality run, gate.
 
     Returns the run's results with a ``gate`` column: ``failed`` when the
     gate stopped the chain (the error names the failing checks), else ``passed``.
     """
     d = _d(spark, source_dir)
-    root = new_workspace(spark, "nightly")
+    root = store_dir or new_workspace(spark, "nightly")
     prices = ingest.ingest_price_files(d.raw.price_bars, f"{root}/stage/daily_prices")
     companies = ingest.build_company_dimension(d.raw.issuers, prices, f"{root}/stage/companies")
     returns = ingest.derive_returns(prices, f"{root}/stage/daily_returns")
@@ -127,7 +128,8 @@ def quality_run_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     remediated = dict(tables)
     remediated["nyc_property_sales"] = scoring.analysis_ready(
         tables["nyc_property_sales"], first.exceptions, first.runs).checkpoint(eager=True)
-    scoring.save_run(history, checks.standard_checks(remediated), tables["pipeline_meta"])
+    remediated["pipeline_meta"] = ingest.recounted_meta(tables["pipeline_meta"], remediated["nyc_property_sales"])
+    scoring.save_run(history, checks.standard_checks(remediated), remediated["pipeline_meta"])
     return quality.run_diff(history.results(), history.runs())
 
 
@@ -185,14 +187,13 @@ def feed_month_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_workspace(spark, "feed-stream")
-    return feed_stream.feed_stream_ingest(spark, source_dir, f"{root}/store", f"{root}/checkpoint",
-                                          file_glob=FEED_LANDING)
+    return feed_stream.feed_stream_ingest(spark, table_path(source_dir, "sales_feed"), f"{root}/store", f"{root}/checkpoint")
 
 
 def feed_stream_monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_workspace(spark, "feed-monthly")
-    return feed_stream.feed_stream_monthly_volume(spark, source_dir, f"{root}/counts",
-                                                  f"{root}/checkpoint", file_glob=FEED_LANDING)
+    return feed_stream.feed_stream_monthly_volume(spark, table_path(source_dir, "sales_feed"), f"{root}/counts",
+                                                  f"{root}/checkpoint")
 
 
 # --------------------------------------------------------------- time series
@@ -316,12 +317,12 @@ def custom_rule_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exception_samples(spark, source_dir):
     run = _d(spark, source_dir).run()
-    return scoring.exception_samples(run.results, run.exceptions, run.runs)
+    return scoring.exception_samples(run.results, run.exceptions, run.id_frame)
 
 
 def exceptions_by_day(spark, source_dir):
     run = _d(spark, source_dir).run()
-    return quality.exceptions_by_day(run.exceptions, run.runs)
+    return quality.exceptions_by_day(run.exceptions, run.id_frame)
 
 
 def analysis_ready_sales(spark, source_dir):
@@ -334,12 +335,12 @@ def latest_run(spark, source_dir):
 
 def quality_scorecard(spark, source_dir):
     run = _d(spark, source_dir).run()
-    return quality.scorecard(run.results, run.runs)
+    return quality.scorecard(run.results, run.id_frame)
 
 
 def dimension_summary(spark, source_dir):
     run = _d(spark, source_dir).run()
-    return quality.dimension_summary(run.results, run.runs)
+    return quality.dimension_summary(run.results, run.id_frame)
 
 
 def quality_trend(spark, source_dir):
@@ -349,31 +350,31 @@ def quality_trend(spark, source_dir):
 
 def flags_by_date(spark, source_dir):
     run = _d(spark, source_dir).return_flags_run()
-    return quality.flags_by_date(run.exceptions, run.runs)
+    return quality.flags_by_date(run.exceptions, run.id_frame)
 
 
 def review_queue(spark, source_dir):
     d = _d(spark, source_dir)
     run = d.psf_flags_run()
-    return quality.review_queue(run.exceptions, run.runs, d.sales)
+    return quality.review_queue(run.exceptions, run.id_frame, d.sales)
 
 
 def flag_rate_by_class(spark, source_dir):
     d = _d(spark, source_dir)
     run = d.psf_flags_run()
-    return quality.flag_rate_by_class(d.sales, run.exceptions, run.runs)
+    return quality.flag_rate_by_class(d.sales, run.exceptions, run.id_frame)
 
 
 def outlier_sides(spark, source_dir):
     d = _d(spark, source_dir)
     run = d.psf_flags_run()
-    return quality.outlier_sides(run.exceptions, run.runs, d.sales)
+    return quality.outlier_sides(run.exceptions, run.id_frame, d.sales)
 
 
 def event_attribution(spark, source_dir):
     d = _d(spark, source_dir)
     run = d.return_flags_run()
-    return quality.event_attribution(run.exceptions, run.runs, d.returns, d.relative_volume,
+    return quality.event_attribution(run.exceptions, run.id_frame, d.returns, d.relative_volume,
                                      d.leave_one_out, d.companies, d.raw.market_events)
 
 
@@ -384,7 +385,7 @@ def explained_move_share(spark, source_dir):
 def flagged_volume_profile(spark, source_dir):
     d = _d(spark, source_dir)
     run = d.return_flags_run()
-    return quality.flagged_volume_profile(run.exceptions, run.runs, d.relative_volume)
+    return quality.flagged_volume_profile(run.exceptions, run.id_frame, d.relative_volume)
 
 
 def dataset_kpis(spark, source_dir):

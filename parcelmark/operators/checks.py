@@ -84,8 +84,7 @@ FULL_CALENDAR = CheckSpec("prices.full_trading_calendar", "daily_prices", "compl
                           "critical", "every ticker has a row on every observed trading date")
 
 
-def calendar_holes(prices: DataFrame, key: str = "ticker", order: str = "date",
-                   max_broadcast_dates: int = 1_000_000) -> DataFrame:
+def calendar_holes(prices: DataFrame, key: str = "ticker", order: str = "date") -> DataFrame:
     """``(key, date)`` pairs of the observed key-by-date grid that have no row.
 
     Dates are numbered once (one row per distinct date, materialised in the
@@ -100,9 +99,8 @@ def calendar_holes(prices: DataFrame, key: str = "ticker", order: str = "date",
     numbered = dates.select(order, (F.row_number().over(Window.orderBy(order)) - 1).alias("_d")) \
         .checkpoint(eager=True)
     n_dates = numbered.count()
-    lookup = F.broadcast(numbered) if n_dates <= max_broadcast_dates else numbered
     present = (prices.where(F.col(key).isNotNull() & F.col(order).isNotNull())
-               .select(key, order).distinct().join(lookup, order).select(key, "_d"))
+               .select(key, order).distinct().join(numbered, order).select(key, "_d"))
     w = Window.partitionBy(key).orderBy("_d")
     start = F.coalesce(F.lag("_d").over(w) + 1, F.lit(0))
     is_last = F.lead("_d").over(w).isNull()
@@ -115,7 +113,7 @@ def calendar_holes(prices: DataFrame, key: str = "ticker", order: str = "date",
                        F.when(F.col("_last"), span(F.col("_d") + 1, F.lit(n_dates - 1)))
                        .otherwise(F.array().cast("array<int>")))
     holes = gaps.select(key, F.explode(missing).alias("_d"))
-    return holes.join(lookup, "_d").select(key, order)
+    return holes.join(numbered, "_d").select(key, order)
 
 
 def check_full_calendar(prices: DataFrame) -> CheckOutcome:
@@ -341,7 +339,7 @@ def check_borough_coverage(meta: DataFrame, sales: DataFrame,
                            min_share: float = 0.20) -> CheckOutcome:
     prefix = "source_rows."
     src = meta.where(F.col("key").startswith(prefix)).select(
-        F.substring(F.col("key"), len(prefix) + 1, 1_000_000).alias("borough"),
+        F.substr(F.col("key"), F.lit(len(prefix) + 1)).alias("borough"),
         F.col("value").try_cast("long").alias("s"))
     kept = sales.groupBy("borough").agg(F.count(F.lit(1)).alias("k"))
     joined = src.join(kept, "borough", "left").withColumn("k", F.coalesce("k", F.lit(0)))

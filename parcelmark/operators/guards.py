@@ -1,14 +1,16 @@
-"""Guardrails: checks that stop a job before it writes bad data.
+"""Rules that a table must meet before a job writes it.
 
-Each guard has a report form, a DataFrame a caller can inspect or test, and
-an ``expect_*`` form that runs one small aggregate and raises
-:class:`DataQualityError`. Only counts and a few sample keys reach the driver.
+A table's rules are declared together and measured together, in one aggregate
+over the table: rows, missing values and surplus copies of a key. The
+``expect_*`` functions are rules of one kind. Reports that a reader may want
+whatever their outcome are DataFrames.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,82 +21,87 @@ from parcelmark.errors import DataQualityError
 log = logging.getLogger(__name__)
 
 
-def expect_rows(df: DataFrame, min_rows: int = 1, label: str = "table") -> int:
-    """Fail when ``df`` has fewer than ``min_rows`` rows; returns the count."""
-    n = df.count()
-    if n < min_rows:
-        raise DataQualityError(f"{label}: {n} rows, expected at least {min_rows}")
-    return n
+@dataclass(frozen=True)
+class TableRules:
+    """What a table promises: enough rows, filled columns, a key and numeric columns."""
+
+    table: str = "table"
+    rows: int = 0
+    filled: Sequence[str] = ()
+    key: Sequence[str] = ()
+    numbers: Sequence[str] = ()
+
+    def faults_of_schema(self, df: DataFrame) -> list[str]:
+        numeric = {f.name for f in df.schema if isinstance(f.dataType, NumericType)}
+        wanted = dict.fromkeys([*self.filled, *self.key, *self.numbers])
+        absent = [c for c in wanted if c not in df.columns]
+        return [f"no column {c}" for c in absent] + [
+            f"{c} holds no numbers" for c in self.numbers if c not in numeric and c not in absent]
+
+    def enforce(self, df: DataFrame) -> int:
+        """Measure ``df`` once; raise :class:`DataQualityError` naming every broken rule. Returns its rows."""
+        faults = self.faults_of_schema(df)
+        if faults:
+            raise DataQualityError(f"{self.table}: {'; '.join(faults)}")
+        measures = [F.count(F.lit(1)).alias("rows")]
+        measures += [F.count_if(F.col(c).isNull()).alias(f"empty {c}") for c in self.filled]
+        if self.key:
+            measures.append(F.count_distinct(F.struct(*self.key)).alias("keys"))
+        found = df.agg(*measures).first().asDict()
+        if found["rows"] < self.rows:
+            faults.append(f"{found['rows']} of at least {self.rows} rows")
+        faults += [f"{c} is empty in {found[f'empty {c}']} rows" for c in self.filled if found[f"empty {c}"]]
+        if self.key and found["keys"] < found["rows"]:
+            some = [tuple(r)[:-1] for r in repeated_keys(df, self.key).limit(3).collect()]
+            faults.append(f"{found['rows'] - found['keys']} rows repeat a key of {', '.join(self.key)}, such as {some}")
+        if faults:
+            raise DataQualityError(f"{self.table}: {'; '.join(faults)}")
+        return found["rows"]
 
 
-def null_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Report ``(column, nulls)`` for each column, from one aggregate."""
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    return agg.unpivot([], list(cols), "column", "nulls")
+def expect_rows(df: DataFrame, min_rows: int = 1, label: str = "table") -> int:
+    return TableRules(label, rows=min_rows).enforce(df)
 
 
 def expect_no_nulls(df: DataFrame, cols: Sequence[str], label: str = "table") -> None:
-    """Fail on an absent column or any NULL in ``cols``."""
-    absent = [c for c in cols if c not in df.columns]
-    if absent:
-        raise DataQualityError(f"{label}: missing columns {absent}")
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
-    bad = {c: row[c] for c in cols if row[c]}
-    if bad:
-        raise DataQualityError(f"{label}: null values {bad}")
-
-
-def repeated_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keys occurring more than once, with ``copies``."""
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1))
+    TableRules(label, filled=cols).enforce(df)
 
 
 def expect_unique(df: DataFrame, cols: Sequence[str], label: str = "table") -> None:
-    """Fail on repeated keys, reporting the surplus rows and three samples."""
-    rep = repeated_keys(df, cols)
-    row = rep.agg(F.sum(F.col("copies") - 1).alias("surplus")).first()
-    surplus = row["surplus"] or 0
-    if surplus:
-        samples = [tuple(r) for r in rep.limit(3).collect()]
-        raise DataQualityError(f"{label}: {surplus} duplicate rows on {list(cols)}, e.g. {samples}")
+    TableRules(label, key=cols).enforce(df)
 
 
 def expect_numeric(df: DataFrame, cols: Sequence[str], label: str = "table") -> None:
-    """Fail when a column is absent or not numeric; reads only the schema."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    bad = [c for c in cols if not isinstance(types.get(c), NumericType)]
-    if bad:
-        raise DataQualityError(f"{label}: non-numeric columns {bad}")
-
-
-def missing_parents(child: DataFrame, child_col: str, parent: DataFrame,
-                    parent_col: str) -> DataFrame:
-    """Distinct child values that no parent row carries."""
-    return (child.select(F.col(child_col).alias("value")).distinct()
-            .join(parent.select(F.col(parent_col).alias("value")), "value", "left_anti"))
-
-
-def expect_fk(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str,
-              label: str = "table") -> None:
-    """Fail on child values absent from the parent, listing the first 10 in order."""
-    missing = missing_parents(child, child_col, parent, parent_col)
-    first = [r[0] for r in missing.orderBy("value").limit(10).collect()]
-    if first:
-        raise DataQualityError(f"{label}: {child_col} values not in parent, first: {first}")
-
-
-def reconcile_counts(before: int, after: int, label: str = "step",
-                     allow_drop: bool = True) -> int:
-    """Rows dropped by a step; fail on growth, or on any drop when not allowed."""
-    if after > before:
-        raise DataQualityError(f"{label}: rows grew from {before} to {after}")
-    dropped = before - after
-    if dropped and not allow_drop:
-        raise DataQualityError(f"{label}: {dropped} rows dropped")
-    share = dropped / before * 100 if before else 0.0
-    log.info("%s: kept %d of %d, dropped %d (%.1f%%)", label, after, before, dropped, share)
-    return dropped
+    """Reads only the schema."""
+    faults = TableRules(label, numbers=cols).faults_of_schema(df)
+    if faults:
+        raise DataQualityError(f"{label}: {'; '.join(faults)}")
+
+
+def expect_fk(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str, label: str = "table") -> None:
+    """Every value of the child column needs a row of the parent."""
+    orphans = keys_without_rows(child.select(F.col(child_col).alias("value")), parent.select(F.col(parent_col).alias("value")), "value")
+    summary = orphans.agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("first"), F.max("value").alias("last")).first()
+    if summary["n"]:
+        raise DataQualityError(f"{label}: {summary['n']} values of {child_col} have no parent row, from {summary['first']} to {summary['last']}")
+
+
+def reconcile_counts(before: int, after: int, label: str = "step", allow_drop: bool = True) -> int:
+    """Rows that a step dropped. Steps never add rows, and some may not drop any."""
+    if not (after == before or (allow_drop and after < before)):
+        raise DataQualityError(f"{label}: {before} rows became {after}")
+    log.info("%s", {"step": label, "rows_in": before, "rows_out": after})
+    return before - after
+
+
+def null_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``column, nulls`` for each column."""
+    return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).unpivot([], list(cols), "column", "nulls")
+
+
+def repeated_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Keys that occur more than once, with ``copies``."""
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
 
 
 def keys_without_rows(expected: DataFrame, df: DataFrame, key: str) -> DataFrame:

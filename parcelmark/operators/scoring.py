@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelmark import schemas
 from parcelmark.errors import QualityGateError
@@ -97,6 +98,11 @@ class QualityRun:
     results: DataFrame
     exceptions: DataFrame
 
+    @property
+    def id_frame(self) -> DataFrame:
+        """The run's id as a one-row table, for readers of the latest run: it needs no check to be evaluated."""
+        return self.runs.sparkSession.range(1).select(F.lit(self.run_id).cast("long").alias("run_id"))
+
 
 def evaluate(spark: SparkSession, checks: Sequence[Callable[[], CheckOutcome]],
              meta: DataFrame | None = None, run_id: int = 1,
@@ -130,7 +136,8 @@ def save_run(history: QualityHistory, checks: Sequence[Callable[[], CheckOutcome
     (schemas.conform(tagged_exceptions(outcomes).withColumn("run_id", F.lit(run_id)),
                      schemas.DQ_EXCEPTIONS).drop("run_id")
      .write.mode("overwrite").partitionBy("check_id").parquet(exc_path))
-    stored_exc = spark.read.parquet(exc_path)
+    declared = StructType([f for f in schemas.DQ_EXCEPTIONS if f.name != "run_id"])  # a clean run writes no files to infer it from
+    stored_exc = spark.read.schema(declared).parquet(exc_path)
     results = score(run_id, specs, populations(outcomes), stored_exc)
     res_path = f"{history.root}/dq_results/run_id={run_id}"
     schemas.conform(results, schemas.DQ_RESULTS).drop("run_id").write.mode("overwrite").parquet(res_path)

@@ -25,7 +25,7 @@ def latest_close(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """Close on the table's last date of every head-office-flagged company, highest first."""
     hq = companies.where(F.col("is_nyc_hq") == 1).select("ticker", "name", "sector")
     day = prices.where(F.col("date") == _last_date(prices))
-    return (day.join(F.broadcast(hq), "ticker")
+    return (day.join(hq, "ticker")
             .select("name", "sector", "date", "close").orderBy(F.desc("close")))
 
 
@@ -33,7 +33,7 @@ def endpoint_change(prices: DataFrame, companies: DataFrame,
                     sector: str = "Real Estate") -> DataFrame:
     """First-to-last close change of each ticker of one sector, best first."""
     members = companies.where(F.col("sector") == sector).select("ticker", "name")
-    ends = (prices.join(F.broadcast(members), "ticker")
+    ends = (prices.join(members, "ticker")
             .groupBy("ticker", "name")
             .agg(F.min_by("close", "date").alias("_first"), F.max_by("close", "date").alias("_last")))
     pct = rnd(ratio((F.col("_last") - F.col("_first")) * 100.0, F.col("_first")), 2)
@@ -45,7 +45,7 @@ def endpoint_change(prices: DataFrame, companies: DataFrame,
 def sector_returns(returns: DataFrame, companies: DataFrame) -> DataFrame:
     """Mean daily return per sector of head-office-flagged companies, and annualised."""
     hq = companies.where(F.col("is_nyc_hq") == 1).select("ticker", "sector")
-    agg = (returns.where(F.col("daily_return").isNotNull()).join(F.broadcast(hq), "ticker")
+    agg = (returns.where(F.col("daily_return").isNotNull()).join(hq, "ticker")
            .groupBy("sector").agg(F.countDistinct("ticker").alias("tickers"),
                                   F.avg("daily_return").alias("_m")))
     return (agg.select("sector", F.col("tickers").cast("long"),
@@ -81,7 +81,7 @@ def cumulative_return_rank(prices: DataFrame, companies: DataFrame) -> DataFrame
     """Each ticker's return from its first close to the table's last date, ranked."""
     per = prices.groupBy("ticker").agg(F.min_by("close", "date").alias("_first"))
     last = prices.where(F.col("date") == _last_date(prices)).select("ticker", F.col("close").alias("_last"))
-    df = (last.join(per, "ticker").join(F.broadcast(companies.select("ticker", "name")), "ticker")
+    df = (last.join(per, "ticker").join(companies.select("ticker", "name"), "ticker")
           .withColumn("_r", ratio(F.col("_last") - F.col("_first"), F.col("_first"))))
     # one row per ticker: ranking them in a single partition is bounded by the ticker list
     w = Window.orderBy(F.desc_nulls_last("_r"))
@@ -263,7 +263,7 @@ def period_returns(prices: DataFrame, companies: DataFrame, periods: DataFrame,
     start = prices.select("ticker", F.col("date").alias("start_day"), F.col("close").alias("_c0"))
     end = prices.select("ticker", F.col("date").alias("end_day"), F.col("close").alias("_c1"))
     joined = (start.join(F.broadcast(per), "start_day").join(end, ["ticker", "end_day"])
-              .join(F.broadcast(members), "ticker"))
+              .join(members, "ticker"))
     ret = ratio((F.col("_c1") - F.col("_c0")) * 100.0, F.col("_c0"))
     return (joined.groupBy("sector", "label").agg(F.avg(ret).alias("_r"))
             .select("sector", "label", rnd("_r", 1).alias("avg_return_pct")).orderBy("sector", "label"))
@@ -272,7 +272,7 @@ def period_returns(prices: DataFrame, companies: DataFrame, periods: DataFrame,
 def sector_correlation(pairs: DataFrame, companies: DataFrame) -> DataFrame:
     """Basket correlations averaged by the sector of the other ticker."""
     sec = companies.select(F.col("ticker").alias("y_ticker"), F.col("sector").alias("vs_sector"))
-    agg = (pairs.join(F.broadcast(sec), "y_ticker").groupBy(F.col("x_ticker").alias("reit"), "vs_sector")
+    agg = (pairs.join(sec, "y_ticker").groupBy(F.col("x_ticker").alias("reit"), "vs_sector")
            .agg(F.avg("corr").alias("_c")))
     return (agg.select("reit", "vs_sector", rnd("_c", 2).alias("avg_correlation"))
             .orderBy("reit", F.desc_nulls_last("avg_correlation"), "vs_sector"))

@@ -105,4 +105,4 @@ class Derived:
     @cached_property
     def clean_sales(self) -> DataFrame:
         run = self.psf_flags_run()
-        return scoring.analysis_ready(self.sales, run.exceptions, run.runs)
+        return scoring.analysis_ready(self.sales, run.exceptions, run.id_frame)

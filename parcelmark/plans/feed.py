@@ -22,6 +22,7 @@ from parcelmark.functions import (
     utc_date,
 )
 from parcelmark.operators import clean, guards
+from parcelmark.session import shared_root
 from parcelmark.operators.ordered import max_of_strictly_earlier
 
 FEED_KEY = ("borough", "neighborhood", "sale_date", "sale_price", "gross_sqft")
@@ -43,7 +44,7 @@ def coerced_feed(feed: DataFrame) -> DataFrame:
         parse_number("sale_price", strip="commas").alias("sale_price"),
         feed_sale_date("sale_date").alias("sale_date"),
         parse_number("gross_square_feet", strip="commas").alias("gross_sqft"),
-        parse_number("year_built", strip="commas").cast("int").alias("year_built"),
+        parse_number("year_built", strip="commas").try_cast("int").alias("year_built"),
     )
 
 
@@ -105,10 +106,9 @@ def merge_feed(stored: DataFrame | None, new: DataFrame, keys: Sequence[str] = F
     return kept.select(*cols)
 
 
-def check_feed(merged: DataFrame) -> None:
-    """Fail when no row survives, or a required field is NULL after cleaning."""
-    guards.expect_rows(merged, 1, "feed_sales")
-    guards.expect_no_nulls(merged, ["borough", "sale_date", "sale_price", "gross_sqft"], "feed_sales")
+def check_feed(batch: DataFrame, least: int = 1) -> int:
+    """Fail when too few rows survive cleaning, or one lacks a required field."""
+    return guards.TableRules("feed_sales", rows=least, filled=("borough", "sale_date", "sale_price", "gross_sqft")).enforce(batch)
 
 
 def incremental_merge(feed: DataFrame, stored: DataFrame | None, target: str,
@@ -116,11 +116,14 @@ def incremental_merge(feed: DataFrame, stored: DataFrame | None, target: str,
     """Clean a pulled batch, merge it into the stored feed, guard, and write ``target``.
 
     ``target`` must be a new folder, never the one ``stored`` is read from.
-    An empty batch leaves the store unchanged.
+    A pull without rows leaves the store unchanged; one of which no row
+    survives cleaning fails, whatever the store holds.
     """
-    batch = clean_feed(resume_rows(feed, stored, since, full))
+    pulled = resume_rows(feed, stored, since, full)
+    shared_root(feed.sparkSession)
+    batch = clean_feed(pulled).checkpoint()
+    check_feed(batch, least=0 if pulled.isEmpty() else 1)
     merged = merge_feed(stored, batch, full=full)
-    check_feed(merged)
     schemas.conform(merged, schemas.FEED_SALES).write.mode("overwrite").parquet(target)
     return merged.sparkSession.read.schema(schemas.FEED_SALES).parquet(target)
 

@@ -7,6 +7,7 @@ transforms; the jobs are what a scheduled run calls.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterable, Sequence
 
@@ -88,16 +89,15 @@ def check_prices(prices: DataFrame, listed: DataFrame, summary: DataFrame) -> di
     so the raw files are scanned once for every file-level check.
     """
     known = listed.select("ticker").distinct().join(summary, "ticker", "left")
-    absent = [f"{r['ticker']} ({'no rows in window' if r['rows_all'] else 'no file'})"
-              for r in known.where(F.coalesce("rows_in_window", F.lit(0)) == 0)
-              .orderBy("ticker").limit(50).collect()]
-    if absent:
-        raise DataQualityError(f"daily_prices: missing or empty tickers {absent}")
-    totals = known.agg(F.count(F.lit(1)).alias("tickers"), F.sum("rows_all").alias("read")).first()
+    idle = F.coalesce("rows_in_window", F.lit(0)) == 0
+    totals = known.agg(F.count(F.lit(1)).alias("tickers"), F.sum("rows_all").alias("read"),
+                       F.count_if(idle).alias("idle"), F.min(F.when(idle, F.col("ticker"))).alias("first")).first()
     n_tickers, read = totals["tickers"], totals["read"] or 0
-    kept = guards.expect_rows(prices, n_tickers * MIN_ROWS_PER_TICKER, "daily_prices")
-    guards.expect_no_nulls(prices, ["ticker", "date", "close"], "daily_prices")
-    guards.expect_unique(prices, ["ticker", "date"], "daily_prices")
+    if totals["idle"]:
+        raise DataQualityError(f"daily_prices: {totals['idle']} of {n_tickers} listed tickers have no price in the window, first {totals['first']}; "
+                               "the job missing_tickers lists them with the reason")
+    kept = guards.TableRules("daily_prices", rows=n_tickers * MIN_ROWS_PER_TICKER, filled=("ticker", "date", "close"),
+                             key=("ticker", "date")).enforce(prices)
     spread = (prices.groupBy("ticker").count()
               .agg(F.min("count").alias("lo"), F.max("count").alias("hi")).first())
     if spread["lo"] != spread["hi"]:
@@ -137,16 +137,19 @@ def companies_frame(issuers: DataFrame, prices: DataFrame, manual: DataFrame | N
 
 def build_company_dimension(issuers: DataFrame, prices: DataFrame, target: str,
                             manual: DataFrame | None = None,
-                            hq_cities: Iterable[str] = ("new york",)) -> DataFrame:
-    """Guard and write the company dimension to ``target`` (replaced whole)."""
-    listed = prices.select("ticker").distinct()
-    companies = companies_frame(issuers, prices, manual, hq_cities)
-    without = guards.keys_without_rows(listed, companies, "ticker")
-    absent = [r[0] for r in without.orderBy("ticker").limit(50).collect()]
-    if absent:
-        raise DataQualityError(f"companies: no metadata for tickers {absent}")
-    guards.expect_no_nulls(companies, ["ticker", "name", "sector"], "companies")
-    guards.expect_unique(companies, ["ticker"], "companies")
+                            hq_cities: Iterable[str] = ("new york",),
+                            tickers: Iterable[str] | None = None) -> DataFrame:
+    """Guard and write the company dimension to ``target`` (replaced whole).
+
+    It covers ``tickers``, or every ticker with prices.
+    """
+    if tickers is None:
+        listed = prices.select("ticker").distinct()
+    else:
+        listed = issuers.sparkSession.createDataFrame([(t,) for t in tickers], "ticker string")
+    companies = _pinned(companies_frame(issuers, prices, manual, hq_cities, listed))
+    guards.expect_fk(listed, "ticker", companies, "ticker", "companies")
+    guards.TableRules("companies", filled=("ticker", "name", "sector"), key=("ticker",)).enforce(companies)
     schemas.conform(companies, schemas.COMPANIES).write.mode("overwrite").parquet(target)
     return companies.sparkSession.read.parquet(target)
 
@@ -258,13 +261,9 @@ def sales_lineage(raw: DataFrame, sales: DataFrame,
 
 def check_sales(sales: DataFrame, min_rows: int = 1) -> int:
     """Guardrails of the sales ingest; returns the row count."""
-    n = guards.expect_rows(sales, min_rows, "nyc_property_sales")
-    guards.expect_no_nulls(sales, ["borough", "sale_date", "sale_price", "gross_sqft"],
-                           "nyc_property_sales")
-    guards.expect_numeric(sales, ["sale_price", "gross_sqft"], "nyc_property_sales")
-    guards.expect_unique(sales, ["borough", "block", "lot", "sale_date", "sale_price"],
-                         "nyc_property_sales")
-    return n
+    return guards.TableRules(
+        "nyc_property_sales", rows=min_rows, filled=("borough", "sale_date", "sale_price", "gross_sqft"),
+        key=("borough", "block", "lot", "sale_date", "sale_price"), numbers=("sale_price", "gross_sqft")).enforce(sales)
 
 
 def _source_metrics(min_price: float) -> list:
@@ -302,17 +301,10 @@ def ingest_property_sales(numbered: DataFrame, target: str, min_rows: int = 1,
     sales = _pinned(standardize_sales(deduped))
     counts = seen.get
     total = counts["source_rows"]
-    for reason in clean.DROP_REASONS:
-        share = 100.0 * counts[reason] / total if total else 0.0
-        log.info("drop reason %-26s %8d (%.1f%%)", reason, counts[reason], share)
     kept = check_sales(sales, min_rows)
     per_borough = {r["borough"]: r["n"] for r in sales.groupBy("borough")
                    .agg(F.count(F.lit(1)).alias("n")).collect()}  # at most one row per borough
-    for name in BOROUGHS.values():
-        src = counts[f"source_rows.{name}"]
-        if per_borough.get(name):
-            log.info("survival %-14s %8d / %8d (%.1f%%)", name, per_borough[name], src,
-                     100.0 * per_borough[name] / src if src else 0.0)
+    log.info("sales ingest: %s", json.dumps({"read": counts, "kept": kept, "kept_by_borough": per_borough}, default=str))
     schemas.conform(sales, schemas.SALES).write.mode("overwrite").parquet(f"{target}/sales")
     stored = spark.read.parquet(f"{target}/sales")
     pairs = [("source_rows", total), ("kept_rows", kept), ("dropped_rows", total - kept),
@@ -332,6 +324,16 @@ def pipeline_meta(lineage: DataFrame, data_source: str = "real") -> DataFrame:
     return lineage.select("key", "value").unionByName(src)
 
 
+def recounted_meta(meta: DataFrame, sales: DataFrame) -> DataFrame:
+    """Lineage for a smaller sales table: rows that are gone count as dropped."""
+    gone = (meta.where("key = 'kept_rows'").select(F.max(F.col("value").cast("long"))).scalar()
+            - sales.select(F.count(F.lit(1))).scalar())
+    n = F.col("value").try_cast("long")
+    value = (F.when(F.col("key") == "kept_rows", (n - gone).cast("string"))
+             .when(F.col("key") == "dropped_rows", (n + gone).cast("string")).otherwise(F.col("value")))
+    return meta.select("key", value.alias("value"))
+
+
 def load_snapshot(store: SnapshotStore, companies: DataFrame, prices: DataFrame,
                   returns: DataFrame, sales: DataFrame, lineage: DataFrame,
                   data_source: str = "real") -> DataFrame:

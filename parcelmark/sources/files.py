@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from parcelmark.errors import DataQualityError
 from parcelmark.functions.text import parse_date_text
 
 # Columns of one per-ticker bar file and the names they take in price_bars.
@@ -28,42 +29,33 @@ API_SALE_FIELDS = (
 )
 
 
-def scan_ticker_files(spark: SparkSession, paths: str | Sequence[str],
-                      max_broadcast_files: int = 200_000) -> DataFrame:
+def scan_ticker_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read per-ticker bar CSVs (``<ticker>.us.txt``) into the price_bars shape.
 
-    Columns are bound by each file's own header, not by position: Spark's CSV
-    reader would apply the first file's header to every file. Files are read
-    without a header; each file's header row gives a one-row-per-file table
-    of column positions, joined back by broadcast, and each value is picked
-    from the position its file names. ``source_file`` keeps the file name so
-    the ticker can be derived downstream.
+    Values are bound by each file's own header line, whatever the order of its
+    columns and however many others it has. ``OpenInt`` may be absent and is
+    then null; a file without another column stops the read and is named.
+    ``source_file`` keeps the file name, from which the ticker is derived.
     """
-    raw = spark.read.option("header", False).csv(list(paths) if not isinstance(paths, str) else paths)
-    cols = raw.columns
-    names = list(BAR_FILE_COLUMNS)
-    tagged = raw.withColumn("_f", F.col("_metadata.file_path")) \
-        .withColumn("_name", F.col("_metadata.file_name"))
-    is_header = None
-    for c in cols:
-        cond = F.col(c).isin(names)
-        is_header = cond if is_header is None else is_header & cond
-    headers = tagged.where(is_header).select("_f", *[F.col(c).alias(f"_h{i}") for i, c in enumerate(cols)]) \
-        .dropDuplicates(["_f"])
-    if len(raw.inputFiles()) <= max_broadcast_files:
-        headers = F.broadcast(headers)
-    data = tagged.where(~is_header).join(headers, "_f")
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_name").alias("source_file"),
+        F.transform(F.split("value", ","), lambda v: F.btrim(v, F.lit(' "\r'))).alias("_values"))
+    is_header = F.array_contains("_values", "Date")
+    headers = lines.groupBy("_file").agg(F.max(F.when(is_header, F.col("_values"))).alias("_names"))
+    needed = F.array(*[F.lit(c) for c in BAR_FILE_COLUMNS if c != "OpenInt"])
+    lacking = F.array_except(needed, F.coalesce("_names", F.array().cast("array<string>")))
+    broken = headers.where(F.size(lacking) > 0).agg(F.count("*"), F.min(F.struct("_file", lacking))).first()
+    if broken[0]:
+        raise DataQualityError(f"{broken[0]} price files lack columns, first {broken[1][0]}: {', '.join(broken[1][1])}")
 
     def pick(name: str):
-        return F.coalesce(*[F.when(F.col(f"_h{i}") == name, F.col(c)) for i, c in enumerate(cols)])
+        place = F.array_position("_names", name).cast("int")
+        return F.when(place > 0, F.get("_values", place - 1))
 
-    return data.select(
-        F.col("_name").alias("source_file"),
+    return lines.where(~is_header).join(headers, "_file").select(
+        "source_file",
         parse_date_text(pick("Date"), "yyyy-MM-dd").alias("bar_date"),
-        pick("Open").try_cast("double").alias("open"),
-        pick("High").try_cast("double").alias("high"),
-        pick("Low").try_cast("double").alias("low"),
-        pick("Close").try_cast("double").alias("close"),
+        *[pick(c).try_cast("double").alias(c.lower()) for c in ("Open", "High", "Low", "Close")],
         pick("Volume").try_cast("long").alias("volume"),
         pick("OpenInt").try_cast("long").alias("open_int"),
     )

@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
-def with_line_numbers(df: DataFrame, column: str, max_broadcast_files: int = 100_000) -> DataFrame:
+def with_line_numbers(df: DataFrame, column: str) -> DataFrame:
     """Number the rows of a file scan 1, 2, ... in file order, files in path order.
 
     ``df`` must come straight from a file read. Each row's position is the
@@ -40,8 +40,6 @@ def with_line_numbers(df: DataFrame, column: str, max_broadcast_files: int = 100
     per_file = pos.groupBy("_lf").agg(F.count(F.lit(1)).alias("_ln"))
     earlier = Window.orderBy("_lf").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("_lf", F.coalesce(F.sum("_ln").over(earlier), F.lit(0)).alias("_lo"))
-    if len(df.inputFiles()) <= max_broadcast_files:
-        offsets = F.broadcast(offsets)
     return (pos.join(offsets, "_lf")
             .withColumn(column, (F.col("_lo") + F.col("_lr") + F.lit(1)).cast("long"))
             .drop("_lf", "_lr", "_lo"))

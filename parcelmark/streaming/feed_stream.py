@@ -1,13 +1,12 @@
 """The API feed as a checkpointed Structured Streaming job.
 
-``feed_stream_ingest`` reads a landing folder of feed files as a stream and,
-in ``foreachBatch``, cleans each micro-batch and appends it to an epoch log:
-``rows/epoch=<id>`` is overwritten when a batch is replayed, and the epoch is
-published in ``_commits`` only after its rows are written. The store is the
-log read back with stored-rows-win dedupe (earlier epochs first, then fetch
-time, then record id), so a replayed batch or a restart neither loses nor
-repeats a row, and no row is ever dropped for being late. Each batch writes
-only its own rows; the whole store is never rewritten.
+``feed_stream_ingest`` reads landed feed files as a stream and, in
+``foreachBatch``, cleans and guards each micro-batch and writes it to a folder
+of its own, named by the query's id and the batch number. A replayed batch
+overwrites its own folder only, and a new checkpoint, which counts batches from
+0 again, has another id. A batch counts once its commit is written, after its
+rows. The store keeps one row for each sale, the first by fetch time and record
+id, so the cut into batches makes no difference.
 
 ``feed_stream_monthly_volume`` keeps a running count of distinct market
 sales per month with Spark's own streaming state: deduplication on the
@@ -17,13 +16,17 @@ per month emitted in update mode.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelmark import schemas
 from parcelmark.schemas import ddl
 from parcelmark.operators import clean
-from parcelmark.plans.feed import FEED_KEY, clean_feed
+from parcelmark.plans.feed import FEED_KEY, check_feed, clean_feed
+from parcelmark.session import shared_root
 from parcelmark.sources.store import read_or_empty
 
 FEED_RAW = ddl(
@@ -31,92 +34,89 @@ FEED_RAW = ddl(
     "building_class_category string, sale_price string, sale_date string, "
     "gross_square_feet string, year_built string")
 
-_LOG = ddl(
+_ROWS = ddl(
     "borough string, neighborhood string, building_class_category string, sale_price double, "
-    "sale_date date, gross_sqft double, year_built int, fetched_at timestamp, record_id string, "
-    "epoch long")
-_COMMITS = ddl("epoch long")
+    "sale_date date, gross_sqft double, year_built int, fetched_at timestamp, record_id string")
+_BATCHES = ddl("stream string, batch long")
+_LOG = StructType([*_ROWS, *_BATCHES])
+_BASES = ddl("base long")
 
 
-def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None,
-                     file_glob: str | None = None) -> DataFrame:
-    """The landing folder (Parquet files of feed records) as a stream, oldest files first.
+def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Feed records as a stream, oldest files first.
 
-    ``file_glob`` restricts the stream to matching file names in the folder.
+    ``landing`` is a folder of Parquet files or a single file.
     """
     reader = spark.readStream.schema(FEED_RAW).option("latestFirst", False)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
-
-
-_BASES = ddl("upto long")
+    folder, _, name = landing.rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}/{{{name}}}")  # as a pattern, a path may also be a file
 
 
-def _latest_base(spark: SparkSession, target: str) -> int | None:
-    row = read_or_empty(spark, f"{target}/_bases", _BASES).agg(F.max("upto")).first()
-    return row[0] if row else None
+def _newest_base(spark: SparkSession, target: str) -> int | None:
+    return read_or_empty(spark, f"{target}/_bases", _BASES).agg(F.max("base")).first()[0]
 
 
 def _store_rows(spark: SparkSession, target: str) -> DataFrame:
-    """Rows of the newest compacted base plus every committed epoch after it."""
-    commits = read_or_empty(spark, f"{target}/_commits", _COMMITS).distinct()
+    """Rows of the newest base and of every committed batch that it lacks."""
+    commits = read_or_empty(spark, f"{target}/_commits", _BATCHES).distinct()
+    base = _newest_base(spark, target)
+    if base is not None:
+        commits = commits.join(spark.read.schema(_BATCHES).parquet(f"{target}/base/{base}/batches"), ["stream", "batch"], "left_anti")
     log = read_or_empty(spark, f"{target}/rows", _LOG)
-    upto = _latest_base(spark, target)
-    if upto is None:
-        return log.join(commits, "epoch", "left_semi")
-    newer = log.where(F.col("epoch") > upto).join(commits, "epoch", "left_semi")  # partition pruning
-    base = spark.read.schema(_LOG).parquet(f"{target}/base/upto={upto}").withColumn("epoch", F.lit(upto))
-    return base.unionByName(newer)
+    rows = log.join(commits, ["stream", "batch"], "left_semi").select(_ROWS.fieldNames())
+    return rows if base is None else rows.unionByName(spark.read.schema(_ROWS).parquet(f"{target}/base/{base}/rows"))
+
+
+def _first_fetched(rows: DataFrame) -> DataFrame:
+    return clean.keep_first(rows, list(FEED_KEY), [F.col("fetched_at").asc_nulls_first(), F.col("record_id").asc_nulls_first()])
 
 
 def store_view(spark: SparkSession, target: str) -> DataFrame:
-    """The feed store: committed epochs, one row per natural key, stored rows winning."""
-    kept = clean.keep_first(_store_rows(spark, target), list(FEED_KEY),
-                            [F.col("epoch"), F.col("fetched_at").asc_nulls_first(),
-                             F.col("record_id").asc_nulls_first()])
-    return schemas.conform(kept, schemas.FEED_SALES)
+    """The feed store: one row for each sale, the one fetched first."""
+    return schemas.conform(_first_fetched(_store_rows(spark, target)), schemas.FEED_SALES)
 
 
-def compact_store(spark: SparkSession, target: str) -> int | None:
-    """Fold the log up to the last committed epoch into a new base; returns that epoch.
+def compact_store(spark: SparkSession, target: str) -> int:
+    """Fold all committed batches into a new base; returns its number.
 
-    The base is written to its own folder and published by a marker row, so a
-    reader sees the old or the new base, never half of one. Later reads scan
-    the base and only the epochs after it; nothing already written is changed.
+    A base holds its rows and the list of batches in them, and counts once its
+    marker is written, so a reader sees the old or the new one. Nothing that is
+    written already changes.
     """
-    upto = read_or_empty(spark, f"{target}/_commits", _COMMITS).agg(F.max("epoch")).first()[0]
-    if upto is None or upto == _latest_base(spark, target):
-        return upto
-    rows = _store_rows(spark, target).where(F.col("epoch") <= upto)
-    kept = clean.keep_first(rows, list(FEED_KEY), [F.col("epoch"), F.col("fetched_at").asc_nulls_first(),
-                                                   F.col("record_id").asc_nulls_first()])
-    kept.drop("epoch").write.mode("overwrite").parquet(f"{target}/base/upto={upto}")
-    spark.createDataFrame([(int(upto),)], _BASES).coalesce(1).write.mode("append").parquet(f"{target}/_bases")
-    return upto
-
-
-def _append_batch(target: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        rows = clean_feed(batch).select(*schemas.FEED_SALES.fieldNames(), "fetched_at", "record_id")
-        (rows.write.mode("overwrite").parquet(f"{target}/rows/epoch={epoch_id}"))
-        marker = batch.sparkSession.createDataFrame([(int(epoch_id),)], _COMMITS)
-        marker.coalesce(1).write.mode("append").parquet(f"{target}/_commits")
+    shared_root(spark)
+    batches = read_or_empty(spark, f"{target}/_commits", _BATCHES).distinct().checkpoint()
+    base = (_newest_base(spark, target) or 0) + 1
+    _first_fetched(_store_rows(spark, target)).select(_ROWS.fieldNames()).write.mode("overwrite").parquet(f"{target}/base/{base}/rows")
+    batches.write.mode("overwrite").parquet(f"{target}/base/{base}/batches")
+    spark.createDataFrame([(base,)], _BASES).coalesce(1).write.mode("append").parquet(f"{target}/_bases")
+    return base
+
+
+def _append_batch(target: str, checkpoint: str):
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        rows = clean_feed(batch).select(_ROWS.fieldNames()).persist()
+        try:
+            check_feed(rows, least=0)
+            rows.write.mode("overwrite").parquet(f"{target}/rows/stream={stream}/batch={number}")
+        finally:
+            rows.unpersist()
+        spark.createDataFrame([(stream, int(number))], _BATCHES).coalesce(1).write.mode("append").parquet(f"{target}/_commits")
     return write
 
 
 def feed_stream_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                       files_per_batch: int | None = None, file_glob: str | None = None
-                       ) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Process everything in ``landing``, then stop; returns the store.
 
     Progress lives in ``checkpoint``: a rerun resumes after the last committed
-    batch; a batch replayed after a crash overwrites its own epoch folder.
+    batch.
     """
-    query = (read_feed_stream(spark, landing, files_per_batch, file_glob).writeStream
-             .foreachBatch(_append_batch(target))
+    query = (read_feed_stream(spark, landing, files_per_batch).writeStream
+             .foreachBatch(_append_batch(target, checkpoint))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -132,15 +132,14 @@ def monthly_counts_view(spark: SparkSession, target: str) -> DataFrame:
 
 
 def feed_stream_monthly_volume(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                               files_per_batch: int | None = None, file_glob: str | None = None
-                               ) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     """Running distinct market sales per month of sale from the feed stream.
 
     The streaming state holds each natural key once (no watermark, so a row
     is never discarded for lateness); each batch emits the months it changed
     and they are appended under their epoch, which a replay overwrites.
     """
-    stream = clean_feed(read_feed_stream(spark, landing, files_per_batch, file_glob))
+    stream = clean_feed(read_feed_stream(spark, landing, files_per_batch))
     distinct_sales = stream.dropDuplicates(list(FEED_KEY))
     counts = distinct_sales.groupBy(F.date_format("sale_date", "yyyy-MM").alias("month")).count()
 
