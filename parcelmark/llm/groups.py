@@ -45,27 +45,30 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return found.withColumnRenamed("root", "group_id")
 
 
-def links_by_leader(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Link the members of each bucket without making all their pairs.
+def groups_by_leader(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Group the ids that are alike, without making all pairs of a bucket.
 
     ``buckets`` has ``bucket, id``; ``similar`` keeps the pairs ``a, b`` that
     are alike. The smallest id leads its bucket and all others are compared with
-    it alone, so a large group of copies costs one pair a member. Those unlike
-    it stay for the next round, which has four times as many leaders, until no
-    bucket has two members left. Returns ``a, b``.
+    it alone, so a large group of copies costs one pair a member. Members that
+    no link joins to a leader of their bucket, through any bucket, stay for the
+    next round, which has four times as many leaders, until no bucket has two
+    left. Returns ``id, group_id`` as :func:`connected_groups` does.
     """
     links, open_, many = None, pinned(buckets), 1
     while True:
         order = Window.partitionBy("bucket").orderBy("id")
         leaders = open_.withColumn("place", F.row_number().over(order)).where(F.col("place") <= many).select("bucket", F.col("id").alias("a"))
-        rows = open_.join(leaders, "bucket").where("id > a")
-        found = pinned(similar(rows.select("a", F.col("id").alias("b")).distinct()))
-        links = found if links is None else links.union(found)
-        linked = rows.join(found.select("a", F.col("b").alias("id")), ["a", "id"]).select("bucket", "id")
-        done = linked.union(leaders.select("bucket", F.col("a").alias("id"))).distinct()
-        left = open_.join(done, ["bucket", "id"], "left_anti")
+        pairs = open_.join(leaders, "bucket").where("id > a").select("a", F.col("id").alias("b")).distinct()
+        found = similar(pairs)
+        groups = connected_groups(found if links is None else links.union(found))
+        links = groups.select(F.col("group_id").alias("a"), F.col("id").alias("b"))
+        grouped = open_.join(groups, "id", "left").select("bucket", "id", F.coalesce("group_id", "id").alias("group_id"))
+        led = leaders.join(groups.withColumnRenamed("id", "a"), "a", "left").select(
+            "bucket", F.coalesce("group_id", "a").alias("group_id")).distinct()
+        left = grouped.join(led, ["bucket", "group_id"], "left_anti").select("bucket", "id")
         shared = left.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
         open_ = pinned(left.join(shared, "bucket"))
         if open_.isEmpty():
-            return links
+            return groups
         many *= 4

@@ -1,10 +1,11 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared without case and punctuation. Equal ones are one line to the
-search. Each distinct line gets a SimHash of its words; of two hashes that
-differ in up to ``BITS_APART`` bits, at least ``AGREEING`` of ``BLOCKS`` blocks
-agree, so lines are joined on every choice of that many blocks. Candidates are
-confirmed by edit distance, and of each connected group one occurrence stays.
+search. Each distinct line gets a SimHash of its words, cut into ``BLOCKS``
+blocks. Two hashes that differ in up to ``BLOCKS - AGREEING`` bits, and most that
+differ in one more, agree in ``AGREEING`` blocks, so lines are joined on every
+choice of that many. Candidates are confirmed by their edit distance in words,
+and of each connected group one occurrence stays.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmark.llm.groups import connected_groups, links_by_leader
+from parcelmark.llm.groups import groups_by_leader
 from parcelmark.llm.ordering import pinned
 from parcelmark.llm.words import WordBlock, mix, run_hashes, step, word_blocks
 
 LEAST_WORDS = 5       # headings and single words may repeat
-SIMILARITY = 0.8      # 1 - edit distance / length of the longer line
-BITS_APART, BLOCKS, AGREEING = 3, 5, 2
+SIMILARITY = 0.8      # 1 - edit distance / words of the longer line
+BLOCKS, AGREEING = 4, 2
 EDGES = np.linspace(0, 64, BLOCKS + 1).astype(int)
 MARKS = r"[^\pL\pN]+"
 
@@ -38,13 +39,18 @@ def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def simhash(block: WordBlock) -> np.ndarray:
-    """64 majority votes of the words of each text in a block."""
+    """64 majority votes of the distinct words of each text in a block.
+
+    Were repeated words to vote each time, a few common ones would decide.
+    """
     out = np.zeros(len(block.counts), np.uint64)
-    some = np.flatnonzero(block.counts)
+    text = np.repeat(np.arange(len(out), dtype=np.uint64), block.counts)
+    words = np.unique(text << np.uint64(44) | block.hashes >> np.uint64(20))  # a block has fewer than 2**20 texts
+    some, starts, counts = np.unique(words >> np.uint64(44), return_index=True, return_counts=True)
     if len(some):
-        bits = np.unpackbits(block.hashes.view(np.uint8)).reshape(-1, 64)
-        votes = np.add.reduceat(bits, block.bounds[some], axis=0, dtype=np.int32)
-        out[some] = np.packbits(votes * 2 > block.counts[some, None], axis=1).view(np.uint64).ravel()
+        bits = np.unpackbits(mix(words & np.uint64((1 << 44) - 1)).view(np.uint8)).reshape(-1, 64)
+        votes = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
+        out[some.astype(np.int64)] = np.packbits(votes * 2 > counts[:, None], axis=1).view(np.uint64).ravel()
     return out
 
 
@@ -75,13 +81,22 @@ def _bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(batch.column(0).to_numpy(), keys.shape[1]))], ["bucket", "id"])
 
 
+def word_letters(block: WordBlock) -> list[str]:
+    """Each text as a string with one character for each word, for edit distances in words."""
+    letters = (0x4E00 + block.hashes % np.uint64(0x5000)).astype("<u2").tobytes().decode("utf-16-le")
+    return [letters[a:b] for a, b in zip(block.bounds[:-1], block.bounds[1:], strict=True)]
+
+
 def _chosen_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lines, text, _ = _lines(batch.column(0))
         starts = np.searchsorted(text, np.arange(len(batch)))
         wanted = batch.column(1)
         at = pc.add(pc.list_flatten(wanted).field("line"), pa.array(starts[pc.list_parent_indices(wanted).to_numpy()].astype(np.int32)))
-        yield pa.RecordBatch.from_arrays([pc.list_flatten(wanted).field("key"), lines.take(at)], ["id", "words"])
+        keys = pc.list_flatten(wanted).field("key")
+        for block in word_blocks(lines.take(at)):
+            words = pa.array(word_letters(block), pa.string())
+            yield pa.RecordBatch.from_arrays([keys.slice(block.first, len(words)), words], ["id", "words"])
 
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,20 +121,17 @@ def similar_lines(texts: DataFrame, lines: DataFrame, similarity: float = SIMILA
     buckets = lines.select("key", "simhash").mapInArrow(_bucketed, "bucket long, id long")
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     buckets = pinned(buckets.join(shared, "bucket"))
-    hashes = pinned(lines.join(buckets.select(F.col("id").alias("key")).distinct(), "key").select("key", "simhash", "first"))
-    places = hashes.groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "key")).alias("wanted"))
+    wanted = lines.select("key", "first").join(buckets.select(F.col("id").alias("key")).distinct(), "key")
+    places = wanted.groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "key")).alias("wanted"))
     words = pinned(texts.join(places, "id").select("text", "wanted").mapInArrow(_chosen_lines, "id long, words string"))
-    known = words.join(hashes.select(F.col("key").alias("id"), "simhash"), "id")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        side = lambda s: known.select(F.col("id").alias(s), F.col("words").alias(f"words_{s}"), F.col("simhash").alias(f"hash_{s}"))
-        longer = F.greatest(F.length("words_a"), F.length("words_b"))
-        most = F.floor(longer * (1 - similarity)).cast("int")
+        side = lambda s: words.select(F.col("id").alias(s), F.col("words").alias(f"words_{s}"))
+        longer = F.greatest(F.char_length("words_a"), F.char_length("words_b"))
         return (pairs.join(side("b"), "b").join(side("a"), "a")
-                .where(F.bit_count(F.col("hash_a").bitwiseXOR(F.col("hash_b"))) <= BITS_APART)
-                .where(F.levenshtein("words_a", "words_b") <= most).select("a", "b"))
+                .where(F.levenshtein("words_a", "words_b") <= longer * (1 - similarity) + 1e-9).select("a", "b"))
 
-    return connected_groups(links_by_leader(buckets, similar))
+    return groups_by_leader(buckets, similar)
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

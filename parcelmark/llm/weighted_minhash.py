@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmark.llm.groups import connected_groups, links_by_leader
+from parcelmark.llm.groups import groups_by_leader
 from parcelmark.llm.ordering import pinned
 from parcelmark.llm.words import WordBlock, mix, run_hashes, step, word_blocks
 
@@ -153,7 +153,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
         right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
         return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y").mapInArrow(_alike(similarity), "a long, b long")
 
-    groups = connected_groups(links_by_leader(buckets, similar))
+    groups = groups_by_leader(buckets, similar)
     of_first = copies.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "id", F.coalesce("group_id", "first_id").alias("group_id"))
     return texts.select("id").join(of_first, "id", "left").select("id", F.coalesce("group_id", "id").alias("group_id"))
