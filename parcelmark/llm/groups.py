@@ -14,10 +14,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """Map every linked id to the smallest id that its links reach.
 
     ``links`` has two long columns ``a`` and ``b``. Each round points every id
-    at its smallest neighbour, follows that pointer once more, and contracts
-    the links to the ids pointed at. An id with links either points away or is
-    pointed at, so the number of ids at least halves and a few rounds suffice.
-    Nothing but an emptiness test reaches the driver. Returns ``id, group_id``
+    at its smallest neighbour, follows the pointers to their ends by doubling
+    steps, and contracts the links to those ends. Every end is pointed at by
+    another id, so the number of ids at least halves and a few rounds suffice.
+    Nothing but emptiness tests reaches the driver. Returns ``id, group_id``
     with one row for each id in a link to another id.
     """
     left = pinned(links.where("a <> b").select("a", "b").distinct())
@@ -27,8 +27,12 @@ def connected_groups(links: DataFrame) -> DataFrame:
                 .agg(F.min("b").alias("b"))
                 .select(F.col("a").alias("id"), F.least("a", "b").alias("root")))
         near = pinned(near)
-        second = near.select(F.col("id").alias("root"), F.col("root").alias("next"))
-        near = pinned(near.join(second, "root").select("id", F.col("next").alias("root")))
+        moving = True
+        while moving:
+            beyond = near.select(F.col("id").alias("root"), F.col("root").alias("next"))
+            step = pinned(near.join(beyond, "root"))
+            near = step.select("id", F.col("next").alias("root"))
+            moving = not step.where("root <> next").isEmpty()
         if found is None:
             found = near
         else:
