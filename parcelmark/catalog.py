@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from parcelmark.errors import QualityGateError
 from parcelmark.operators import checks, guards, scoring, timeseries
-from parcelmark.plans import analysis, dashboard, feed, ingest, quality
+from parcelmark.plans import analysis, dashboard, feed, feed_pages, ingest, property_sales, quality, vendor
 from parcelmark.plans.derived import Derived
 from parcelmark.session import new_workspace
 from parcelmark.sources.store import QualityHistory, SnapshotStore
-from parcelmark.sources.tables import table_path
+from parcelmark.sources.tables import read_table, table_path
 from parcelmark.streaming import feed_stream
 
 
@@ -196,6 +196,35 @@ def feed_stream_monthly_volume(spark: SparkSession, source_dir: str) -> DataFram
                                                   f"{root}/checkpoint")
 
 
+def ingest_feed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed_pages.ingest_feed_pages(read_table(spark, source_dir, "feed_pages"), new_workspace(spark, "feed-pages"))
+
+
+# ------------------------------------------------- second vendor, all sales
+
+def ingest_vendor_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return vendor.ingest_vendor_files(read_table(spark, source_dir, "bar_lines"), new_workspace(spark, "vendor"))
+
+
+def reconcile_price_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return vendor.price_differences(_d(spark, source_dir).prices, vendor.vendor_prices(read_table(spark, source_dir, "bar_lines")))
+
+
+def combine_sales_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _d(spark, source_dir)
+    feed_sales = feed.merge_feed(None, feed.clean_feed(d.raw.sales_feed))
+    return property_sales.combine_sales_sources(d.sales, feed_sales, f"{new_workspace(spark, 'combined')}/sales")
+
+
+def merge_multi_lot_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return property_sales.merge_multi_lot_sales(_d(spark, source_dir).sales)
+
+
+def coverage_weighted_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _d(spark, source_dir)
+    return property_sales.coverage_weighted_index(d.sales, d.raw.rolling_sales)
+
+
 # --------------------------------------------------------------- time series
 
 def relative_volume(spark: SparkSession, source_dir: str) -> DataFrame:

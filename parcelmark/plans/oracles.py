@@ -335,6 +335,29 @@ SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS pull_day, CAST(count(*) AS B
        CAST(max(CAST(timezone('UTC', fetched_at) AS DATE) - d) AS BIGINT) AS max_lag_days
 FROM m GROUP BY 1 ORDER BY 1"""
 
+COMBINED_SALES = with_(SALES, FEED_CLEAN, f"""feed AS ({FEED_INCREMENTAL_MERGE.split(with_(FEED_CLEAN))[1]})""") + """
+SELECT 'file' AS source, sale_id, block, lot, borough, neighborhood, building_class_category,
+       sale_price, sale_date, gross_sqft, year_built FROM sales
+UNION ALL
+SELECT 'feed', NULL, NULL, NULL, f.* FROM feed f
+WHERE NOT EXISTS (SELECT 1 FROM sales s WHERE s.borough IS NOT DISTINCT FROM f.borough
+  AND s.neighborhood IS NOT DISTINCT FROM f.neighborhood AND s.sale_date IS NOT DISTINCT FROM f.sale_date
+  AND s.sale_price = f.sale_price AND s.gross_sqft = f.gross_sqft)"""
+
+MULTI_LOT_SALES = with_(SALES) + """SELECT min(sale_id) AS sale_id, borough, sale_date, sale_price,
+  CAST(count(*) AS BIGINT) AS lots, sum(gross_sqft) AS total_sqft, sale_price / sum(gross_sqft) AS psf
+FROM sales GROUP BY borough, sale_date, sale_price"""
+
+COVERAGE_WEIGHTED_INDEX = with_(SALES, f"""dated AS (SELECT *, strftime(sale_date, '%Y-%m') AS month, {PSF} AS psf FROM sales WHERE sale_date IS NOT NULL),
+p AS (SELECT borough, month, avg(psf) AS v FROM dated WHERE borough IS NOT NULL GROUP BY ALL),
+r AS (SELECT borough, month, v / first_value(v) OVER (PARTITION BY borough ORDER BY month) AS r FROM p),
+w AS (SELECT {BOROUGH.format(c='borough')} AS borough, count(*) AS w FROM rolling_sales GROUP BY 1),
+weighted AS (SELECT month, count(*) AS n, 100 * sum(w * r) / sum(w) AS i FROM r JOIN w USING (borough) GROUP BY month),
+plain AS (SELECT month, avg(psf) AS v FROM dated GROUP BY month),
+based AS (SELECT month, 100 * v / (SELECT min_by(v, month) FROM plain) AS i FROM plain)""") + f"""
+SELECT b.month, CAST(coalesce(n, 0) AS BIGINT) AS boroughs, {rnd('b.i', 1)} AS plain_index, {rnd('weighted.i', 1)} AS weighted_index
+FROM based b LEFT JOIN weighted USING (month) ORDER BY 1"""
+
 # query name -> reference SQL
 REFERENCE_SQL = {
     "index_comparison": INDEX_COMPARISON,
@@ -375,6 +398,9 @@ REFERENCE_SQL = {
     "feed_incremental_merge": FEED_INCREMENTAL_MERGE,
     "feed_stream_ingest": FEED_INCREMENTAL_MERGE,
     "feed_late_arrivals": FEED_LATE_ARRIVALS,
+    "combine_sales_sources": COMBINED_SALES,
+    "merge_multi_lot_sales": MULTI_LOT_SALES,
+    "coverage_weighted_index": COVERAGE_WEIGHTED_INDEX,
 }
 
 
