@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from parcelmark.llm.ordering import pinned
 
+ROUGH_ROUNDS = 2
+
 
 def connected_groups(links: DataFrame) -> DataFrame:
     """Map every linked id to the smallest id that its links reach.
@@ -49,7 +51,14 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return found.withColumnRenamed("root", "group_id")
 
 
-def groups_by_leader(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def in_company(buckets: DataFrame) -> DataFrame:
+    """Rows of ``bucket, id`` whose bucket has other rows too."""
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    return buckets.join(shared, "bucket")
+
+
+def groups_by_leader(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame],
+                     refine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Group the ids that are alike, without making all pairs of a bucket.
 
     ``buckets`` has ``bucket, id``; ``similar`` keeps the pairs ``a, b`` that
@@ -57,7 +66,9 @@ def groups_by_leader(buckets: DataFrame, similar: Callable[[DataFrame], DataFram
     it alone, so a large group of copies costs one pair a member. Members that
     no link joins to a leader of their bucket, through any bucket, stay for the
     next round, which has four times as many leaders, until no bucket has two
-    left. Returns ``id, group_id`` as :func:`connected_groups` does.
+    left. After ``ROUGH_ROUNDS`` rounds, what is left shares buckets without being
+    alike; ``refine``, if given, then deals those ids to sharper buckets. Returns
+    ``id, group_id`` as :func:`connected_groups` does.
     """
     links, open_, many = None, pinned(buckets), 1
     while True:
@@ -71,8 +82,9 @@ def groups_by_leader(buckets: DataFrame, similar: Callable[[DataFrame], DataFram
         led = leaders.join(groups.withColumnRenamed("id", "a"), "a", "left").select(
             "bucket", F.coalesce("group_id", "a").alias("group_id")).distinct()
         left = grouped.join(led, ["bucket", "group_id"], "left_anti").select("bucket", "id")
-        shared = left.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-        open_ = pinned(left.join(shared, "bucket"))
+        open_ = pinned(in_company(left))
+        if refine and many == 4 ** (ROUGH_ROUNDS - 1):
+            open_ = pinned(in_company(refine(open_.select("id").distinct())))
         if open_.isEmpty():
             return groups
         many *= 4

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmark.llm.groups import groups_by_leader
+from parcelmark.llm.groups import groups_by_leader, in_company
 from parcelmark.llm.ordering import pinned
 from parcelmark.llm.words import WordBlock, mix, run_hashes, step, word_blocks
 
@@ -119,8 +119,7 @@ def similar_lines(texts: DataFrame, lines: DataFrame, similarity: float = SIMILA
     ``first`` names a text and the line's number in it.
     """
     buckets = lines.select("key", "simhash").mapInArrow(_bucketed, "bucket long, id long")
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    buckets = pinned(buckets.join(shared, "bucket"))
+    buckets = pinned(in_company(buckets))
     wanted = lines.select("key", "first").join(buckets.select(F.col("id").alias("key")).distinct(), "key")
     places = wanted.groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "key")).alias("wanted"))
     words = pinned(texts.join(places, "id").select("text", "wanted").mapInArrow(_chosen_lines, "id long, words string"))

@@ -10,7 +10,9 @@ that occurs thousands of times costs a handful of processes.
 
 Signatures are cut into bands. Documents that share a band and whose numbers of
 shingles allow the similarity are compared by their whole multisets, and links
-join into groups.
+join into groups. Documents that share bands with many others without being like
+them, such as short ones around one common passage, are dealt anew by their
+rarest shingles: two documents that are alike always share one of those.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmark.llm.groups import groups_by_leader
+from parcelmark.llm.groups import groups_by_leader, in_company
 from parcelmark.llm.ordering import pinned
 from parcelmark.llm.words import WordBlock, mix, run_hashes, step, word_blocks
 
@@ -33,6 +35,7 @@ BANDS, BAND_ROWS = 20, 4  # of documents at the threshold, 1 in 40,000 shares no
 SLOTS = BANDS * BAND_ROWS
 POINTS = math.log(SLOTS) + 7  # expected points in a slot; 1 signature in 1,000 has an empty slot
 HASH_BITS = 44
+CELLS = 1 << 18  # of the table of shingle counts that ranks shingles by rarity
 
 
 def shingle_counts(block: WordBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,6 +128,39 @@ def _alike(similarity: float):
     return keep
 
 
+def rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """``bucket, id``: the rarest shingles of each text, enough for similar texts to share one.
+
+    Texts with this Jaccard similarity share all but ``1 - similarity`` of their
+    shingles, so in any order common to all texts they meet within the first of
+    them. The order is by counts in a table of ``CELLS`` cells, so the table has one
+    size whatever the number of shingles.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for shingles in batch.column(0):
+                total += np.bincount(np.frombuffer(shingles.as_buffer(), np.uint32) % CELLS, minlength=CELLS)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["cell", "n"])
+
+    cells = sets.select("shingles").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(CELLS, np.int64)
+    counts[cells["cell"]] = cells["n"]
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, shingles in zip(batch.column(0), batch.column(1), strict=True):
+                mine = np.frombuffer(shingles.as_buffer(), np.uint32)
+                most = len(mine) - math.ceil(len(mine) * similarity - 1e-9) + 1
+                first = np.unique(mine[np.lexsort((mine, shared.value[mine % CELLS]))[:most]]).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(np.full(len(first), key.as_py(), np.int64))], ["bucket", "id"])
+
+    return sets.select("id", "shingles").mapInArrow(rarest, "bucket long, id long")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group texts whose shingle multisets have at least this Jaccard similarity.
 
@@ -143,8 +179,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
                .select("id", F.explode("bands").alias("band"), F.array(step_, step_ + 1).alias("steps"))
                .select("id", "band", F.explode("steps").alias("step"))
                .select(F.xxhash64("band", "step").alias("bucket"), "id"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    buckets = pinned(buckets.join(shared, "bucket"))
+    buckets = pinned(in_company(buckets))
     wanted = buckets.select("id").distinct()
     sets = pinned(texts.join(wanted, "id", "left_semi").select("id", "text").mapInArrow(_sets, "id long, shingles binary"))
 
@@ -153,7 +188,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
         right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
         return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y").mapInArrow(_alike(similarity), "a long, b long")
 
-    groups = groups_by_leader(buckets, similar)
+    groups = groups_by_leader(buckets, similar, lambda ids: rare_shingles(sets.join(ids, "id", "left_semi"), similarity))
     of_first = copies.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "id", F.coalesce("group_id", "first_id").alias("group_id"))
     return texts.select("id").join(of_first, "id", "left").select("id", F.coalesce("group_id", "id").alias("group_id"))

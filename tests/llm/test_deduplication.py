@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from parcelmark.llm import embedding_join, exact_dedup, line_dedup, passage_dedup, weighted_minhash
+from parcelmark.llm import embedding_join, exact_dedup, groups, line_dedup, passage_dedup, weighted_minhash
 from parcelmark.llm.groups import connected_groups
 
 
@@ -53,6 +53,23 @@ def test_near_copies_share_a_group_and_others_do_not(texts):
     assert found == {i: 0 if i < 4 else i for i in range(len(TEXTS))}
 
 
+def test_texts_around_one_passage_are_told_apart(texts, monkeypatch):
+    monkeypatch.setattr(groups, "ROUGH_ROUNDS", 1)
+    own = [prose(100 + i, 12) for i in range(60)]
+    rows = [" ".join(BASE[:60] + words) for words in own] + [" ".join(BASE[:60] + words[:-1] + ["new"]) for words in own[:20]]
+    found = {r["id"]: r["group_id"] for r in weighted_minhash.near_duplicates(texts(rows)).collect()}
+    assert found == {i: i % 60 for i in range(80)}
+
+
+def test_similar_texts_share_a_rare_shingle(spark):
+    draw = np.random.default_rng(9)
+    base = draw.integers(0, 2**32, 100, dtype=np.uint32)
+    sets = [np.sort(np.r_[base[k:], draw.integers(0, 2**32, k, dtype=np.uint32)]) for k in range(0, 12)]  # the first is at least 0.8 like all others
+    found = weighted_minhash.rare_shingles(spark.createDataFrame([(i, bytearray(x.tobytes())) for i, x in enumerate(sets)], "id long, shingles binary"), 0.8)
+    buckets = found.groupBy("id").agg({"bucket": "collect_set"}).toPandas().set_index("id").iloc[:, 0].map(set)
+    assert all(buckets[0] & buckets[i] for i in range(12))
+
+
 def test_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(5)
     shared = draw.integers(0, 1 << 44, 300, dtype=np.uint64)
