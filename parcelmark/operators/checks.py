@@ -312,7 +312,7 @@ def psf_outlier_rows(sales: DataFrame, fence: float = 3.0, min_peers: int = 30,
     x = sales.where(F.col("borough").isNotNull() & F.col("building_class_category").isNotNull()) \
         .select("sale_id", *keys, ratio("sale_price", "gross_sqft").alias("psf")) \
         .withColumn("_x", F.log10("psf"))
-    q = (exact_group_quantiles(x, keys, "_x", (0.25, 0.75)) if exact
+    q = (exact_group_quantiles(x, keys, "_x", (0.25, 0.75), ties=["sale_id"]) if exact
          else approx_group_quantiles(x, keys, "_x", (0.25, 0.75), accuracy))
     peers = q.where(F.col("n") >= min_peers).select(
         *keys, (F.col("q0_25") - fence * (F.col("q0_75") - F.col("q0_25"))).alias("_lo"),

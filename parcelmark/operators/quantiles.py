@@ -27,20 +27,22 @@ def _qname(p: float) -> str:
 
 
 def exact_group_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                          probs: Sequence[float], partitions: int | None = None) -> DataFrame:
+                          probs: Sequence[float], partitions: int | None = None,
+                          ties: Sequence[str] = ()) -> DataFrame:
     """One row per group: the keys, ``n`` and one column per probability.
 
     Rows with a NULL key or value are ignored. Column names are ``q0_25`` for
     0.25 and so on. The range-sorted data is checkpointed to the session's
     checkpoint directory, so the partition ids that ranks are built on stay
-    fixed whatever is recomputed later.
+    fixed whatever is recomputed later. Columns named in ``ties`` spread rows of
+    one value over partitions.
     """
     spark = df.sparkSession
     ks = list(keys)
-    data = df.select(*ks, value).where(
+    data = df.select(*ks, value, *ties).where(
         F.col(value).isNotNull() & F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in ks) or "true"))
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (data.repartitionByRange(n_parts, *ks, value)
+    ordered = (data.repartitionByRange(n_parts, *ks, value, *ties)
                .sortWithinPartitions(*ks, value)
                .select(*ks, value, F.spark_partition_id().alias("_pid"),
                        F.monotonically_increasing_id().alias("_pos")))

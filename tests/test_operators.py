@@ -73,3 +73,9 @@ def test_parse_number_and_rounding(spark):
     assert [r[0] for r in vals.select(round_half_away("x", 0)).collect()][:2] == [3.0, -3.0]
     assert [r[0] for r in vals.select(round_half_away("x", 2)).collect()] == [2.5, -2.5, 0.13, -0.04, None]
     assert str(vals.select(round_half_away(F.lit(-0.004), 2)).first()[0]) == "0.0"
+
+
+def test_quantiles_of_many_equal_values(spark):
+    df = spark.range(1000).selectExpr("id", "'a' g", "if(id < 100, 1.0D, if(id < 900, 2.0D, 3.0D)) x")
+    got = exact_group_quantiles(df, ["g"], "x", (0.05, 0.5, 0.95), 6, ties=["id"]).first()
+    assert (got["n"], got["q0_05"], got["q0_5"], got["q0_95"]) == (1000, 1.0, 2.0, 3.0)
