@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmark.llm.groups import groups_by_leader, in_company
+from parcelmark.llm.groups import groups_by_bucket, in_company, joined_groups
 from parcelmark.llm.ordering import pinned
 from parcelmark.llm.words import WordBlock, mix, run_hashes, step, word_blocks
 
@@ -27,6 +27,7 @@ LEAST_WORDS = 5       # headings and single words may repeat
 SIMILARITY = 0.8      # 1 - edit distance / words of the longer line
 BLOCKS, AGREEING = 4, 2
 EDGES = np.linspace(0, 64, BLOCKS + 1).astype(int)
+CELL_WORDS = 1 << 19  # lines with this many words are compared at a time
 MARKS = r"[^\pL\pN]+"
 
 
@@ -72,13 +73,15 @@ def _hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             whole = run_hashes(block.hashes, block.bounds[long], block.bounds[long + 1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(text[at])), pa.array(number[at].astype(np.int32)),
-                 pa.array(whole.view(np.int64)), pa.array(simhash(block)[long].view(np.int64))], ["id", "line", "key", "simhash"])
+                 pa.array(whole.view(np.int64)), pa.array(simhash(block)[long].view(np.int64)),
+                 pa.array(block.counts[long])], ["id", "line", "key", "simhash", "size"])
 
 
 def _bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = block_keys(batch.column(1).to_numpy().view(np.uint64))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(batch.column(0).to_numpy(), keys.shape[1]))], ["bucket", "id"])
+        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), *(pa.array(np.repeat(batch.column(c).to_numpy(), keys.shape[1])) for c in (0, 2))],
+                                         ["bucket", "id", "size"])
 
 
 def word_letters(block: WordBlock) -> list[str]:
@@ -99,6 +102,49 @@ def _chosen_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([keys.slice(block.first, len(words)), words], ["id", "words"])
 
 
+def edit_distance(a: str, b: str) -> int:
+    """Levenshtein distance; a column of its table is held as the bits of two integers (Myers, 1999)."""
+    if not a:
+        return len(b)
+    whole, last = (1 << len(a)) - 1, 1 << len(a) >> 1
+    places: dict[str, int] = {}
+    for i, letter in enumerate(a):
+        places[letter] = places.get(letter, 0) | 1 << i
+    rises, falls, distance = whole, 0, len(a)
+    for letter in b:
+        same = places.get(letter, 0)
+        level = (((same & rises) + rises) ^ rises) | same | falls
+        right_rises, right_falls = falls | (whole & ~(level | rises)), rises & level
+        distance += bool(right_rises & last) - bool(right_falls & last)
+        right_rises, right_falls = right_rises << 1 | 1, right_falls << 1
+        rises, falls = (right_falls | ~(level | right_rises)) & whole, right_rises & level & whole
+    return distance
+
+
+def _joining(similarity: float):
+    """Links between the groups of one cell of lines."""
+
+    def links(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        size = pc.utf8_length(cell["words"]).to_numpy()
+        order = np.argsort(size, kind="stable")
+        size, cell = size[order], cell.take(pa.array(order))
+        words = cell["words"].to_pylist()
+        keys = np.frombuffer("".join(words).encode("utf-16-le"), np.uint16)
+
+        def alike(i: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
+            # each word without a partner costs one edit at least
+            near = others[common >= similarity * size[others] - 1e-9]
+            return np.array([j for j in near if edit_distance(words[i], words[j]) <= size[j] * (1 - similarity) + 1e-9], np.int64)
+
+        ids = cell["id"].to_numpy()
+        found = joined_groups(cell["block"].to_numpy(), cell["group_id"].to_numpy(), np.r_[0, np.cumsum(size)], keys, similarity, alike)
+        left, right = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids[left], "b": ids[right]})
+
+    return links
+
+
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -115,10 +161,10 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def similar_lines(texts: DataFrame, lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of distinct lines that are nearly equal: ``id, group_id``, both line keys.
 
-    ``lines`` has one row ``key, simhash, first`` for each distinct line, where
-    ``first`` names a text and the line's number in it.
+    ``lines`` has one row ``key, simhash, size, first`` for each distinct line, where
+    ``size`` counts its words and ``first`` names a text and the line's number in it.
     """
-    buckets = lines.select("key", "simhash").mapInArrow(_bucketed, "bucket long, id long")
+    buckets = lines.select("key", "simhash", "size").mapInArrow(_bucketed, "bucket long, id long, size long")
     buckets = pinned(in_company(buckets))
     wanted = lines.select("key", "first").join(buckets.select(F.col("id").alias("key")).distinct(), "key")
     places = wanted.groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "key")).alias("wanted"))
@@ -130,7 +176,10 @@ def similar_lines(texts: DataFrame, lines: DataFrame, similarity: float = SIMILA
         return (pairs.join(side("b"), "b").join(side("a"), "a")
                 .where(F.levenshtein("words_a", "words_b") <= longer * (1 - similarity) + 1e-9).select("a", "b"))
 
-    return groups_by_leader(buckets, similar)
+    def links_in_cells(cells: DataFrame) -> DataFrame:
+        return cells.join(words, "id").groupBy("cell").applyInArrow(_joining(similarity), "a long, b long")
+
+    return groups_by_bucket(buckets, similar, links_in_cells, CELL_WORDS)
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -142,9 +191,9 @@ def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> D
     empty. Ids must be unique and not null.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    found = pinned(texts.mapInArrow(_hashed_lines, "id long, line int, key long, simhash long"))
+    found = pinned(texts.mapInArrow(_hashed_lines, "id long, line int, key long, simhash long, size long"))
     place = F.struct("id", "line")
-    lines = pinned(found.groupBy("key").agg(F.min(place).alias("first"), F.min("simhash").alias("simhash"), F.count("*").alias("n")))
+    lines = pinned(found.groupBy("key").agg(F.min(place).alias("first"), F.min("simhash").alias("simhash"), F.min("size").alias("size"), F.count("*").alias("n")))
     groups = similar_lines(texts, lines, similarity).withColumnRenamed("id", "key")
     grouped = pinned(lines.join(groups, "key", "left").where("n > 1 or group_id is not null")
                      .select("key", "first", F.coalesce("group_id", "key").alias("group_id")))

@@ -8,11 +8,9 @@ similarity. Counts are cut into intervals that double in length, [0, 1),
 [1, 2), [2, 4) ..., each with one process for its whole length, so a shingle
 that occurs thousands of times costs a handful of processes.
 
-Signatures are cut into bands. Documents that share a band and whose numbers of
-shingles allow the similarity are compared by their whole multisets, and links
-join into groups. Documents that share bands with many others without being like
-them, such as short ones around one common passage, are dealt anew by their
-rarest shingles: two documents that are alike always share one of those.
+Signatures are cut into bands. Documents that share a band are compared by their
+whole multisets, first with the band's leader and then, where that leaves several
+groups, block against block. Links join into groups.
 """
 
 from __future__ import annotations
@@ -22,10 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmark.llm.groups import groups_by_leader, in_company
+from parcelmark.llm.groups import groups_by_bucket, in_company, joined_groups
 from parcelmark.llm.ordering import pinned
 from parcelmark.llm.words import WordBlock, mix, run_hashes, step, word_blocks
 
@@ -35,7 +34,7 @@ BANDS, BAND_ROWS = 20, 4  # of documents at the threshold, 1 in 40,000 shares no
 SLOTS = BANDS * BAND_ROWS
 POINTS = math.log(SLOTS) + 7  # expected points in a slot; 1 signature in 1,000 has an empty slot
 HASH_BITS = 44
-CELLS = 1 << 18  # of the table of shingle counts that ranks shingles by rarity
+CELL_SHINGLES = 1 << 19  # texts with this many shingles are compared at a time
 
 
 def shingle_counts(block: WordBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,37 +127,25 @@ def _alike(similarity: float):
     return keep
 
 
-def rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
-    """``bucket, id``: the rarest shingles of each text, enough for similar texts to share one.
+def _joining(similarity: float):
+    """Links between the groups of one cell of texts."""
 
-    Texts with this Jaccard similarity share all but ``1 - similarity`` of their
-    shingles, so in any order common to all texts they meet within the first of
-    them. The order is by counts in a table of ``CELLS`` cells, so the table has one
-    size whatever the number of shingles.
-    """
+    def links(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        size = pc.binary_length(cell["shingles"]).to_numpy() // 4
+        order = np.argsort(size, kind="stable")
+        size, cell = size[order], cell.take(pa.array(order))
+        keys = np.frombuffer(b"".join(cell["shingles"].to_pylist()), np.uint32)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
-        for batch in batches:
-            for shingles in batch.column(0):
-                total += np.bincount(np.frombuffer(shingles.as_buffer(), np.uint32) % CELLS, minlength=CELLS)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["cell", "n"])
+        def alike(i: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
+            return others[common >= similarity * (size[i] + size[others] - common) - 1e-9]
 
-    cells = sets.select("shingles").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(CELLS, np.int64)
-    counts[cells["cell"]] = cells["n"]
-    shared = sets.sparkSession.sparkContext.broadcast(counts)
+        ids = cell["id"].to_numpy()
+        found = joined_groups(cell["block"].to_numpy(), cell["group_id"].to_numpy(), np.r_[0, np.cumsum(size)], keys, similarity, alike)
+        left, right = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids[left], "b": ids[right]})
 
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, shingles in zip(batch.column(0), batch.column(1), strict=True):
-                mine = np.frombuffer(shingles.as_buffer(), np.uint32)
-                most = len(mine) - math.ceil(len(mine) * similarity - 1e-9) + 1
-                first = np.unique(mine[np.lexsort((mine, shared.value[mine % CELLS]))[:most]]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(np.full(len(first), key.as_py(), np.int64))], ["bucket", "id"])
-
-    return sets.select("id", "shingles").mapInArrow(rarest, "bucket long, id long")
+    return links
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,22 +160,21 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     signed = pinned(texts.mapInArrow(_signed, "id long, whole long, total long, size long, bands array<long>"))
     first = signed.groupBy("whole", "total").agg(F.min("id").alias("first_id"))
     copies = pinned(signed.select("id", "whole", "total").join(first, ["whole", "total"]).select("id", "first_id"))
-    # sizes of similar texts differ by a factor of 1 / similarity at most, so they share one of two neighbouring steps
-    step_ = F.floor(F.log(F.col("size").cast("double")) / -math.log(similarity) + 1e-9)
-    buckets = (signed.join(copies.where("id = first_id").select("id"), "id")
-               .select("id", F.explode("bands").alias("band"), F.array(step_, step_ + 1).alias("steps"))
-               .select("id", "band", F.explode("steps").alias("step"))
-               .select(F.xxhash64("band", "step").alias("bucket"), "id"))
-    buckets = pinned(in_company(buckets))
-    wanted = buckets.select("id").distinct()
-    sets = pinned(texts.join(wanted, "id", "left_semi").select("id", "text").mapInArrow(_sets, "id long, shingles binary"))
+    buckets = pinned(in_company(signed.join(copies.where("id = first_id").select("id"), "id")
+                                .select(F.explode("bands").alias("bucket"), "id", "size")))
+    sets = pinned(texts.join(buckets.select("id").distinct(), "id", "left_semi").select("id", "text").mapInArrow(_sets, "id long, shingles binary"))
+    least = lambda x, y: F.least(x, y) >= F.greatest(x, y) * similarity - 1e-9
 
     def similar(pairs: DataFrame) -> DataFrame:
         left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
         right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-        return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y").mapInArrow(_alike(similarity), "a long, b long")
+        return (pairs.join(right, "b").join(left, "a").where(least(F.octet_length("x"), F.octet_length("y")))
+                .select("a", "b", "x", "y").mapInArrow(_alike(similarity), "a long, b long"))
+
+    def links_in_cells(cells: DataFrame) -> DataFrame:
+        return cells.join(sets, "id").groupBy("cell").applyInArrow(_joining(similarity), "a long, b long")
 
-    groups = groups_by_leader(buckets, similar, lambda ids: rare_shingles(sets.join(ids, "id", "left_semi"), similarity))
+    groups = groups_by_bucket(buckets, similar, links_in_cells, CELL_SHINGLES)
     of_first = copies.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "id", F.coalesce("group_id", "first_id").alias("group_id"))
     return texts.select("id").join(of_first, "id", "left").select("id", F.coalesce("group_id", "id").alias("group_id"))

@@ -3,11 +3,12 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from parcelmark.llm import embedding_join, exact_dedup, groups, line_dedup, passage_dedup, weighted_minhash
+from parcelmark.llm import embedding_join, exact_dedup, line_dedup, passage_dedup, weighted_minhash
 from parcelmark.llm.groups import connected_groups
 
 
@@ -53,21 +54,39 @@ def test_near_copies_share_a_group_and_others_do_not(texts):
     assert found == {i: 0 if i < 4 else i for i in range(len(TEXTS))}
 
 
-def test_texts_around_one_passage_are_told_apart(texts, monkeypatch):
-    monkeypatch.setattr(groups, "ROUGH_ROUNDS", 1)
+def test_texts_around_one_passage_are_told_apart(texts):
     own = [prose(100 + i, 12) for i in range(60)]
     rows = [" ".join(BASE[:60] + words) for words in own] + [" ".join(BASE[:60] + words[:-1] + ["new"]) for words in own[:20]]
     found = {r["id"]: r["group_id"] for r in weighted_minhash.near_duplicates(texts(rows)).collect()}
     assert found == {i: i % 60 for i in range(80)}
 
 
-def test_similar_texts_share_a_rare_shingle(spark):
-    draw = np.random.default_rng(9)
-    base = draw.integers(0, 2**32, 100, dtype=np.uint32)
-    sets = [np.sort(np.r_[base[k:], draw.integers(0, 2**32, k, dtype=np.uint32)]) for k in range(0, 12)]  # the first is at least 0.8 like all others
-    found = weighted_minhash.rare_shingles(spark.createDataFrame([(i, bytearray(x.tobytes())) for i, x in enumerate(sets)], "id long, shingles binary"), 0.8)
-    buckets = found.groupBy("id").agg({"bucket": "collect_set"}).toPandas().set_index("id").iloc[:, 0].map(set)
-    assert all(buckets[0] & buckets[i] for i in range(12))
+@pytest.mark.parametrize("cell", [1 << 19, 500])
+def test_groups_of_one_bucket_equal_brute_force(texts, monkeypatch, cell):
+    monkeypatch.setattr(weighted_minhash, "CELL_SHINGLES", cell)  # the small one cuts buckets into blocks
+    draw = random.Random(4)
+    rows = [list(BASE[:80]) for _ in range(60)]
+    for i, words in enumerate(rows[1:]):  # chains of texts that drift away from the first
+        words[:] = rows[i // 2]
+        words[draw.randrange(80)] = f"new{i}"
+    rows = [" ".join(words) for words in rows]
+    bags = [Counter(tuple(t.split()[k:k + 5]) for k in range(76)) for t in rows]
+    group = list(range(60))
+    for _ in rows:
+        group = [min(group[j] for j in range(60) if (bags[i] & bags[j]).total() >= 0.8 * (bags[i] | bags[j]).total()) for i in range(60)]
+    assert {r["id"]: r["group_id"] for r in weighted_minhash.near_duplicates(texts(rows)).collect()} == dict(enumerate(group))
+
+
+def test_edit_distances():
+    draw = random.Random(6)
+    for _ in range(300):
+        a, b = ("".join(draw.choices("abcd", k=draw.randrange(12))) for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        assert line_dedup.edit_distance(a, b) == row[-1]
 
 
 def test_signatures_estimate_weighted_similarity():
