@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelmark.llm.ordering import pinned
+from parcelmark.llm.ordering import pinned, stored
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -21,28 +21,28 @@ def connected_groups(links: DataFrame) -> DataFrame:
     Nothing but emptiness tests reaches the driver. Returns ``id, group_id``
     with one row for each id in a link to another id.
     """
-    left = pinned(links.where("a <> b").select("a", "b").distinct())
+    left = stored(links.where("a <> b").select("a", "b").distinct())
     found = None
     while not left.isEmpty():
         near = (left.union(left.select("b", "a")).groupBy("a")
                 .agg(F.min("b").alias("b"))
                 .select(F.col("a").alias("id"), F.least("a", "b").alias("root")))
-        near = pinned(near)
+        near = stored(near)
         moving = True
         while moving:
             beyond = near.select(F.col("id").alias("root"), F.col("root").alias("next"))
-            step = pinned(near.join(beyond, "root"))
+            step = stored(near.join(beyond, "root"))
             near = step.select("id", F.col("next").alias("root"))
             moving = not step.where("root <> next").isEmpty()
         if found is None:
             found = near
         else:
             step = near.select(F.col("id").alias("root"), F.col("root").alias("next"))
-            found = pinned(found.join(step, "root", "left")
+            found = stored(found.join(step, "root", "left")
                            .select("id", F.coalesce("next", "root").alias("root")))
         ends = near.select(F.col("id").alias("a"), F.col("root").alias("x"))
         other = near.select(F.col("id").alias("b"), F.col("root").alias("y"))
-        left = pinned(left.join(ends, "a").join(other, "b")
+        left = stored(left.join(ends, "a").join(other, "b")
                       .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
                       .where("a <> b").distinct())
     if found is None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelmark.session import shared_root
+from parcelmark.session import new_workspace, shared_root
 
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -25,6 +25,17 @@ def pinned(df: DataFrame) -> DataFrame:
         spark.conf.set(CLEAN_UP, before)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table in the shared folder and read again.
+
+    For loops: a checkpoint keeps the estimated size of the joins before it, a
+    number whose digits double with every round, while a table has its real size.
+    """
+    path = new_workspace(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_position(df: DataFrame, *order: str | Column, name: str = "position") -> DataFrame:
     """Add each row's rank from 0 in ``order``, which must be a total order.
 
