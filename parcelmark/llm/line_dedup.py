@@ -1,17 +1,18 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared without case and punctuation. Equal ones are one line to the
-search. Each distinct line gets a SimHash of its words, cut into ``BLOCKS``
-blocks. Two hashes that differ in up to ``BLOCKS - AGREEING`` bits, and most that
-differ in one more, agree in ``AGREEING`` blocks, so lines are joined on every
-choice of that many. Candidates are confirmed by their edit distance in words,
-and of each connected group one occurrence stays.
+search. Each distinct line gets ``ANCHORS`` buckets: a random order of all words
+picks one word of the line, and that word with its two neighbours is the bucket.
+Lines that differ in a fifth of their words pick the same word two times in three
+and mostly find the same neighbours, so nearly all of them share a bucket, while
+runs of three words are rare enough to keep other lines apart. Candidates are
+confirmed by their edit distance in words, and of each connected group one
+occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from parcelmark.llm.words import WordBlock, mix, run_hashes, step, word_blocks
 
 LEAST_WORDS = 5       # headings and single words may repeat
 SIMILARITY = 0.8      # 1 - edit distance / words of the longer line
-BLOCKS, AGREEING = 4, 2
-EDGES = np.linspace(0, 64, BLOCKS + 1).astype(int)
+ANCHORS = 12
+BUCKETS = [f"bucket_{k}" for k in range(ANCHORS)]
 CELL_WORDS = 1 << 19  # lines with this many words are compared at a time
 MARKS = r"[^\pL\pN]+"
 
@@ -39,29 +40,21 @@ def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pc.replace_substring_regex(pc.utf8_lower(pc.list_flatten(cut)), MARKS, " "), text, number
 
 
-def simhash(block: WordBlock) -> np.ndarray:
-    """64 majority votes of the distinct words of each text in a block.
-
-    Were repeated words to vote each time, a few common ones would decide.
-    """
-    out = np.zeros(len(block.counts), np.uint64)
-    text = np.repeat(np.arange(len(out), dtype=np.uint64), block.counts)
-    words = np.unique(text << np.uint64(44) | block.hashes >> np.uint64(20))  # a block has fewer than 2**20 texts
-    some, starts, counts = np.unique(words >> np.uint64(44), return_index=True, return_counts=True)
+def anchor_buckets(block: WordBlock) -> np.ndarray:
+    """``ANCHORS`` buckets for each text of a block; texts without words get zeros."""
+    out = np.zeros((len(block.counts), ANCHORS), np.uint64)
+    some = np.flatnonzero(block.counts)
     if len(some):
-        bits = np.unpackbits(mix(words & np.uint64((1 << 44) - 1)).view(np.uint8)).reshape(-1, 64)
-        votes = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-        out[some.astype(np.int64)] = np.packbits(votes * 2 > counts[:, None], axis=1).view(np.uint64).ravel()
-    return out
-
-
-def block_keys(hashes: np.ndarray) -> np.ndarray:
-    """One bucket for every choice of agreeing blocks."""
-    keys = []
-    for k, chosen in enumerate(combinations(range(BLOCKS), AGREEING)):
-        mask = sum((1 << int(EDGES[b + 1])) - (1 << int(EDGES[b])) for b in chosen)
-        keys.append(mix((hashes & np.uint64(mask)) ^ step(k + 1)))
-    return np.stack(keys, axis=1).view(np.int64)
+        starts, counts = block.bounds[some], block.counts[some]
+        before, after = np.r_[np.uint64(0), block.hashes[:-1]], np.r_[block.hashes[1:], np.uint64(0)]
+        before[starts] = after[starts + counts - 1] = 0
+        runs = mix(mix(before + step(1)) + block.hashes) + after
+        for k in range(ANCHORS):
+            order = mix(block.hashes ^ step(k + 2))
+            at = np.flatnonzero(order == np.repeat(np.minimum.reduceat(order, starts), counts))
+            first = at[np.searchsorted(at, starts)]  # a word may stand in a line more than once
+            out[some, k] = mix(runs[first] ^ step(k + 2))
+    return out.view(np.int64)
 
 
 def _hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,15 +66,8 @@ def _hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             whole = run_hashes(block.hashes, block.bounds[long], block.bounds[long + 1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(text[at])), pa.array(number[at].astype(np.int32)),
-                 pa.array(whole.view(np.int64)), pa.array(simhash(block)[long].view(np.int64)),
-                 pa.array(block.counts[long])], ["id", "line", "key", "simhash", "size"])
-
-
-def _bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = block_keys(batch.column(1).to_numpy().view(np.uint64))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), *(pa.array(np.repeat(batch.column(c).to_numpy(), keys.shape[1])) for c in (0, 2))],
-                                         ["bucket", "id", "size"])
+                 pa.array(whole.view(np.int64)), pa.array(block.counts[long]),
+                 *map(pa.array, anchor_buckets(block)[long].T.copy())], ["id", "line", "key", "size", *BUCKETS])
 
 
 def word_letters(block: WordBlock) -> list[str]:
@@ -161,10 +147,10 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def similar_lines(texts: DataFrame, lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of distinct lines that are nearly equal: ``id, group_id``, both line keys.
 
-    ``lines`` has one row ``key, simhash, size, first`` for each distinct line, where
+    ``lines`` has one row ``key, size, first`` and ``BUCKETS`` for each distinct line, where
     ``size`` counts its words and ``first`` names a text and the line's number in it.
     """
-    buckets = lines.select("key", "simhash", "size").mapInArrow(_bucketed, "bucket long, id long, size long")
+    buckets = lines.select(F.explode(F.array(*BUCKETS)).alias("bucket"), F.col("key").alias("id"), "size")
     buckets = pinned(in_company(buckets))
     wanted = lines.select("key", "first").join(buckets.select(F.col("id").alias("key")).distinct(), "key")
     places = wanted.groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "key")).alias("wanted"))
@@ -191,9 +177,9 @@ def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> D
     empty. Ids must be unique and not null.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    found = pinned(texts.mapInArrow(_hashed_lines, "id long, line int, key long, simhash long, size long"))
+    found = pinned(texts.mapInArrow(_hashed_lines, "id long, line int, key long, size long, " + ", ".join(f"{b} long" for b in BUCKETS)))
     place = F.struct("id", "line")
-    lines = pinned(found.groupBy("key").agg(F.min(place).alias("first"), F.min("simhash").alias("simhash"), F.min("size").alias("size"), F.count("*").alias("n")))
+    lines = pinned(found.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"), *(F.min(c).alias(c) for c in ["size", *BUCKETS])))
     groups = similar_lines(texts, lines, similarity).withColumnRenamed("id", "key")
     grouped = pinned(lines.join(groups, "key", "left").where("n > 1 or group_id is not null")
                      .select("key", "first", F.coalesce("group_id", "key").alias("group_id")))

@@ -110,6 +110,20 @@ def test_one_occurrence_of_similar_lines_stays(texts):
     assert found[2][0].startswith("own words of this text alone")
 
 
+@pytest.mark.parametrize("words", [10, 20, 50])
+def test_lines_that_differ_in_a_fifth_of_their_words_are_found(texts, words):
+    draw, rows = random.Random(words), []
+    for i in range(200):
+        line = prose(1000 * words + i, words)
+        rows.append(" ".join(line))
+        for k in draw.sample(range(words), words // 5):
+            line[k] = f"new{k}"
+        rows.append(" ".join(line))
+    found = {r["id"]: r["n_removed"] for r in line_dedup.without_repeated_lines(texts(rows)).collect()}
+    assert sum(found[i] for i in range(0, 400, 2)) == 0
+    assert sum(found[i] for i in range(1, 400, 2)) >= 190
+
+
 @pytest.mark.parametrize("rows", [0, 400])
 def test_vector_links(spark, rows, monkeypatch):
     monkeypatch.setattr(embedding_join, "BLOCK_ROWS", 64)
