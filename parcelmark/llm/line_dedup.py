@@ -1,7 +1,8 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are compared without case and punctuation. Equal ones are one line to the
-search. Each distinct line gets ``ANCHORS`` buckets: a random order of all words
+Lines are compared without case and punctuation, those without letters and digits
+as they stand. In scripts without spaces each letter is a word. Equal lines, however
+short, are one line to the search. Each distinct line gets ``ANCHORS`` buckets: a random order of all words
 picks one word of the line, and that word with its two neighbours is the bucket.
 Lines that differ in a fifth of their words pick the same word two times in three
 and mostly find the same neighbours, so nearly all of them share a bucket, while
@@ -24,12 +25,13 @@ from parcelmark.llm.groups import groups_by_bucket, in_company, joined_groups
 from parcelmark.llm.ordering import pinned
 from parcelmark.llm.words import WordBlock, mix, run_hashes, step, word_blocks
 
-LEAST_WORDS = 5       # headings and single words may repeat
 SIMILARITY = 0.8      # 1 - edit distance / words of the longer line
 ANCHORS = 12
 BUCKETS = [f"bucket_{k}" for k in range(ANCHORS)]
 CELL_WORDS = 1 << 19  # lines with this many words are compared at a time
-MARKS = r"[^\pL\pN]+"
+MARKS = r"[^\pL\pM\pN]+"
+BLANKS = r"[\pZ\pC]+"
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -37,7 +39,12 @@ def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     cut = pc.split_pattern(pc.fill_null(texts, ""), "\n")
     text = pc.list_parent_indices(cut).to_numpy()
     number = np.arange(len(text)) - np.searchsorted(text, text)
-    return pc.replace_substring_regex(pc.utf8_lower(pc.list_flatten(cut)), MARKS, " "), text, number
+    lines = pc.utf8_lower(pc.list_flatten(cut))
+    words = pc.replace_substring_regex(lines, MARKS, " ")
+    for which, source, pattern, new in ((pc.match_substring_regex(lines, UNSPACED), words, UNSPACED, r" \1 "),
+                                        (pc.invert(pc.match_substring_regex(lines, r"[\pL\pN]")), lines, BLANKS, " ")):
+        words = pc.replace_with_mask(words, which, pc.replace_substring_regex(source.filter(which), pattern, new))
+    return words, text, number
 
 
 def anchor_buckets(block: WordBlock) -> np.ndarray:
@@ -61,13 +68,13 @@ def _hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         lines, text, number = _lines(batch.column(1))
         for block in word_blocks(lines):
-            long = np.flatnonzero(block.counts >= LEAST_WORDS)
-            at = long + block.first
-            whole = run_hashes(block.hashes, block.bounds[long], block.bounds[long + 1])
+            some = np.flatnonzero(block.counts)
+            at = some + block.first
+            whole = run_hashes(block.hashes, block.bounds[some], block.bounds[some + 1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(text[at])), pa.array(number[at].astype(np.int32)),
-                 pa.array(whole.view(np.int64)), pa.array(block.counts[long]),
-                 *map(pa.array, anchor_buckets(block)[long].T.copy())], ["id", "line", "key", "size", *BUCKETS])
+                 pa.array(whole.view(np.int64)), pa.array(block.counts[some]),
+                 *map(pa.array, anchor_buckets(block)[some].T.copy())], ["id", "line", "key", "size", *BUCKETS])
 
 
 def word_letters(block: WordBlock) -> list[str]:
@@ -150,7 +157,8 @@ def similar_lines(texts: DataFrame, lines: DataFrame, similarity: float = SIMILA
     ``lines`` has one row ``key, size, first`` and ``BUCKETS`` for each distinct line, where
     ``size`` counts its words and ``first`` names a text and the line's number in it.
     """
-    buckets = lines.select(F.explode(F.array(*BUCKETS)).alias("bucket"), F.col("key").alias("id"), "size")
+    long = lines.where(F.col("size") * (1 - similarity) >= 1 - 1e-9)  # one edit is too many for a shorter line
+    buckets = long.select(F.explode(F.array(*BUCKETS)).alias("bucket"), F.col("key").alias("id"), "size")
     buckets = pinned(in_company(buckets))
     wanted = lines.select("key", "first").join(buckets.select(F.col("id").alias("key")).distinct(), "key")
     places = wanted.groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "key")).alias("wanted"))
@@ -172,8 +180,8 @@ def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> D
     """Keep one occurrence of each group of equal or similar lines.
 
     ``docs`` has ``doc_id, text``. Returns ``id, text, n_removed`` for every
-    row; the first occurrence by id and line number stays. Lines of fewer than
-    ``LEAST_WORDS`` words stay too. Null texts stay null, and a text may become
+    row; the first occurrence by id and line number stays. Blank lines stay too.
+    Null texts stay null, and a text may become
     empty. Ids must be unique and not null.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))

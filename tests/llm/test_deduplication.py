@@ -105,11 +105,18 @@ def test_one_occurrence_of_similar_lines_stays(texts):
     close = line.replace(line.split()[50], "other")
     rows = [f"{line}\nshort line", f"{line.upper()}!\nshort line", f"own words of this text alone\n{close}", None, "", line]
     found = {r["id"]: (r["text"], r["n_removed"]) for r in line_dedup.without_repeated_lines(texts(rows)).collect()}
-    assert found[0] == (rows[0], 0) and found[1] == ("short line", 1) and found[5] == ("", 1)
+    assert found[0] == (rows[0], 0) and found[1] == ("", 2) and found[5] == ("", 1)
     assert found[3] == (None, 0) and found[4] == ("", 0)
     assert found[2][0].startswith("own words of this text alone")
 
 
+def test_short_lines_and_lines_without_spaces_repeat_too(texts):
+    chinese = "春眠不觉晓处处闻啼鸟夜来风雨声花落知多少"
+    rows = ["All rights reserved.\n\n* * *\nhindi कि", f"all rights reserved\n\n* * *\n* *\n\u00a0\nhindi की\n{chinese}", f"\u00a0\n{chinese}", chinese.replace("风", "雷")]
+    found = {r["id"]: (r["text"], r["n_removed"]) for r in line_dedup.without_repeated_lines(texts(rows)).collect()}
+    assert found == {0: (rows[0], 0), 1: (f"\n* *\n\u00a0\nhindi की\n{chinese}", 2), 2: ("\u00a0", 1), 3: ("", 1)}
+
+
 @pytest.mark.parametrize("words", [10, 20, 50])
 def test_lines_that_differ_in_a_fifth_of_their_words_are_found(texts, words):
     draw, rows = random.Random(words), []
