@@ -67,6 +67,20 @@ def test_held_out_labels(spark, mid_dir):
     assert held_out[held_out.quality == 1].kept.mean() > 0.97 and held_out[held_out.quality == 0].kept.mean() < 0.1
 
 
+def test_words_in_senseless_order_are_more_surprising(texts):
+    draw = random.Random(8)
+    follows = [draw.sample(range(300), 3) for _ in range(300)]  # made-up language: three words may follow each
+    rows = []
+    for _ in range(120):
+        words = [draw.randrange(300)]
+        while len(words) < 80:
+            words.append(draw.choice(follows[words[-1]]))
+        rows.append([f"{chr(97 + w % 26)}{chr(97 + w // 26)}o" for w in words])
+    docs = texts([" ".join(w) for w in rows] + [" ".join(draw.sample(w, len(w))) for w in rows])
+    found = {r["doc_id"]: r for r in quality_model.rated(docs, docs.where("doc_id < 120").select("doc_id")).collect()}
+    assert all(found[i]["kept"] and not found[i + 120]["kept"] for i in range(120))
+
+
 def test_packing_round_trip(texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     draw = random.Random(2)
