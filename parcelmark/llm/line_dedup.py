@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmark.llm.groups import groups_by_bucket, in_company, joined_groups
-from parcelmark.llm.ordering import pinned
+from parcelmark.llm.ordering import pinned, with_row_key
 from parcelmark.llm.words import WordBlock, mix, run_hashes, step, word_blocks
 
 SIMILARITY = 0.8      # 1 - edit distance / words of the longer line
@@ -206,6 +206,7 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines removed from ``text`` and ``n_chars`` counted anew."""
-    left = without_repeated_lines(docs).select(F.col("id").alias("doc_id"), F.col("text").alias("_text"))
+    rows = with_row_key(docs)
+    left = without_repeated_lines(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("id").alias("_row"), F.col("text").alias("_text"))
     new = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
-    return docs.drop("text").join(left, "doc_id").select(*[new.get(c, F.col(c)).alias(c) if c in new else F.col(c) for c in docs.columns])
+    return rows.drop("text").join(left, "_row").select(*[new.get(c, F.col(c)).alias(c) if c in new else F.col(c) for c in docs.columns])

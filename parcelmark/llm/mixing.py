@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelmark.llm.ordering import pinned
+from parcelmark.llm.ordering import pinned, with_row_key
 
 SPACES = r"[\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
@@ -163,11 +163,13 @@ def mix_sources(docs: DataFrame, depth: int = 3, seed: int = 11) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as it is taken, shard after shard.
 
     ``docs`` has ``doc_id, source, text`` and any other columns, which are
-    returned alone. Sizes are words; a null text has none and isn't taken.
+    returned alone. Sizes are words; a null text has none and isn't taken. Rows are
+    drawn by their place in ``docs``, as ids may be null or repeated.
     """
-    quotas, planned = plan_mix(docs.select(F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size")), seed)
+    rows = with_row_key(docs)
+    quotas, planned = plan_mix(rows.select(F.col("_row").alias("id"), "source", word_count(F.col("text")).alias("size")), seed)
     drawn = draw_mix(quotas, planned, depth, seed).select(F.col("id").alias("_id"), F.col("shard").alias("_shard"), F.col("place").alias("_place"))
-    return (docs.join(drawn, docs["doc_id"] == drawn["_id"])
+    return (rows.join(drawn, rows["_row"] == drawn["_id"])
             .repartitionByRange("_shard", "_place").sortWithinPartitions("_shard", "_place").select(*docs.columns))
 
 

@@ -36,6 +36,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` with a unique number ``_row`` for each row, pinned so that a row keeps it.
+
+    For joins of a table with what was found out about its rows, where ids may
+    be null or repeated.
+    """
+    return pinned(df.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def with_position(df: DataFrame, *order: str | Column, name: str = "position") -> DataFrame:
     """Add each row's rank from 0 in ``order``, which must be a total order.
 

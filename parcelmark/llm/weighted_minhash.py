@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmark.llm.groups import groups_by_bucket, in_company, joined_groups
-from parcelmark.llm.ordering import pinned
+from parcelmark.llm.ordering import pinned, with_row_key
 from parcelmark.llm.words import WordBlock, mix, run_hashes, step, word_blocks
 
 SHINGLE = 5
@@ -188,5 +188,6 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` without all but the first document of each group of near copies."""
-    kept = near_duplicates(docs).where("id = group_id").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    rows = with_row_key(docs)
+    kept = near_duplicates(rows, id_col="_row").where("id = group_id").select(F.col("id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

@@ -3,12 +3,13 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from parcelmark.llm import hilbert_shards, mixing, packing, quality_model, secret_scan
+from parcelmark.llm import hilbert_shards, line_dedup, mixing, packing, quality_model, secret_scan, weighted_minhash
 
 KEY = "q7Zt0LxV4mWc9RbN2yKd8HsP"  # made up for the test
 
@@ -81,6 +82,20 @@ def test_words_in_senseless_order_are_more_surprising(texts):
     assert all(found[i]["kept"] and not found[i + 120]["kept"] for i in range(120))
 
 
+def test_stages_keep_rows_with_null_or_repeated_ids(spark):
+    draw = random.Random(3)
+    own = [" ".join(f"w{draw.randrange(5000)}" for _ in range(40)) for _ in range(3)]
+    rows = [(None, own[0]), (None, own[1]), (7, own[2]), (7, own[2])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    pairs = lambda df: Counter((r["doc_id"], r["text"]) for r in df.collect())
+    odd = docs.where("doc_id = 7").union(docs.where("doc_id = 7").limit(1).selectExpr("null", "text", "lang", "source", "n_chars"))
+    odd = odd.union(spark.createDataFrame([(None, "#@ %$ ^& *( " * 20, "en", "s", 240)], docs.schema))  # made-up junk
+    assert pairs(quality_model.good_documents(odd, docs.where("doc_id = 7").select("doc_id"))) == Counter([*rows[2:], (None, own[2])])
+    assert pairs(line_dedup.deduplicated_lines(docs)) == Counter([*rows[:3], (7, "")])
+    assert pairs(weighted_minhash.one_of_each_group(docs)) == Counter(rows[:3])
+    assert pairs(mixing.mix_sources(docs)) == Counter(rows)
+
+
 def test_packing_round_trip(texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     draw = random.Random(2)
