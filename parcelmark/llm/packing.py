@@ -15,54 +15,20 @@ from __future__ import annotations
 
 import bisect
 import os
-import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from parcelmark.llm.ordering import with_position
+from parcelmark.llm.token_ids import byte_level_ids
 
 CAPACITY = 2048
 END_ID = 0
-CACHED_WORDS = 400_000
-BARE_SPACE = re.compile(r" (?:\s|$)")
-
-
-class WordIds(dict):
-    """Ids of words as little-endian bytes; the first ``CACHED_WORDS`` seen are kept."""
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(self) < CACHED_WORDS:
-            self[word] = ids
-        return ids
-
-    def of_text(self, text: str) -> bytes:
-        """Ids of a whole text. Byte-level BPE never joins what a space before a
-        word divides, so words are encoded apart; texts where a space precedes
-        white space or the end are encoded whole."""
-        if BARE_SPACE.search(text):
-            return self.encode(text)
-        head, *words = text.split(" ")
-        return b"".join([self.encode(head), *map(self.__getitem__, words)])
-
-
-@lru_cache(maxsize=2)
-def _word_ids(path: str) -> WordIds:
-    return WordIds(path)
 
 
 def piece_bounds(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -80,14 +46,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(tokenizer_path)
+        tokens = byte_level_ids(tokenizer_path)
         end = np.array([END_ID], "<u4").tobytes()
         names = ["doc_id", "piece", "start", "length", "ids_crc32"]
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids = words.of_text(text.as_py() or "") + end
+                ids = tokens.encode(text.as_py() or "").astype("<u4").tobytes() + end
                 rows += [(key.as_py(), k, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
                          for k, (a, b) in enumerate(piece_bounds(len(ids) // 4, capacity))]
             columns = zip(*rows, strict=True) if rows else [[] for _ in names]
