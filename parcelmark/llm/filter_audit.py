@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelmark.llm.ordering import pinned
 from parcelmark.llm.words import WordBlock, mix, word_blocks
 
 FILTERS = "ABCDE"
@@ -68,7 +69,7 @@ def failed_filters(docs: DataFrame) -> DataFrame:
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(text, F.col("doc_id").cast("long"), F.coalesce(F.col("source").cast("string"), F.lit("")), F.unhex(F.sha2(text, 256)))
-    rows = rows.mapInArrow(measure, "doc_id long, part string, digest binary, failed int")
+    rows = pinned(rows.mapInArrow(measure, "doc_id long, part string, digest binary, failed int"))
     first = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
     first = first.select(F.col("digest").alias("d"), F.col("doc_id").alias("i"), "first")
     repeats = F.col("first").isNull()
