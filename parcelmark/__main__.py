@@ -5,8 +5,9 @@
 
 With ``--out`` the result is written as Parquet (replacing that folder);
 otherwise up to ``--show`` rows are printed. ``--list`` prints the names. With
-``--store``, runs build up one quality history. A failed quality gate makes the
-exit code 1, after everything is saved.
+``--store``, runs build up one quality history, or one store of the sales feed, which
+``--since`` and ``--full`` reload from a date or whole. The exit code of a quality run is 1
+when a check fails, after everything is saved.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=50, help="rows to print without --out")
     parser.add_argument("--store", help="lasting folder for snapshots and the quality history")
+    parser.add_argument("--since", help="take feed rows from this date on (yyyy-MM-dd)")
+    parser.add_argument("--full", action="store_true", default=None, help="replace the stored feed")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list job and query names")
     args = parser.parse_args(argv)
@@ -41,14 +44,16 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a known name and a source directory (see --list)")
     spark = get_session(args.master)
     job = getattr(catalog, args.name)
-    if args.store and "store_dir" not in inspect.signature(job).parameters:
-        parser.error(f"{args.name} keeps nothing in a store")
-    df = job(spark, args.source_dir, store_dir=args.store) if args.store else job(spark, args.source_dir)
+    given = {k: v for k, v in {"store_dir": args.store, "since": args.since, "full": args.full}.items() if v is not None}
+    unknown = given.keys() - inspect.signature(job).parameters.keys()
+    if unknown:
+        parser.error(f"{args.name} doesn't take {', '.join(sorted(unknown))}")
+    df = job(spark, args.source_dir, **given)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
-    return int("gate" in df.columns and not df.where("gate = 'failed'").isEmpty())
+    return int(args.name in catalog.GATED and not df.where("status = 'FAIL'").isEmpty())
 
 
 if __name__ == "__main__":

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmark.errors import QualityGateError
-from parcelmark.operators import checks, guards, scoring, timeseries
+from parcelmark.operators import checks, clean, guards, scoring, timeseries
 from parcelmark.plans import analysis, dashboard, feed, feed_pages, ingest, property_sales, quality, vendor
 from parcelmark.plans.derived import Derived
 from parcelmark.session import new_workspace
+from parcelmark.sources.feed_store import FeedStore
 from parcelmark.sources.store import QualityHistory, SnapshotStore
 from parcelmark.sources.tables import read_table, table_path
 from parcelmark.streaming import feed_stream
@@ -71,6 +72,9 @@ def _saved_run(spark: SparkSession, source_dir: str, store_dir: str | None) -> s
     return scoring.save_run(history, checks.standard_checks(tables), tables["pipeline_meta"])
 
 
+# jobs whose command fails, after everything is saved, when a check has the status FAIL
+GATED = frozenset({"run_quality_suite", "nightly_refresh"})
+
 RESULT_COLUMNS = ["run_id", "check_id", "table_name", "dimension", "severity", "rows_checked",
                   "rows_failed", "pass_rate", "threshold", "status"]
 
@@ -162,10 +166,17 @@ def returns_warmup_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- feed jobs
 
-def feed_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _d(spark, source_dir)
-    target = f"{new_workspace(spark, 'feed')}/store"
-    return feed.incremental_merge(d.raw.sales_feed, None, target)
+def feed_incremental_merge(spark: SparkSession, source_dir: str, store_dir: str | None = None,
+                           since: str | None = None, full: bool = False) -> DataFrame:
+    """Add the feed to the store in ``store_dir``, or to a new one, and return what is stored then."""
+    store = FeedStore(spark, store_dir or new_workspace(spark, "feed"))
+    return feed.merge_batch(store, _d(spark, source_dir).raw.sales_feed, since, full)
+
+
+def feed_scheduled_pulls(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Add the feed's daily pulls in turn to the store in ``store_dir``, or to a new one."""
+    store = FeedStore(spark, store_dir or new_workspace(spark, "feed-pulls"))
+    return feed.scheduled_pulls(store, _d(spark, source_dir).raw.sales_feed)
 
 
 def feed_resume_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -225,6 +236,24 @@ def coverage_weighted_index(spark: SparkSession, source_dir: str) -> DataFrame:
     return property_sales.coverage_weighted_index(d.sales, d.raw.rolling_sales)
 
 
+def estimate_sale_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return property_sales.estimate_sale_values(_d(spark, source_dir).pin("sales").sales)
+
+
+def verify_extreme_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _d(spark, source_dir)
+    return vendor.verify_extreme_moves(d.returns, vendor.vendor_prices(read_table(spark, source_dir, "bar_lines")),
+                                       d.companies, d.raw.market_events)
+
+
+def market_lead_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Over all months from the start of the analysis window on, with the sales of both sources."""
+    d = _d(spark, source_dir)
+    sales = property_sales.combined_sales(d.sales, feed.merge_feed(None, feed.clean_feed(d.raw.sales_feed)))
+    bars = ingest.bars_with_ticker(d.raw.price_bars).where(F.col("date") >= F.to_date(F.lit(clean.ANALYSIS_START)))
+    return analysis.market_lead_lag(bars, sales)
+
+
 # --------------------------------------------------------------- time series
 
 def relative_volume(spark: SparkSession, source_dir: str) -> DataFrame:

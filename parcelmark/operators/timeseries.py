@@ -128,23 +128,27 @@ def basket_correlation(returns: DataFrame, basket: Sequence[str] = BASKET, key:
             .select("x_ticker", "y_ticker", "corr"))
 
 
-def robust_z(df: DataFrame, keys: str | Sequence[str], value: str,
-             name: str = "robust_z") -> DataFrame:
-    """``(x - median) / (1.4826 * MAD)`` per group over non-null values.
+def robust_scale(df: DataFrame, keys: str | Sequence[str], value: str) -> DataFrame:
+    """Rows with a value, and their group's ``median`` and ``mad`` (median absolute deviation).
 
-    Every row of a group scores 0 when its MAD is 0. Medians are exact
-    (``percentile`` interpolates between the middle values). Both run as
+    Medians are exact (``percentile`` interpolates between the middle values). Both run as
     window aggregates over the same partitioning, so the data is shuffled once
     and each group (one series, bounded by its length) is buffered in one task.
     """
-    ks = [keys] if isinstance(keys, str) else list(keys)
-    w = Window.partitionBy(*ks)
-    present = df.where(F.col(value).isNotNull())
-    med = present.withColumn("_m", F.percentile(value, 0.5).over(w))
-    dev = med.withColumn("_mad", F.percentile(F.abs(F.col(value) - F.col("_m")), 0.5).over(w))
-    z = F.when(F.col("_mad") == 0, F.lit(0.0)).otherwise(
-        (F.col(value) - F.col("_m")) / (F.lit(1.4826) * F.col("_mad")))
-    return dev.withColumn(name, z).drop("_m", "_mad")
+    w = Window.partitionBy(*([keys] if isinstance(keys, str) else keys))
+    med = df.where(F.col(value).isNotNull()).withColumn("median", F.percentile(value, 0.5).over(w))
+    return med.withColumn("mad", F.percentile(F.abs(F.col(value) - F.col("median")), 0.5).over(w))
+
+
+def robust_score(value: str) -> Column:
+    """``(x - median) / (1.4826 * MAD)`` by the columns of :func:`robust_scale`, 0 when the MAD is 0."""
+    return F.when(F.col("mad") == 0, F.lit(0.0)).otherwise((F.col(value) - F.col("median")) / (F.lit(1.4826) * F.col("mad")))
+
+
+def robust_z(df: DataFrame, keys: str | Sequence[str], value: str,
+             name: str = "robust_z") -> DataFrame:
+    """The robust score of each non-null value within its own group."""
+    return robust_scale(df, keys, value).withColumn(name, robust_score(value)).drop("median", "mad")
 
 
 def trailing_mean(value: str, n: int, key: str = "ticker", order: str = "date") -> Column:

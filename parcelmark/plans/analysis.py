@@ -251,6 +251,33 @@ def change_correlation(prices: DataFrame, sales: DataFrame, clean: DataFrame,
     return agg.select(F.inline(rows))
 
 
+def _monthly_changes(monthly: DataFrame, name: str) -> DataFrame:
+    """``n, <name>``: change of a ``month, v`` series from the calendar month before; a gap has none."""
+    number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    now = monthly.select(number.alias("n"), "v")
+    before = now.select((F.col("n") + 1).alias("n"), F.col("v").alias("_before"))
+    return now.join(before, "n").select("n", (ratio("v", "_before") - 1.0).alias(name)).where(F.col(name).isNotNull())
+
+
+def market_lead_lag(prices: DataFrame, sales: DataFrame, basket: Sequence[str] = BASKET, max_lag: int = 3) -> DataFrame:
+    """Correlation of the basket's monthly change with the change in property prices ``lag`` months later.
+
+    A high value at a positive lag means that stocks move first. Each series has at most one
+    row per month after the first aggregate, and months pair by the calendar, so a missing
+    month drops its pairs instead of joining months further apart. ``prices`` and ``sales`` may
+    reach as far as there is data.
+    """
+    closes = prices.where(F.col("ticker").isin(list(basket)) & F.col("close").isNotNull()).select("ticker", "date", "close").distinct()
+    stocks = _monthly_changes(basket_monthly_close(closes, basket), "b")
+    homes = _monthly_changes(monthly_psf(sales), "p").withColumnRenamed("n", "_n")
+    lags = sales.sparkSession.range(-max_lag, max_lag + 1).select(F.col("id").cast("int").alias("lag"))
+    pairs = (stocks.withColumn("lag", F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))))
+             .join(homes, F.col("n") + F.col("lag") == F.col("_n")).groupBy("lag")
+             .agg(F.count("*").alias("months"), pearson("b", "p").alias("r")))
+    return (lags.join(pairs, "lag", "left").select("lag", F.coalesce("months", F.lit(0)).cast("long").alias("months"), rnd("r", 2).alias("correlation"))
+            .orderBy("lag"))
+
+
 def period_returns(prices: DataFrame, companies: DataFrame, periods: DataFrame,
                    sectors: Sequence[str] = ("Real Estate", "Financials")) -> DataFrame:
     """Mean start-to-end close return per sector over named report periods.

@@ -8,6 +8,7 @@ replayed batch changes nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,7 @@ from parcelmark.functions import (
 from parcelmark.operators import clean, guards
 from parcelmark.session import shared_root
 from parcelmark.operators.ordered import max_of_strictly_earlier
-
-FEED_KEY = ("borough", "neighborhood", "sale_date", "sale_price", "gross_sqft")
-
+from parcelmark.sources.feed_store import FEED_KEY, FeedStore
 
 def feed_sale_date(c: Column | str = "sale_date") -> Column:
     """The date of an API sale: its first 10 characters, NULL when unreadable."""
@@ -128,6 +127,58 @@ def incremental_merge(feed: DataFrame, stored: DataFrame | None, target: str,
     return merged.sparkSession.read.schema(schemas.FEED_SALES).parquet(target)
 
 
+def merge_batch(store: FeedStore, feed: DataFrame, since: str | None = None, full: bool = False) -> DataFrame:
+    """Clean one pulled batch, add it to the lasting store and return the stored sales.
+
+    Rows dated before the resume date are ignored: none if ``full``, which also replaces what
+    was stored, else ``since``, else the newest stored sale. A batch without such rows leaves
+    the store unchanged; one of which no row survives cleaning, or whose rows lack a required
+    field, fails and leaves it unchanged too.
+    """
+    newest = None if full else since or store.newest_sale
+    pulled = resume_rows(feed, None, since=str(newest) if newest else None)
+    shared_root(feed.sparkSession)
+    batch = clean_feed(pulled).withColumn("pull_day", F.lit(None).cast("date")).checkpoint()
+    taken = pulled.count()
+    if check_feed(batch, least=min(taken, 1)):
+        resumed = F.to_date(F.lit(str(newest))) if newest else F.lit(None).cast("date")
+        fetched, resume = feed.agg(F.count("*"), F.max(resumed)).first()
+        store.add(batch, [{"pull_day": None, "resume_date": resume, "fetched": fetched, "skipped": fetched - taken}], full)
+    return store.sales()
+
+
+def scheduled_pulls(store: FeedStore, feed: DataFrame, min_price: float = clean.MIN_SALE_PRICE) -> DataFrame:
+    """Add the daily pulls in ``feed`` to the store in turn, and return what each one did.
+
+    A pull is all rows fetched on one UTC day. It resumes from the newest sale stored before
+    it and adds nothing if none of its sales survives or one lacks a required field. Whether
+    a pull succeeds, and up to which date, follows from three figures of each pull, so the
+    outcome of any number of pulls is worked out first and their rows are added in one merge:
+    running them one by one gives the same store and log. Returns ``pull_day, resume_date,
+    fetched, skipped, added, stored`` for the pulls of this call.
+    """
+    spark = feed.sparkSession
+    shared_root(spark)
+    rows = coerced_feed(feed).withColumn("pull_day", utc_date("fetched_at")).checkpoint()
+    market = (F.col("sale_price") >= F.lit(min_price)) & (F.col("gross_sqft") > 0)
+    dated = lambda *more: F.max(F.when(reduce(lambda x, y: x & y, more, market), F.col("sale_date")))
+    figures = rows.groupBy("pull_day").agg(
+        dated().alias("newest"), dated(F.col("borough").isNull()).alias("faulty"),
+        F.coalesce(F.bool_or(market & F.col("sale_date").isNull()), F.lit(False)).alias("undated")).orderBy("pull_day").collect()  # one row a day
+    newest, outcomes = store.newest_sale, []
+    for pull in figures:
+        reaches = lambda day: day is not None and (newest is None or day >= newest)
+        succeeds = reaches(pull["newest"]) and not reaches(pull["faulty"]) and not (newest is None and pull["undated"])
+        outcomes.append((pull["pull_day"], newest, succeeds))
+        newest = pull["newest"] if succeeds else newest
+    planned = spark.createDataFrame(outcomes, "day date, resume_date date, succeeds boolean")
+    rows = rows.join(F.broadcast(planned), F.col("pull_day").eqNullSafe(F.col("day")))
+    before = F.coalesce(F.col("sale_date") < F.col("resume_date"), F.lit(False))
+    pulls = rows.groupBy("pull_day", "resume_date").agg(F.count("*").alias("fetched"), F.count_if(before).alias("skipped")).orderBy("pull_day").collect()  # one row a day
+    store.add(rows.where(market & F.col("succeeds") & ~before & F.col("sale_date").isNotNull()), [r.asDict() for r in pulls])
+    return store.last_pulls()
+
+
 def late_arrivals(feed: DataFrame) -> DataFrame:
     """Per pull day: rows fetched, rows dated before what earlier pulls reached, and max lag.
 
@@ -171,7 +222,6 @@ def monthly_feed_volume(store: DataFrame) -> DataFrame:
 
 __all__ = [
     "FEED_KEY", "check_feed", "clean_feed", "coerced_feed", "feed_drop_reasons",
-    "incremental_merge", "late_arrivals", "merge_feed", "month_revisions", "monthly_feed_volume",
-    "resume_mark",
-    "resume_rows",
+    "incremental_merge", "late_arrivals", "merge_batch", "merge_feed", "month_revisions", "monthly_feed_volume",
+    "resume_mark", "resume_rows", "scheduled_pulls",
 ]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelmark.functions import decode_borough, month_of, ratio, round_half_away
+from parcelmark.operators.regression import with_least_squares
 from parcelmark.plans.analysis import monthly_psf, rebased
 from parcelmark.plans.feed import FEED_KEY
 
@@ -59,3 +60,18 @@ def coverage_weighted_index(sales: DataFrame, rolling_sales: DataFrame) -> DataF
             .select("month", F.coalesce("boroughs", F.lit(0).cast("long")).alias("boroughs"),
                     round_half_away("plain", 1).alias("plain_index"), round_half_away("index", 1).alias("weighted_index"))
             .orderBy("month"))
+
+
+def estimate_sale_values(sales: DataFrame) -> DataFrame:
+    """What buildings like each sold one sell for, by a price model of all sales with a known year built.
+
+    The model explains the logarithm of the price by the logarithm of the area, the age at
+    sale, the borough and the building class. ``price_ratio`` is the price over the expected
+    one. A sale without a date has no age, so it plays no part in the fit and gets nulls.
+    """
+    built = sales.where("year_built > 1800").select(
+        "sale_id", "sale_price", "borough", "building_class_category", F.log10("sale_price").alias("_price"),
+        F.log10("gross_sqft").alias("_area"), (F.year("sale_date") - F.col("year_built")).cast("double").alias("_age"))
+    fitted = with_least_squares(built, "_price", ["_area", "_age"], ["borough", "building_class_category"], "_fit")
+    expected = F.pow(F.lit(10.0), F.col("_fit"))
+    return fitted.select("sale_id", "sale_price", expected.alias("expected_price"), (F.col("sale_price") / expected).alias("price_ratio"))
