@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelmark.errors import QualityGateError
 from parcelmark.operators import checks, clean, guards, scoring, timeseries
-from parcelmark.plans import analysis, dashboard, feed, feed_pages, ingest, property_sales, quality, vendor
+from parcelmark.plans import analysis, backfill, dashboard, feed, feed_pages, ingest, property_sales, quality, vendor
 from parcelmark.plans.derived import Derived
 from parcelmark.session import new_workspace
 from parcelmark.sources.feed_store import FeedStore
@@ -114,6 +114,13 @@ def nightly_refresh(spark: SparkSession, source_dir: str, store_dir: str | None
     return run.results.select(*RESULT_COLUMNS, F.lit(gate).alias("gate"))
 
 
+def quality_history_backfill(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rebuild the quality history of the analysis year, one run for each month end, in ``store_dir`` or a new folder."""
+    d = _d(spark, source_dir)
+    history = QualityHistory(spark, f"{store_dir or new_workspace(spark, 'backfill')}/history")
+    return backfill.backfill_history(history, d.raw.price_bars, d.raw.issuers, d.raw.numbered_sales)
+
+
 def quality_run_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """What remediation changes in the scorecard.
 

@@ -3,8 +3,8 @@
 A check maps tables to a population (a one-row count) and exception rows
 ``(record_key, value, order_value)``; the population is what the pass rate
 is measured against. Checks are built lazily: nothing runs until a result is
-counted or written. Row-level checks on one table are a single filter, so a
-run scans each table once per check without any Python in the loop.
+counted or written. A check that looks at single rows names its rule, so that a
+run can apply all rules of a table in one scan (:func:`row_exceptions`).
 """
 
 from __future__ import annotations
@@ -43,12 +43,26 @@ class CheckSpec:
     threshold: float = 1.0
 
 
+@dataclass(frozen=True)
+class RowRule:
+    """Which rows of a table fail a check, and how they are reported."""
+    fails: Column
+    key: Column
+    value: Column
+
+
 @dataclass
 class CheckOutcome:
-    """A check's population (one row, column ``n``) and its exception rows."""
+    """A check's population (one row, column ``n``) and its exception rows.
+
+    ``rows_of`` is the table, if all its rows are the population, and ``rule`` tells how
+    a check of single rows judges them.
+    """
     spec: CheckSpec
     population: DataFrame
     exceptions: DataFrame
+    rows_of: DataFrame | None = None
+    rule: RowRule | None = None
 
 
 def _count(df: DataFrame) -> DataFrame:
@@ -56,12 +70,28 @@ def _count(df: DataFrame) -> DataFrame:
 
 
 def _exceptions(df: DataFrame, key: Column, value: Column,
-                order_value: Column | None = None) -> DataFrame:
-    return df.select(key.cast("string").alias("record_key"), value.cast("string").alias("value"),
+                order_value: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    return df.select(*keep, key.cast("string").alias("record_key"), value.cast("string").alias("value"),
                      (order_value if order_value is not None else F.lit(None)).cast("double")
                      .alias("order_value"))
 
 
+def _every_row(spec: CheckSpec, df: DataFrame, exceptions: DataFrame) -> CheckOutcome:
+    return CheckOutcome(spec, _count(df), exceptions, df)
+
+
+def _row_check(spec: CheckSpec, df: DataFrame, fails: Column, key: Column, value: Column) -> CheckOutcome:
+    return CheckOutcome(spec, _count(df), _exceptions(df.where(fails), key, value), df, RowRule(fails, key, value))
+
+
+def row_exceptions(df: DataFrame, outcomes: Sequence[CheckOutcome], keep: Sequence[str] = ()) -> DataFrame:
+    """Exceptions of all row checks of one table, with their ``check_id``, from a single scan."""
+    failed = [F.when(o.rule.fails, F.struct(
+        F.lit(o.spec.check_id).alias("check_id"), o.rule.key.cast("string").alias("record_key"),
+        o.rule.value.cast("string").alias("value"), F.lit(None).cast("double").alias("order_value"))) for o in outcomes]
+    return df.select(*keep, F.inline(F.array_compact(F.array(*failed))))
+
+
 def _copies(n: Column) -> Column:
     return F.concat(n.cast("string"), F.lit(" copies"))
 
@@ -76,8 +106,7 @@ def check_price_required(prices: DataFrame) -> CheckOutcome:
     cond = None
     for c in ("open", "high", "low", "close", "volume"):
         cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
-    exc = _exceptions(prices.where(cond), price_key(), F.lit("null price or volume"))
-    return CheckOutcome(PRICE_REQUIRED, _count(prices), exc)
+    return _row_check(PRICE_REQUIRED, prices, cond, price_key(), F.lit("null price or volume"))
 
 
 FULL_CALENDAR = CheckSpec("prices.full_trading_calendar", "daily_prices", "completeness",
@@ -132,7 +161,7 @@ def check_ohlc(prices: DataFrame) -> CheckOutcome:
     bad = (lo <= 0) | (both & (lo > F.least(o, c))) | (both & (h < F.greatest(o, c)))
     value = F.format_string("O=%s H=%s L=%s C=%s", *[fixed(x, 2, null_as_zero=True)
                                                       for x in (o, h, lo, c)])
-    return CheckOutcome(OHLC, _count(prices), _exceptions(prices.where(bad), price_key(), value))
+    return _row_check(OHLC, prices, bad, price_key(), value)
 
 
 VOLUME_POSITIVE = CheckSpec("prices.volume_positive", "daily_prices", "validity", "warning",
@@ -140,8 +169,7 @@ VOLUME_POSITIVE = CheckSpec("prices.volume_positive", "daily_prices", "validity"
 
 
 def check_volume_positive(prices: DataFrame) -> CheckOutcome:
-    exc = _exceptions(prices.where(F.col("volume") <= 0), price_key(), integer_text("volume"))
-    return CheckOutcome(VOLUME_POSITIVE, _count(prices), exc)
+    return _row_check(VOLUME_POSITIVE, prices, F.col("volume") <= 0, price_key(), integer_text("volume"))
 
 
 PRICE_UNIQUE = CheckSpec("prices.unique_ticker_date", "daily_prices", "uniqueness", "critical",
@@ -152,7 +180,7 @@ def check_price_unique(prices: DataFrame) -> CheckOutcome:
     rep = (prices.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > 1))
     exc = _exceptions(rep, price_key(), _copies(F.col("_n")))
-    return CheckOutcome(PRICE_UNIQUE, _count(prices), exc)
+    return _every_row(PRICE_UNIQUE, prices, exc)
 
 
 TICKER_REFERENCE = CheckSpec("prices.ticker_in_companies", "daily_prices", "consistency",
@@ -178,8 +206,7 @@ def check_returns_reconcile(returns: DataFrame, prices: DataFrame,
     s, e = F.col("daily_return"), F.col("_expected")
     bad = (F.abs(s - e) > tolerance) | (s.isNull() != e.isNull())
     value = F.format_string("stored=%s expected=%s", fixed(s, 6, True), fixed(e, 6, True))
-    return CheckOutcome(RETURNS_RECONCILE, _count(returns),
-                        _exceptions(joined.where(bad), price_key(), value))
+    return _every_row(RETURNS_RECONCILE, returns, _exceptions(joined.where(bad), price_key(), value))
 
 
 # ------------------------------------------------------------------- sales
@@ -192,8 +219,7 @@ def check_sales_required(sales: DataFrame) -> CheckOutcome:
     cond = None
     for c in ("borough", "block", "lot", "sale_date", "sale_price", "gross_sqft"):
         cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
-    exc = _exceptions(sales.where(cond), F.col("sale_id"), F.lit("null required field"))
-    return CheckOutcome(SALES_REQUIRED, _count(sales), exc)
+    return _row_check(SALES_REQUIRED, sales, cond, F.col("sale_id"), F.lit("null required field"))
 
 
 SALES_VALUES = CheckSpec("sales.valid_values", "nyc_property_sales", "validity", "critical",
@@ -205,8 +231,7 @@ def check_sales_values(sales: DataFrame, min_price: float = MIN_SALE_PRICE) -> C
     bad = (~b.isin(list(BOROUGHS.values()))) | (p < F.lit(min_price)) | (a <= 0)
     value = F.format_string("%s | $%s | %s sqft", F.coalesce(b, F.lit("")),
                             fixed(p, 0, True), fixed(a, 0, True))
-    return CheckOutcome(SALES_VALUES, _count(sales),
-                        _exceptions(sales.where(bad), F.col("sale_id"), value))
+    return _row_check(SALES_VALUES, sales, bad, F.col("sale_id"), value)
 
 
 YEAR_BUILT = CheckSpec("sales.year_built_plausible", "nyc_property_sales", "validity", "warning",
@@ -216,8 +241,7 @@ YEAR_BUILT = CheckSpec("sales.year_built_plausible", "nyc_property_sales", "vali
 def check_year_built(sales: DataFrame) -> CheckOutcome:
     y = F.col("year_built")
     bad = y.isNull() | (y < 1800) | (y > F.year("sale_date"))
-    exc = _exceptions(sales.where(bad), F.col("sale_id"), integer_text(y))
-    return CheckOutcome(YEAR_BUILT, _count(sales), exc)
+    return _row_check(YEAR_BUILT, sales, bad, F.col("sale_id"), integer_text(y))
 
 
 SALES_UNIQUE = CheckSpec("sales.unique_natural_key", "nyc_property_sales", "uniqueness",
@@ -231,7 +255,7 @@ def check_sales_unique(sales: DataFrame) -> CheckOutcome:
                    F.coalesce(F.col("block").cast("string"), F.lit("")), F.lit("-"),
                    F.coalesce(F.col("lot").cast("string"), F.lit("")), F.lit(" "),
                    F.coalesce(iso_date("sale_date"), F.lit("")))
-    return CheckOutcome(SALES_UNIQUE, _count(sales), _exceptions(rep, key, _copies(F.col("_n"))))
+    return _every_row(SALES_UNIQUE, sales, _exceptions(rep, key, _copies(F.col("_n"))))
 
 
 # ------------------------------------------------------------------- cross
@@ -279,21 +303,26 @@ RETURN_OUTLIERS = CheckSpec("prices.return_outliers", "daily_returns", "accuracy
                             0.99)
 
 
-def return_outlier_rows(returns: DataFrame, z_limit: float = 5.0) -> DataFrame:
-    """Rows of the robust z-score with ``|z| > z_limit`` (ticker, date, daily_return, robust_z)."""
-    z = timeseries.robust_z(returns.select("ticker", "date", "daily_return"), "ticker",
+def return_outlier_rows(returns: DataFrame, z_limit: float = 5.0, within: Sequence[str] = ()) -> DataFrame:
+    """Rows of the robust z-score with ``|z| > z_limit`` (ticker, date, daily_return, robust_z).
+
+    Columns named in ``within`` hold several snapshots apart, each scored by itself.
+    """
+    z = timeseries.robust_z(returns.select(*within, "ticker", "date", "daily_return"), [*within, "ticker"],
                             "daily_return")
     return z.where(F.abs("robust_z") > z_limit)
 
 
-def check_return_outliers(returns: DataFrame, z_limit: float = 5.0) -> CheckOutcome:
-    rows = return_outlier_rows(returns, z_limit)
+def return_outlier_exceptions(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     value = F.concat(signed_fixed(F.col("daily_return") * 100.0, 2), F.lit("% (z="),
                      signed_fixed("robust_z", 1), F.lit(")"))
-    exc = _exceptions(rows, price_key(), value, F.abs("robust_z"))
+    return _exceptions(rows, price_key(), value, F.abs("robust_z"), keep)
+
+
+def check_return_outliers(returns: DataFrame, z_limit: float = 5.0) -> CheckOutcome:
     pop = returns.where(F.col("daily_return").isNotNull()).select(
         F.count(F.lit(1)).cast("long").alias("n"))
-    return CheckOutcome(RETURN_OUTLIERS, pop, exc)
+    return CheckOutcome(RETURN_OUTLIERS, pop, return_outlier_exceptions(return_outlier_rows(returns, z_limit)))
 
 
 PSF_OUTLIERS = CheckSpec("sales.price_per_sqft_outliers", "nyc_property_sales", "accuracy",
@@ -302,13 +331,13 @@ PSF_OUTLIERS = CheckSpec("sales.price_per_sqft_outliers", "nyc_property_sales",
 
 
 def psf_outlier_rows(sales: DataFrame, fence: float = 3.0, min_peers: int = 30,
-                     exact: bool = True, accuracy: int = 10_000) -> tuple[DataFrame, DataFrame]:
-    """Rows of peer groups of at least ``min_peers``, and those outside the fences.
+                     exact: bool = True, accuracy: int = 10_000, within: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Rows of peer groups of at least ``min_peers``, and exception rows of those outside the fences.
 
-    Peer groups are (borough, building_class_category), both present. Returns
-    ``(population_rows, outlier_rows)``; both carry ``psf``.
+    Peer groups are (borough, building_class_category), both present. Columns named in
+    ``within`` hold several snapshots apart, each with its own peer groups.
     """
-    keys = ["borough", "building_class_category"]
+    keys = [*within, "borough", "building_class_category"]
     x = sales.where(F.col("borough").isNotNull() & F.col("building_class_category").isNotNull()) \
         .select("sale_id", *keys, ratio("sale_price", "gross_sqft").alias("psf")) \
         .withColumn("_x", F.log10("psf"))
@@ -320,14 +349,13 @@ def psf_outlier_rows(sales: DataFrame, fence: float = 3.0, min_peers: int = 30,
     # one row per peer group: a bounded table next to the sales
     scored = x.join(F.broadcast(peers), keys)
     outliers = scored.where((F.col("_x") < F.col("_lo")) | (F.col("_x") > F.col("_hi")))
-    return scored, outliers
+    value = F.concat(F.lit("$"), grouped("psf", 2), F.lit("/sqft"))
+    return scored, _exceptions(outliers, F.col("sale_id"), value, F.col("psf"), within)
 
 
 def check_psf_outliers(sales: DataFrame, fence: float = 3.0, min_peers: int = 30,
                        exact: bool = True, accuracy: int = 10_000) -> CheckOutcome:
-    scored, outliers = psf_outlier_rows(sales, fence, min_peers, exact, accuracy)
-    value = F.concat(F.lit("$"), grouped("psf", 2), F.lit("/sqft"))
-    exc = _exceptions(outliers, F.col("sale_id"), value, F.col("psf"))
+    scored, exc = psf_outlier_rows(sales, fence, min_peers, exact, accuracy)
     return CheckOutcome(PSF_OUTLIERS, _count(scored), exc)
 
 
@@ -343,11 +371,15 @@ def check_borough_coverage(meta: DataFrame, sales: DataFrame,
         F.col("value").try_cast("long").alias("s"))
     kept = sales.groupBy("borough").agg(F.count(F.lit(1)).alias("k"))
     joined = src.join(kept, "borough", "left").withColumn("k", F.coalesce("k", F.lit(0)))
+    return CheckOutcome(BOROUGH_COVERAGE, _count(src), low_coverage(joined, min_share))
+
+
+def low_coverage(counts: DataFrame, min_share: float = 0.20, keep: Sequence[str] = ()) -> DataFrame:
+    """Exception rows of boroughs (``borough, s, k``) that keep ``k`` of ``s`` source rows, too few."""
     share = ratio("k", "s")
-    low = joined.where(share < min_share)
     value = F.format_string("%s of %s source records kept (%s%%)", grouped("k", 0),
                             grouped("s", 0), fixed(share * 100.0, 1))
-    return CheckOutcome(BOROUGH_COVERAGE, _count(src), _exceptions(low, F.col("borough"), value))
+    return _exceptions(counts.where(share < min_share), F.col("borough"), value, keep=keep)
 
 
 # ------------------------------------------------------------------ custom

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from parcelmark import schemas
 from parcelmark.errors import QualityGateError
-from parcelmark.operators.checks import RETURN_OUTLIERS, CheckOutcome, CheckSpec
+from parcelmark.operators.checks import RETURN_OUTLIERS, CheckOutcome, CheckSpec, row_exceptions
 from parcelmark.sources.store import QualityHistory
 
 
@@ -34,43 +35,58 @@ def status(rate: Column, threshold: Column, severity: Column) -> Column:
             .when(severity == "critical", F.lit("FAIL")).otherwise(F.lit("WARN")))
 
 
+def _by_table(outcomes: Iterable[CheckOutcome]) -> list[list[CheckOutcome]]:
+    """Checks of all rows of one table, together."""
+    tables: dict[int, list[CheckOutcome]] = {}
+    for o in outcomes:
+        tables.setdefault(id(o.rows_of), []).append(o)
+    return list(tables.values())
+
+
 def tagged_exceptions(outcomes: Sequence[CheckOutcome]) -> DataFrame:
-    frames = [o.exceptions.select(F.lit(o.spec.check_id).alias("check_id"), "record_key",
-                                  "value", "order_value") for o in outcomes]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """``check_id`` and the exception rows of all checks; row checks of one table share a scan."""
+    frames = [row_exceptions(some[0].rows_of, some) for some in _by_table(o for o in outcomes if o.rule)]
+    frames += [o.exceptions.select(F.lit(o.spec.check_id).alias("check_id"), "record_key",
+                                   "value", "order_value") for o in outcomes if not o.rule]
+    return reduce(DataFrame.unionByName, frames)
 
 
 def populations(outcomes: Sequence[CheckOutcome]) -> DataFrame:
-    frames = [o.population.select(F.lit(o.spec.check_id).alias("check_id"),
-                                  F.col("n").cast("long").alias("rows_checked"))
-              for o in outcomes]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """``check_id, rows_checked``; a table whose every row counts is counted once for all its checks."""
+    counts = [(some[0].population, some) for some in _by_table(o for o in outcomes if o.rows_of is not None)]
+    counts += [(o.population, [o]) for o in outcomes if o.rows_of is None]
+    frames = [n.select(F.explode(F.array(*[F.lit(o.spec.check_id) for o in some])).alias("check_id"), F.col("n").cast("long").alias("rows_checked"))
+              for n, some in counts]
+    return reduce(DataFrame.unionByName, frames)
 
 
-def score(run_id: int, specs: DataFrame, checked: DataFrame, exceptions: DataFrame) -> DataFrame:
-    """Results rows: specs with population and exception counts, pass rate and status.
+def score_runs(specs: DataFrame, checked: DataFrame, exceptions: DataFrame, runs: int) -> DataFrame:
+    """Results rows of runs 1 to ``runs``: specs with population and exception counts, pass rate and status.
 
-    ``checked`` is ``(check_id, rows_checked)``; ``exceptions`` carries
-    ``check_id``. Failed counts are one grouped count, so exception rows are
+    ``checked`` is ``(run_id, check_id, rows_checked)``; ``exceptions`` carries
+    ``run_id, check_id``. Failed counts are one grouped count, so exception rows are
     never brought together beyond their partial counts.
     """
-    failed = exceptions.groupBy("check_id").agg(F.count(F.lit(1)).alias("rows_failed"))
-    joined = (specs.join(checked, "check_id", "left").join(failed, "check_id", "left")
+    key = ["run_id", "check_id"]
+    failed = exceptions.groupBy(*key).agg(F.count(F.lit(1)).alias("rows_failed"))
+    every = specs.withColumn("run_id", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs).cast("long"))))
+    joined = (every.join(checked, key, "left").join(failed, key, "left")
               .withColumn("rows_checked", F.coalesce("rows_checked", F.lit(0)).cast("long"))
               .withColumn("rows_failed", F.coalesce("rows_failed", F.lit(0)).cast("long")))
     rate = pass_rate(F.col("rows_checked"), F.col("rows_failed"))
     return joined.select(
-        F.lit(run_id).cast("long").alias("run_id"), "check_id", "table_name", "dimension",
+        "run_id", "check_id", "table_name", "dimension",
         "severity", "description", "rows_checked", "rows_failed", rate.alias("pass_rate"),
         "threshold", status(rate, F.col("threshold"), F.col("severity")).alias("status"))
 
 
+def score(run_id: int, specs: DataFrame, checked: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """Results rows of one run, from ``(check_id, rows_checked)`` and exceptions with a ``check_id``."""
+    one = F.lit(1).cast("long")
+    results = score_runs(specs, checked.withColumn("run_id", one), exceptions.select("check_id", one.alias("run_id")), 1)
+    return results.withColumn("run_id", F.lit(run_id).cast("long"))
+
+
 def run_summary(results: DataFrame, run_at: datetime, data_source: Column) -> DataFrame:
     """One ``dq_runs`` row from a run's results."""
     return results.groupBy("run_id").agg(

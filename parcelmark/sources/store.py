@@ -134,14 +134,10 @@ class QualityHistory:
     def next_run_id(self) -> int:
         return _max_id(self.runs(), "run_id") + 1
 
-    def append(self, run_id: int, runs: DataFrame, results: DataFrame,
-               exceptions: DataFrame) -> None:
-        """Append one run; ``dq_runs`` is written last, as the commit."""
-        part = f"run_id={run_id}"
-        (schemas.conform(results, schemas.DQ_RESULTS).drop("run_id")
-         .write.mode("overwrite").parquet(f"{self._path('dq_results')}/{part}"))
-        (schemas.conform(exceptions, schemas.DQ_EXCEPTIONS).drop("run_id")
-         .write.mode("overwrite").partitionBy("check_id")
-         .parquet(f"{self._path('dq_exceptions')}/{part}"))
-        (schemas.conform(runs, schemas.DQ_RUNS).drop("run_id").coalesce(1)
-         .write.mode("overwrite").parquet(f"{self._path('dq_runs')}/{part}"))
+    def append(self, runs: DataFrame, results: DataFrame, exceptions: DataFrame) -> None:
+        """Append any number of runs at once, by their ``run_id``; ``dq_runs`` is written last, as the commit."""
+        for table, frame, schema, parts in (("dq_exceptions", exceptions, schemas.DQ_EXCEPTIONS, ["run_id", "check_id"]),
+                                            ("dq_results", results, schemas.DQ_RESULTS, ["run_id"]), ("dq_runs", runs, schemas.DQ_RUNS, ["run_id"])):
+            # only the folders of these runs are replaced
+            (schemas.conform(frame, schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*parts).parquet(self._path(table)))

@@ -66,9 +66,9 @@ def test_extreme_moves_get_a_second_opinion(spark):
     def closes(jumping):
         rows = []
         for t in jumps:
-            level = 100.0
+            level, rng = 100.0, random.Random(4)
             for i, d in enumerate(days):
-                level *= 1 + (0.01 if i % 2 else -0.008) + 0.001 * (i % 3)
+                level *= 1 + rng.uniform(-0.02, 0.02)
                 level *= jumps[t] if i == 20 and t in jumping else 1
                 rows.append((t, d, level))
         return rows
