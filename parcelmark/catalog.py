@@ -338,7 +338,7 @@ def check_period_alignment(spark, source_dir):
 
 
 def check_lineage(spark, source_dir):
-    d = _d(spark, source_dir)
+    d = _d(spark, source_dir).pin("sales")
     return _exceptions_only(checks.check_lineage(d.meta, d.sales))
 
 
@@ -347,7 +347,7 @@ def check_return_outliers(spark, source_dir):
 
 
 def check_psf_outliers(spark, source_dir):
-    return _exceptions_only(checks.check_psf_outliers(_d(spark, source_dir).sales))
+    return _exceptions_only(checks.check_psf_outliers(_d(spark, source_dir).pin("sales").sales))
 
 
 def approx_psf_outliers(spark, source_dir):
@@ -355,26 +355,25 @@ def approx_psf_outliers(spark, source_dir):
 
 
 def check_borough_coverage(spark, source_dir):
-    d = _d(spark, source_dir)
+    d = _d(spark, source_dir).pin("sales")
     return _exceptions_only(checks.check_borough_coverage(d.meta, d.sales))
 
 
-# A user rule in plain Spark SQL over the snapshot's views: companies that
+# A user rule in plain Spark SQL over the snapshot's tables: companies that
 # carry no market value, measured against every company.
 MARKET_CAP_RULE = checks.CheckSpec("companies.market_cap_present", "companies", "completeness",
                                    "warning", "every company has a market value", 0.95)
 MARKET_CAP_FAILING_SQL = ("SELECT ticker AS record_key, 'no market cap' AS value "
-                          "FROM companies WHERE market_cap IS NULL")
-MARKET_CAP_POPULATION_SQL = "SELECT count(*) FROM companies"
+                          "FROM {companies} WHERE market_cap IS NULL")
+MARKET_CAP_POPULATION_SQL = "SELECT count(*) FROM {companies}"
 
 
 def custom_rule_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score a user's SQL rule over the snapshot views like the built-in checks."""
+    """Score a user's SQL rule over the snapshot's tables like the built-in checks."""
     d = _d(spark, source_dir)
-    for name, frame in d.snapshot().items():
-        frame.createOrReplaceTempView(name)
-    run = d.run([lambda: checks.custom_rule(spark, MARKET_CAP_RULE, MARKET_CAP_FAILING_SQL,
-                                            MARKET_CAP_POPULATION_SQL)])
+    tables = {"companies": d.companies, "daily_prices": d.prices, "daily_returns": d.returns, "nyc_property_sales": d.sales}
+    run = scoring.evaluate(spark, [lambda: checks.custom_rule(spark, MARKET_CAP_RULE, MARKET_CAP_FAILING_SQL,
+                                                              MARKET_CAP_POPULATION_SQL, tables)])
     return run.results.select(*RESULT_COLUMNS)
 
 
@@ -454,7 +453,7 @@ def flagged_volume_profile(spark, source_dir):
 
 
 def dataset_kpis(spark, source_dir):
-    d = _d(spark, source_dir)
+    d = _d(spark, source_dir).pin("prices", "sales")
     return quality.dataset_kpis(d.companies, d.prices, d.sales, d.meta)
 
 

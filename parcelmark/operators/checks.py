@@ -385,20 +385,22 @@ def low_coverage(counts: DataFrame, min_share: float = 0.20, keep: Sequence[str]
 # ------------------------------------------------------------------ custom
 
 def custom_rule(spark: SparkSession, spec: CheckSpec, failing_rows_sql: str,
-                population_sql: str | None = None) -> CheckOutcome:
+                population_sql: str | None = None, tables: dict[str, DataFrame] | None = None) -> CheckOutcome:
     """A user's rule: a failing-rows query and an optional population query.
 
     The failing-rows query returns ``record_key`` and ``value``; the population
     query returns one number, else the table named by ``spec.table_name`` is
-    counted. Both run as Spark SQL over the session's views.
+    counted. Both are Spark SQL, in which ``{name}`` stands for the table of that name in
+    ``tables``; other names are the session's own views, which stay as they are.
     """
-    failing = spark.sql(failing_rows_sql)
+    tables = tables or {}
+    failing = spark.sql(failing_rows_sql, **tables)
     exc = _exceptions(failing, F.col("record_key"), F.col("value"))
     if population_sql:
-        pop = spark.sql(population_sql)
+        pop = spark.sql(population_sql, **tables)
         pop = pop.select(F.col(pop.columns[0]).cast("long").alias("n"))
     else:
-        pop = _count(spark.table(spec.table_name))
+        pop = _count(tables[spec.table_name] if spec.table_name in tables else spark.table(spec.table_name))
     return CheckOutcome(spec, pop, exc)
 
 

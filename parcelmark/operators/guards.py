@@ -81,9 +81,9 @@ def expect_numeric(df: DataFrame, cols: Sequence[str], label: str = "table") ->
 def expect_fk(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str, label: str = "table") -> None:
     """Every value of the child column needs a row of the parent."""
     orphans = keys_without_rows(child.select(F.col(child_col).alias("value")), parent.select(F.col(parent_col).alias("value")), "value")
-    summary = orphans.agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("first"), F.max("value").alias("last")).first()
-    if summary["n"]:
-        raise DataQualityError(f"{label}: {summary['n']} values of {child_col} have no parent row, from {summary['first']} to {summary['last']}")
+    first = [str(r["value"]) for r in orphans.orderBy("value").limit(10).collect()]
+    if first:
+        raise DataQualityError(f"{label}: {orphans.count()} values of {child_col} have no parent row, such as {', '.join(first)}")
 
 
 def reconcile_counts(before: int, after: int, label: str = "step", allow_drop: bool = True) -> int:

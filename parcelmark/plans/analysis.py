@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelmark.functions import month_of, pearson, ratio, round_half_away as rnd
 from parcelmark.operators import timeseries
+from parcelmark.operators.ordered import with_rank
 from parcelmark.operators.timeseries import BASKET
 
 
@@ -83,10 +84,8 @@ def cumulative_return_rank(prices: DataFrame, companies: DataFrame) -> DataFrame
     last = prices.where(F.col("date") == _last_date(prices)).select("ticker", F.col("close").alias("_last"))
     df = (last.join(per, "ticker").join(companies.select("ticker", "name"), "ticker")
           .withColumn("_r", ratio(F.col("_last") - F.col("_first"), F.col("_first"))))
-    # one row per ticker: ranking them in a single partition is bounded by the ticker list
-    w = Window.orderBy(F.desc_nulls_last("_r"))
-    return (df.select("ticker", "name", rnd(F.col("_r") * 100.0, 2).alias("cumulative_return_pct"),
-                      F.rank().over(w).cast("long").alias("rank")).orderBy("rank", "ticker"))
+    return (with_rank(df.select("ticker", "name", "_r"), "_r")
+            .select("ticker", "name", rnd(F.col("_r") * 100.0, 2).alias("cumulative_return_pct"), "rank").orderBy("rank", "ticker"))
 
 
 def duplicate_keys(prices: DataFrame) -> DataFrame:

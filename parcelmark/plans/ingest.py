@@ -238,24 +238,21 @@ def sales_lineage(raw: DataFrame, sales: DataFrame,
     """Lineage pairs of one sales ingest as ``(key, value)`` text.
 
     ``dropped_rows = source_rows - kept_rows`` includes the duplicates;
-    ``duplicate_rows`` counts rows removed by the natural-key dedupe.
+    ``duplicate_rows`` counts rows removed by the natural-key dedupe. The raw
+    file is read once, into one stored row per borough.
     """
-    spark = raw.sparkSession
-    per_borough = (raw.groupBy(decode_borough("borough").alias("b"))
-                   .agg(F.count(F.lit(1)).alias("n")))
-    source = per_borough.select(F.sum("n")).scalar()
+    coerced = raw.select(decode_borough("borough").alias("b"), parse_number("sale_price").alias("sale_price"),
+                         parse_number("gross_square_feet").alias("gross_sqft"))
+    market = F.coalesce((F.col("sale_price") >= F.lit(min_price)) & (F.col("gross_sqft") > 0), F.lit(False))
+    per_borough = _pinned(coerced.groupBy("b").agg(F.count(F.lit(1)).alias("n"), F.count_if(market).alias("market")))
     kept = sales.select(F.count(F.lit(1))).scalar()
-    market = market_sales(coerced_sales(raw.withColumn("sale_id", F.lit(0))), min_price) \
-        .select(F.count(F.lit(1))).scalar()
-    totals = spark.range(1).select(F.inline(F.array(
-        F.struct(F.lit("source_rows").alias("key"), F.coalesce(source, F.lit(0)).cast("long").alias("n")),
-        F.struct(F.lit("kept_rows").alias("key"), kept.cast("long").alias("n")),
-        F.struct(F.lit("dropped_rows").alias("key"),
-                 (F.coalesce(source, F.lit(0)) - kept).cast("long").alias("n")),
-        F.struct(F.lit("duplicate_rows").alias("key"), (market - kept).cast("long").alias("n")),
-    )))
+    sums = per_borough.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("source"), F.coalesce(F.sum("market"), F.lit(0)).alias("market")) \
+        .withColumn("kept", kept)
+    figures = {"source_rows": F.col("source"), "kept_rows": F.col("kept"), "dropped_rows": F.col("source") - F.col("kept"),
+               "duplicate_rows": F.col("market") - F.col("kept")}
+    totals = sums.select(F.inline(F.array(*[F.struct(F.lit(k).alias("key"), v.cast("long").alias("n")) for k, v in figures.items()])))
     boroughs = per_borough.where(F.col("b").isNotNull()).select(
-        F.concat(F.lit("source_rows."), F.col("b")).alias("key"), F.col("n").cast("long"))
+        F.concat(F.lit("source_rows."), F.col("b")).alias("key"), "n")
     return totals.unionByName(boroughs).select("key", F.col("n").cast("string").alias("value"))
 
 

@@ -8,10 +8,8 @@ overwrites its own folder only, and a new checkpoint, which counts batches from
 rows. The store keeps one row for each sale, the first by fetch time and record
 id, so the cut into batches makes no difference.
 
-``feed_stream_monthly_volume`` keeps a running count of distinct market
-sales per month with Spark's own streaming state: deduplication on the
-natural key without a watermark (so late rows always count), then a count
-per month emitted in update mode.
+``feed_stream_monthly_volume`` keeps a running count of distinct market sales per
+month from a store divided by month, so that the stream holds no state.
 """
 
 from __future__ import annotations
@@ -25,8 +23,9 @@ from pyspark.sql.types import StructType
 from parcelmark import schemas
 from parcelmark.schemas import ddl
 from parcelmark.operators import clean
-from parcelmark.plans.feed import FEED_KEY, check_feed, clean_feed
+from parcelmark.plans.feed import FEED_KEY, check_feed, clean_feed, monthly_feed_volume
 from parcelmark.session import shared_root
+from parcelmark.sources.feed_store import FeedStore
 from parcelmark.sources.store import read_or_empty
 
 FEED_RAW = ddl(
@@ -124,30 +123,26 @@ def feed_stream_ingest(spark: SparkSession, landing: str, target: str, checkpoin
 
 
 def monthly_counts_view(spark: SparkSession, target: str) -> DataFrame:
-    """Latest running count per month written by :func:`feed_stream_monthly_volume`."""
-    log = read_or_empty(spark, f"{target}/counts",
-                        ddl("month string, sales long, epoch long"))
-    newest = log.groupBy("month").agg(F.max_by("sales", "epoch").alias("sales"))
-    return newest.select("month", F.col("sales").cast("long")).orderBy("month")
+    """Running count per month of the sales that :func:`feed_stream_monthly_volume` has stored."""
+    return monthly_feed_volume(FeedStore(spark, target).sales())
 
 
 def feed_stream_monthly_volume(spark: SparkSession, landing: str, target: str, checkpoint: str,
                                files_per_batch: int | None = None) -> DataFrame:
     """Running distinct market sales per month of sale from the feed stream.
 
-    The streaming state holds each natural key once (no watermark, so a row
-    is never discarded for lateness); each batch emits the months it changed
-    and they are appended under their epoch, which a replay overwrites.
+    Known sales are kept in a store divided by month, not in the stream's state, which
+    therefore stays empty. A batch is compared with the months it touches, however old,
+    so late rows count, and one that is replayed adds nothing.
     """
-    stream = clean_feed(read_feed_stream(spark, landing, files_per_batch))
-    distinct_sales = stream.dropDuplicates(list(FEED_KEY))
-    counts = distinct_sales.groupBy(F.date_format("sale_date", "yyyy-MM").alias("month")).count()
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        (batch.select("month", F.col("count").cast("long").alias("sales"))
-         .write.mode("overwrite").parquet(f"{target}/counts/epoch={epoch_id}"))
+    def add(batch: DataFrame, number: int) -> None:
+        shared_root(batch.sparkSession)
+        rows = clean_feed(batch).withColumn("pull_day", F.lit(None).cast("date")).checkpoint()
+        if check_feed(rows, least=0):
+            FeedStore(batch.sparkSession, target).add(rows, [{"pull_day": None, "resume_date": None, "fetched": rows.count(), "skipped": 0}])
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(write)
+    query = (read_feed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(add)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return monthly_counts_view(spark, target)

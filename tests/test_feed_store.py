@@ -8,6 +8,7 @@ from parcelmark.functions import utc_date
 from parcelmark.plans import feed
 from parcelmark.sources.feed_store import FeedStore
 from parcelmark.sources.tables import read_table
+from parcelmark.streaming import feed_stream
 
 COLUMNS = ("record_id string, fetched_at timestamp, page_no int, borough string, neighborhood string, building_class_category string, "
            "sale_price string, sale_date string, gross_square_feet string, year_built string")
@@ -80,3 +81,14 @@ def test_since_and_full(spark, tmp_path):
     assert feed.merge_batch(store, late, full=True).count() == 2
     assert feed.merge_batch(store, first).count() == 3  # resumes from 2017-12-02
     assert store.log().count() == 4  # the batch without newer rows left no trace
+
+
+def test_the_monthly_stream_keeps_no_state_and_counts_late_rows(spark, tmp_path):
+    landing, target, progress = (str(tmp_path / n) for n in ("landing", "counts", "progress"))
+    batches = [[("2018-01-20", "1", "2018-01-02", "500,000"), ("2018-01-20", "1", "2018-02-02", "500,000")],
+               [("2018-03-20", "1", "2018-01-02", "500,000"), ("2018-03-20", "2", "2018-01-03", "500,000")], [("2018-03-21", "2", "2018-01-03", "7")]]
+    for rows, months in zip(batches, ({"2018-01": 1, "2018-02": 1}, {"2018-01": 2, "2018-02": 1}, {"2018-01": 2, "2018-02": 1})):
+        _feed(spark, *rows).coalesce(1).write.mode("append").parquet(landing)
+        counts = feed_stream.feed_stream_monthly_volume(spark, landing, target, progress)
+        assert {r["month"]: r["sales"] for r in counts.collect()} == months
+    assert not (tmp_path / "progress" / "state").exists()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelmark.functions import parse_number, round_half_away
-from parcelmark.operators.ordered import max_of_strictly_earlier
+from parcelmark.operators.ordered import max_of_strictly_earlier, with_rank
 from parcelmark.operators.quantiles import approx_group_quantiles, exact_group_quantiles
 from parcelmark.sources.tables import with_line_numbers
 
@@ -79,3 +79,11 @@ def test_quantiles_of_many_equal_values(spark):
     df = spark.range(1000).selectExpr("id", "'a' g", "if(id < 100, 1.0D, if(id < 900, 2.0D, 3.0D)) x")
     got = exact_group_quantiles(df, ["g"], "x", (0.05, 0.5, 0.95), 6, ties=["id"]).first()
     assert (got["n"], got["q0_05"], got["q0_5"], got["q0_95"]) == (1000, 1.0, 2.0, 3.0)
+
+
+def test_ranks_over_many_partitions_share_ties(spark):
+    values = [None, 5.0, 5.0, 9.0, -1.0, None, *[3.0] * 20, *map(float, range(10, 60))]
+    ranked = with_rank(spark.createDataFrame([(v,) for v in values], "v double").repartition(5), "v", partitions=7).collect()
+    known = [v for v in values if v is not None]
+    assert len(ranked) == len(values)
+    assert all(r["rank"] == 1 + (len(known) if r["v"] is None else sum(v > r["v"] for v in known)) for r in ranked)
