@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelmark.session import new_workspace, shared_root
@@ -36,6 +40,31 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that writes a table and reads it again, for steps that later steps don't need.
+
+    What a table shuffled is removed once it is written, which a checkpoint doesn't do, and
+    the tables themselves when the block ends.
+    """
+    root, numbers = new_workspace(spark, "scratch"), count()
+
+    def keep(df: DataFrame) -> DataFrame:
+        path, before = f"{root}/{next(numbers)}", spark.conf.get(CLEAN_UP, "false")
+        spark.conf.set(CLEAN_UP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            spark.conf.set(CLEAN_UP, before)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)  # made above
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def with_row_key(df: DataFrame) -> DataFrame:
     """``df`` with a unique number ``_row`` for each row, pinned so that a row keeps it.
 
