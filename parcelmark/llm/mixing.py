@@ -16,14 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelmark.llm.ordering import pinned, with_row_key
+from parcelmark.llm.ordering import pinned, stored, with_row_key
 
 SPACES = r"[\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MOST_PASSES = 3
 DIGIT_BITS = 10          # keys are cut in digits of this many bits
 DIGITS = 3
-TOP_UPS = 3
+STEPS = 2                # a second one passes a document that is far larger than the others
 BLOCKS = 1 << DIGIT_BITS  # a block is a value of the first digit
 
 
@@ -62,19 +62,15 @@ def _digit(k: int) -> Column:
     return F.shiftright("key", DIGIT_BITS * (DIGITS - 1 - k)).bitwiseAND(F.lit(BLOCKS - 1))
 
 
-def source_quotas(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Turn targets into ``passes``, the key ``cut`` of the last pass, and ``extra`` documents.
+def _cut(rows: DataFrame, quota: DataFrame) -> DataFrame:
+    """Set ``cut``, the key up to which a source's ``rows`` fit ``left``, and take their sizes from it.
 
-    Digit by digit, the sizes of a source's documents are summed by the next
-    digit of their keys; the digit at which the sum passes the quota is looked
-    into next. No more than ``BLOCKS`` sums of a source ever meet. At the end,
-    the document that closes the remaining gap best is added, ``TOP_UPS`` times.
+    Digit by digit, sizes are summed by the next digit of the keys; the digit at which the
+    sum passes what is left is looked into next. No more than ``BLOCKS`` sums of a source
+    ever meet.
     """
-    passes = F.when(F.col("source_size") > 0, F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(MOST_PASSES))).otherwise(0)
-    quota = (targets.withColumn("passes", passes.cast("long"))
-             .withColumn("left", F.greatest(F.lit(0.0), F.col("target") - F.col("passes") * F.col("source_size")))
-             .withColumn("cut", F.lit(0).cast("long")))
     running = Window.partitionBy("source").orderBy("digit")
+    quota = quota.withColumn("cut", F.lit(0).cast("long"))
     for k in range(DIGITS):
         width = DIGIT_BITS * (DIGITS - k)
         open_ = quota.select(F.col("source").alias("s"), F.shiftright("cut", width).alias("prefix"), "left")
@@ -86,22 +82,62 @@ def source_quotas(rows: DataFrame, targets: DataFrame) -> DataFrame:
             F.coalesce(F.min(F.when(~fits, F.col("digit"))), F.lit(BLOCKS)).alias("digit"),
             F.coalesce(F.max(F.when(fits, F.col("upto"))), F.lit(0)).alias("used"))
         unit = 1 << (width - DIGIT_BITS)
-        quota = pinned(quota.join(step, quota["source"].eqNullSafe(step["s"]), "left")
+        quota = stored(quota.join(step, quota["source"].eqNullSafe(step["s"]), "left")
                        .withColumn("cut", F.col("cut") + F.coalesce("digit", F.lit(0)) * unit)
                        .withColumn("left", F.col("left") - F.coalesce("used", F.lit(0)))
                        .drop("s", "digit", "used"))
-    quota = quota.withColumn("extra", F.array().cast("array<struct<id:bigint,block:int>>"))
-    for _ in range(TOP_UPS):
-        rest = quota.select(F.col("source").alias("s"), "cut", "left", "extra")
-        miss = F.abs(F.col("size") - F.col("left"))
-        untaken = (F.col("key") >= F.col("cut")) & ~F.exists("extra", lambda e: e["id"] == F.col("id"))
-        one = F.struct("id", F.shiftright("key", DIGIT_BITS * (DIGITS - 1)).cast("int").alias("block"))
-        closest = (rows.join(rest, rows["source"].eqNullSafe(rest["s"])).where(untaken & (F.col("size") > 0) & (miss < F.col("left")))
-                   .groupBy("s").agg(F.min(F.struct(miss.alias("miss"), one.alias("one"), "size")).alias("best")))
-        quota = pinned(quota.join(closest, quota["source"].eqNullSafe(closest["s"]), "left")
-                       .withColumn("extra", F.when(F.col("best").isNull(), F.col("extra")).otherwise(F.array_append("extra", F.col("best.one"))))
-                       .withColumn("left", F.col("left") - F.coalesce("best.size", F.lit(0))).drop("s", "best"))
-    return quota.drop("left")
+    return quota
+
+
+def _in_last_pass() -> Column:
+    """Whether the last, partial pass takes a document, by its source's ``steps`` and ``extra``."""
+    in_step = lambda t: (F.col("key") >= t["low"]) & (F.col("key") < t["cut"]) & (F.col("size") <= t["most"])
+    return F.exists("steps", in_step) | F.array_contains("extra", F.col("id"))
+
+
+def _of_source(rows: DataFrame, quota: DataFrame) -> DataFrame:
+    """Rows with the quota of their source."""
+    mine = quota.withColumnRenamed("source", "s")
+    return rows.join(mine, rows["source"].eqNullSafe(mine["s"])).drop("s")
+
+
+def source_quotas(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Turn targets into whole ``passes`` and what a last, partial pass takes.
+
+    The last pass takes documents in the order of their keys until one doesn't fit what is
+    left of the target, and once more behind it those that fit: each of its ``steps`` takes
+    the keys from ``low`` to below ``cut`` with at most ``most`` words. What is left is then
+    smaller than a common document, and is filled with ``extra`` ones: the largest that fits,
+    until none does, then one more if that brings the sum nearer. ``blocks`` are those with
+    documents in the last pass.
+    """
+    passes = F.when(F.col("source_size") > 0, F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(MOST_PASSES))).otherwise(0)
+    quota = stored(targets.withColumn("passes", passes.cast("long"))
+                   .withColumn("left", F.greatest(F.lit(0.0), F.col("target") - F.col("passes") * F.col("source_size")))
+                   .withColumn("low", F.lit(0).cast("long"))
+                   .withColumn("steps", F.array().cast("array<struct<low:bigint,cut:bigint,most:double>>")))
+    some = rows.where("size > 0")
+    for _ in range(STEPS):
+        fitting = stored(_of_source(some, quota.select("source", "low", "left")).where("key >= low and size <= left").select("source", "size", "key"))
+        # the key at the cut has more words than fit, so the next step starts behind it
+        quota = (_cut(fitting, quota.withColumn("most", F.col("left"))).withColumn("steps", F.array_append("steps", F.struct("low", "cut", "most")))
+                 .withColumn("low", F.col("cut") + 1).drop("cut", "most"))
+    quota = quota.drop("low").withColumn("extra", F.array().cast("array<bigint>"))
+    fits = F.col("size") <= F.col("left")
+    nearer = ~fits & (F.col("size") < 2 * F.col("left"))
+    for chosen, best in ((fits, F.max_by), (nearer, F.min_by)):
+        more = True
+        while more:
+            untaken = _of_source(some, quota).where(chosen & ~_in_last_pass())
+            found = stored(untaken.groupBy(F.col("source").alias("s")).agg(best(F.struct("size", "id"), F.struct("size", "id")).alias("one")))
+            more = chosen is fits and not found.isEmpty()
+            quota = stored(quota.join(found, quota["source"].eqNullSafe(found["s"]), "left")
+                           .withColumn("extra", F.when(F.col("one").isNull(), F.col("extra")).otherwise(F.array_append("extra", F.col("one.id"))))
+                           .withColumn("left", F.col("left") - F.coalesce("one.size", F.lit(0))).drop("s", "one"))
+    block = F.shiftright("key", DIGIT_BITS * (DIGITS - 1)).cast("int")
+    # at most BLOCKS blocks of a source
+    blocks = _of_source(rows, quota).where(_in_last_pass()).groupBy(F.col("source").alias("s")).agg(F.collect_set(block).alias("blocks"))
+    return quota.join(blocks, quota["source"].eqNullSafe(blocks["s"]), "left").drop("s", "left")
 
 
 def block_shards(quotas: DataFrame, depth: int, seed: int) -> DataFrame:
@@ -110,8 +146,7 @@ def block_shards(quotas: DataFrame, depth: int, seed: int) -> DataFrame:
     Returns ``source, pass, block, shard``: at most ``BLOCKS`` blocks of each
     pass and source, whatever the number of documents.
     """
-    last_block = F.shiftright("cut", DIGIT_BITS * (DIGITS - 1))
-    taken = (F.col("pass") < F.col("passes")) | (F.col("block") <= last_block) | F.exists("extra", lambda e: e["block"] == F.col("block"))
+    taken = (F.col("pass") < F.col("passes")) | F.coalesce(F.array_contains("blocks", F.col("block")), F.lit(False))
     slots = (quotas.withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), F.col("passes"))))
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))))
              .where(taken).select("source", "pass", "block", F.lit(0).alias("shard")))
@@ -136,10 +171,8 @@ def plan_mix(rows: DataFrame, seed: int = 11) -> tuple[DataFrame, DataFrame]:
     rows = pinned(rows.select("id", "source", "size", key.alias("key")))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     quotas = pinned(source_quotas(rows, pinned(source_targets(sizes))))
-    mine = quotas.withColumnRenamed("source", "s")
-    last = (F.col("key") < F.col("cut")) | F.exists("extra", lambda e: e["id"] == F.col("id"))
-    takes = F.least(F.col("passes") + last.cast("long"), F.lit(MOST_PASSES))
-    planned = rows.join(mine, rows["source"].eqNullSafe(mine["s"])).select(
+    takes = F.least(F.col("passes") + _in_last_pass().cast("long"), F.lit(MOST_PASSES))
+    planned = _of_source(rows, quotas).select(
         "id", "source", "size", "key", "source_size", "target", takes.alias("takes"))
     return quotas, planned
 

@@ -24,6 +24,9 @@ HEX = r"([0-9a-f]{24,})"
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
+SLICE = 256  # windows of a token that are searched together
+
+
 @dataclass(frozen=True)
 class CharacterClass:
     """Tokens of these characters are random where a window's entropy, in bits, reaches ``bits``."""
@@ -68,16 +71,18 @@ def _random_part(token: Column, start: Column, rule: CharacterClass) -> Column:
     """From the first to the last window of a token whose entropy reaches the threshold.
 
     The state holds the count of every ASCII character in the window and the
-    sum of n log n over them, which changes by two terms at each step.
+    sum of n log n over them, which changes by two terms at each step. Tokens are
+    cut in slices that overlap by a window, since finding a character takes as long as
+    the text before it; so the work grows with the token's length.
     """
     w = rule.window
     terms = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(w + 2)])
     term = lambda n: F.element_at(terms, n + 1)
     most = w * (math.log2(w) - rule.bits) + 1e-9  # of the sum of n log n
 
-    def slide(acc: Column, i: Column) -> Column:
-        enters = F.ascii(F.substring(token, i, F.lit(1))) + 1
-        leaves = F.when(i > w, F.ascii(F.substring(token, i - w, F.lit(1))) + 1).otherwise(0)
+    def slide(part: Column, acc: Column, i: Column) -> Column:
+        enters = F.ascii(F.substring(part, i, F.lit(1))) + 1
+        leaves = F.when(i > w, F.ascii(F.substring(part, i - w, F.lit(1))) + 1).otherwise(0)
         here = F.element_at(acc["counts"], enters)
         gone = F.when(leaves > 0, F.element_at(acc["counts"], F.greatest(leaves, F.lit(1)))).otherwise(0)
         change = (F.when(leaves == enters, 0.0)
@@ -91,11 +96,20 @@ def _random_part(token: Column, start: Column, rule: CharacterClass) -> Column:
 
     zero = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"),
                     F.lit(-1).alias("first"), F.lit(-1).alias("last"))
-    found = F.aggregate(F.sequence(F.lit(1), F.char_length(token)), zero, slide,
-                        lambda acc: F.struct(acc["first"].alias("first"), acc["last"].alias("last")))
-    return F.transform(F.array(found), lambda f: F.struct(
-        (start + f["first"]).alias("start"), F.lit(KINDS.index("entropy")).alias("kind"), (start + f["last"]).alias("end"),
-        (f["first"] >= 0).alias("found")))[0]
+
+    def slices(whole: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.char_length(whole) - w, F.lit(0)), F.lit(SLICE))
+        return F.transform(starts, lambda at: F.struct(at.alias("at"), F.substring(whole, at + 1, F.lit(SLICE + w - 1)).alias("part")))
+
+    def search(piece: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.char_length(piece["part"])), zero, lambda acc, i: slide(piece["part"], acc, i),
+                           lambda acc: F.when(acc["first"] >= 0, F.struct((piece["at"] + acc["first"]).alias("first"), (piece["at"] + acc["last"]).alias("last"))))
+
+    # one-element arrays keep an expression that is used more than once from being worked out each time
+    found = F.flatten(F.transform(F.array(token), lambda whole: F.array_compact(F.transform(slices(whole), search))))
+    return F.transform(F.array(found), lambda hits: F.struct(
+        (start + F.array_min(hits["first"])).alias("start"), F.lit(KINDS.index("entropy")).alias("kind"), (start + F.array_max(hits["last"])).alias("end"),
+        (F.size(hits) > 0).alias("found")))[0]
 
 
 def _apart(spans: Column, others: Column) -> Column:
