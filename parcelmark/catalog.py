@@ -14,10 +14,24 @@ from pyspark.sql import functions as F
 
 from parcelmark.errors import QualityGateError
 from parcelmark.operators import checks, clean, guards, scoring, timeseries
-from parcelmark.plans import analysis, backfill, dashboard, feed, feed_pages, ingest, property_sales, quality, vendor
+from parcelmark.plans import (
+    analysis,
+    backfill,
+    dashboard,
+    events,
+    feed,
+    feed_pages,
+    ingest,
+    property_sales,
+    publish,
+    quality,
+    resales,
+    vendor,
+)
 from parcelmark.plans.derived import Derived
 from parcelmark.session import new_workspace
 from parcelmark.sources.feed_store import FeedStore
+from parcelmark.sources.price_history import PriceHistory
 from parcelmark.sources.store import QualityHistory, SnapshotStore
 from parcelmark.sources.tables import read_table, table_path
 from parcelmark.streaming import feed_stream
@@ -261,6 +275,40 @@ def market_lead_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.market_lead_lag(bars, sales)
 
 
+def analysis_ready_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _d(spark, source_dir).pin("prices")
+    theirs = vendor.vendor_prices(read_table(spark, source_dir, "bar_lines")).checkpoint()
+    return vendor.analysis_ready_prices(d.prices, d.returns, theirs, f"{new_workspace(spark, 'repaired')}/daily_prices")
+
+
+def price_revision_history(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Add new deliveries to the history in ``store_dir``, or to a new one, and return all versions."""
+    history = PriceHistory(spark, store_dir or new_workspace(spark, "price-history"))
+    return vendor.price_revision_history(read_table(spark, source_dir, "bar_lines"), history)
+
+
+def find_comparable_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    sales = _d(spark, source_dir).pin("sales").sales
+    flagged = checks.check_psf_outliers(sales).exceptions.select(F.col("record_key").cast("long").alias("sale_id"))
+    return resales.find_comparable_sales(sales, flagged.checkpoint())
+
+
+def repeat_sales_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return resales.repeat_sales_index(_d(spark, source_dir).raw.rolling_sales)
+
+
+def event_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _d(spark, source_dir).pin("prices")
+    return events.event_study(d.prices, d.companies, d.raw.market_events, d.leave_one_out, d.relative_volume)
+
+
+def publish_dashboard(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Publish a snapshot and the dashboard made from it in ``store_dir``, or in a new folder."""
+    root = store_dir or new_workspace(spark, "dashboard")
+    load_snapshot(spark, source_dir, f"{root}/snapshot")
+    return publish.publish_dashboard(SnapshotStore(spark, f"{root}/snapshot").tables(), f"{root}/dashboard")
+
+
 # --------------------------------------------------------------- time series
 
 def relative_volume(spark: SparkSession, source_dir: str) -> DataFrame:
