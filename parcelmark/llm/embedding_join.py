@@ -5,13 +5,15 @@ other. Vectors are turned to their principal axes and sorted by the grid cells
 (of that width) of the leading ones; the sorted sequence is cut into blocks.
 Pairs of intervals of blocks are halved again and again, and a pair whose
 bounding boxes lie further apart than that distance is dropped. What is left
-is compared block against block.
+is compared block against block, many pairs in one task, so that a block is sent
+to few tasks.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,10 +27,11 @@ from parcelmark.llm.ordering import pinned, with_position
 COSINE = 0.9
 AXES = 8
 BLOCK_ROWS = 2048
+SIDE_BYTES = 1 << 23  # a task compares two runs of blocks of this size
 SLACK = 1e-5  # single-precision products this near the threshold are taken again in double precision
 
 
-def _matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _unit_rows(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     """Rows of a list column that are usable vectors, scaled to length 1, and their places."""
     rows, places = [], []
     for i, value in enumerate(column.to_pylist()):
@@ -37,7 +40,7 @@ def _matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             v /= np.abs(v).max()  # so that squares neither overflow nor vanish
             rows.append(v / np.linalg.norm(v))
             places.append(i)
-    return (np.stack(rows) if rows else np.zeros((0, 1))), np.array(places, np.int64)
+    return rows, np.array(places, np.int64)
 
 
 def _moments(vectors: DataFrame, width: int) -> np.ndarray:
@@ -62,9 +65,9 @@ def unit_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, places = _matrix(batch.column(1))
+            rows, places = _unit_rows(batch.column(1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(places)), pa.array([r.tobytes() for r in x], pa.binary())], ["id", "unit"])
+                [batch.column(0).take(pa.array(places)), pa.array([r.tobytes() for r in rows], pa.binary())], ["id", "unit"])
 
     return df.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>")).mapInArrow(pack, "id long, unit binary")
 
@@ -101,9 +104,10 @@ def _near_blocks(boxes: DataFrame, reach: float) -> DataFrame:
     Level k has one box for every 2**k blocks. A pair of intervals is replaced
     by the pairs of their halves; distant ones are dropped at once.
     """
+    # vectors may have fewer axes than the boxes; the missing ones are null
     levels = [pinned(boxes.select("block", "low", "high"))]
     top = levels[0].agg(F.max("block")).first()[0] or 0
-    merge = lambda c, f: F.array(*[f(F.col(c)[i]) for i in range(AXES)])
+    merge = lambda c, f: F.array(*[f(F.get(c, F.lit(i))) for i in range(AXES)])
     while top:
         top //= 2
         levels.append(pinned(levels[-1].groupBy(F.shiftright("block", 1).alias("block")).agg(
@@ -143,33 +147,47 @@ def _compare(a_ids: np.ndarray, a: np.ndarray, b_ids: np.ndarray, b: np.ndarray,
     return np.r_[a_ids[rows], b_ids[columns]], np.r_[hit.sum(1), hit.sum(0)], np.r_[top_a, top_b]
 
 
+def _links(usable: DataFrame, width: int, cosine: float) -> DataFrame:
+    """Links among vectors of one length: ``id, n, near_id`` rows as :func:`_compare` finds them."""
+    reach = math.sqrt(2 - 2 * cosine)
+    blocks = pinned(_grid_blocks(usable, width, reach))
+    side = max(1, SIDE_BYTES // (BLOCK_ROWS * width * 8))
+    task = [F.floor(F.col(c) / side).alias(f"task_{c}") for c in "ab"]
+    pairs = pinned(_near_blocks(blocks, reach).select("a", "b", *task))
+    near = pairs.groupBy("task_a", "task_b").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))  # side * side at most
+    sent = pairs.select("task_a", "task_b", F.explode(F.array("a", "b")).alias("block")).distinct()
+    spread = sent.join(blocks.select("block", "ids", "data"), "block").select("task_a", "task_b", "block", "ids", "data", F.lit(None).cast(near.schema["pairs"].dataType).alias("pairs"))
+    listed = near.select("task_a", "task_b", F.lit(None).cast("long").alias("block"), F.lit(None).cast("binary").alias("ids"), F.lit(None).cast("binary").alias("data"), "pairs")
+
+    def link(rows: pa.Table) -> pa.Table:
+        held, wanted = {}, []
+        for row in rows.to_pylist():
+            if row["block"] is None:
+                wanted = row["pairs"]
+            else:
+                held[row["block"]] = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["data"]).reshape(-1, width)
+        found = [_compare(*held[p["a"]], *held[p["b"]], cosine, p["a"] == p["b"]) for p in wanted]
+        return pa.table([pa.array(np.concatenate(c), pa.int64()) for c in zip(*found, strict=True)], ["id", "n", "near_id"])
+
+    return pinned(spread.union(listed).groupBy("task_a", "task_b").applyInArrow(link, "id long, n long, near_id long"))
+
+
 def similar_vectors(df: DataFrame, id_col: str, vector_col: str, cosine: float = COSINE) -> DataFrame:
     """Link all pairs of vectors with at least this cosine, in double precision.
 
     Returns ``id, n_links, group_id`` for every row, where ``group_id`` is the
-    smallest id that links reach. Ids are unique; vectors have one length. Null
+    smallest id that links reach. Ids are unique. Null
     and zero vectors and those with null or non-finite parts have no links.
+    Vectors of different lengths aren't linked; each length is searched on its own, so
+    there should be few. An empty table gives no rows.
     """
     usable = pinned(unit_vectors(df, id_col, vector_col))
-    first = usable.select(F.octet_length("unit")).first()
     every = df.select(F.col(id_col).cast("long").alias("id"))
-    if first is None:
+    size = F.octet_length("unit")
+    widths = sorted(r[0] // 8 for r in usable.select(size).distinct().collect())
+    if not widths:
         return every.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("group_id"))
-    width, reach = first[0] // 8, math.sqrt(2 - 2 * cosine)
-    blocks = pinned(_grid_blocks(usable, width, reach))
-    pairs = _near_blocks(blocks, reach)
-    side = lambda s: blocks.select(F.col("block").alias(s), F.col("ids").alias(f"ids_{s}"), F.col("data").alias(f"data_{s}"))
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids = [np.frombuffer(row[f"ids_{s}"], np.int64) for s in "ab"]
-                x, y = (np.frombuffer(row[f"data_{s}"]).reshape(-1, width) for s in "ab")
-                found = _compare(ids[0], x, ids[1], y, cosine, row["a"] == row["b"])
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], ["id", "n", "near_id"])
-
-    spread = pairs.repartition("a", "b").join(side("a"), "a").join(side("b"), "b")
-    links = pinned(spread.mapInArrow(link, "id long, n long, near_id long"))
+    links = reduce(DataFrame.union, [_links(usable.where(size == 8 * w), w, cosine) for w in widths])
     groups = connected_groups(links.select(F.col("id").alias("a"), F.col("near_id").alias("b")))
     counts = links.groupBy("id").agg(F.sum("n").alias("n_links"))
     return every.join(counts, "id", "left").join(groups, "id", "left").select(

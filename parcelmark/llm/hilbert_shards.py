@@ -7,7 +7,7 @@ most shards' files.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -51,8 +51,8 @@ def curve_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
-def with_cell(df: DataFrame, column: str, bits: int = BITS) -> DataFrame:
-    """Add ``<column>_cell``: the column's values, in order, cut into ``2**bits`` near-equal parts.
+def with_cell(df: DataFrame, column: str, name: str, bits: int = BITS) -> DataFrame:
+    """Add ``name``: the column's values, in order, cut into ``2**bits`` near-equal parts.
 
     Null comes first. Rows are counted by value, so equal values share a cell.
     """
@@ -60,7 +60,7 @@ def with_cell(df: DataFrame, column: str, bits: int = BITS) -> DataFrame:
     upto = Window.orderBy(F.asc_nulls_first(column)).rowsBetween(Window.unboundedPreceding, -1)
     every = Window.partitionBy()
     part = F.coalesce(F.sum("_n").over(upto), F.lit(0)) * (1 << bits) / F.sum("_n").over(every)
-    cells = counts.select(F.col(column).alias("_value"), F.floor(part).cast("int").alias(f"{column}_cell"))
+    cells = counts.select(F.col(column).alias("_value"), F.floor(part).cast("int").alias(name))
     return df.join(cells, df[column].eqNullSafe(cells["_value"])).drop("_value")
 
 
@@ -68,30 +68,30 @@ def curve_shards(df: DataFrame, columns: Sequence[str], tie: str | Column, shard
                  bits: int = BITS) -> DataFrame:
     """Order rows along the curve over ``columns`` and cut it into equal runs.
 
-    Adds ``curve long, shard int, slot long``; row counts of shards differ by
-    one at most and slots count from 0 in each shard. ``tie`` orders rows of
-    one cell and must be unique. Columns need few distinct values: cut
-    continuous ones to steps first.
+    Adds ``curve long, shard int, slot long``, in place of columns of these names; row
+    counts of shards differ by one at most and slots count from 0 in each shard. ``tie``
+    orders rows of one cell and must be unique. Columns need few distinct values: cut
+    continuous ones to steps first. An empty table stays empty.
     """
-    width = len(columns)
 
     @F.pandas_udf("long")
-    def place(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series(curve_index(np.stack([c.to_numpy() for c in batch], axis=1), bits))
+    def place(cells: pd.Series) -> pd.Series:
+        return pd.Series(curve_index(np.stack(cells.to_numpy()), bits) if len(cells) else [], dtype="int64")
 
+    names = [f"_cell_{i}" for i in range(len(columns))]
     celled = df
-    for c in columns:
-        celled = with_cell(celled, c, bits)
-    celled = celled.withColumn("curve", place(*[F.col(f"{c}_cell") for c in columns[:width]]))
-    ranked = with_position(celled.drop(*[f"{c}_cell" for c in columns]), "curve", tie)
+    for column, name in zip(columns, names, strict=True):
+        celled = with_cell(celled, column, name, bits)
+    celled = celled.withColumn("_curve", place(F.array(*names))).drop(*names)
+    ranked = with_position(celled, "_curve", tie, name="_position")
     total = ranked.agg(F.count("*").alias("_total"))
-    shard = F.floor(F.col("position") * shards / F.col("_total"))
+    shard = F.floor(F.col("_position") * shards / F.col("_total"))
     first = F.ceil(F.col("_shard") * F.col("_total") / shards)
     return (ranked.crossJoin(F.broadcast(total)).withColumn("_shard", shard)
+            .withColumn("curve", F.col("_curve"))
             .withColumn("shard", F.col("_shard").cast("int"))
-            .withColumn("slot", F.col("position") - first)
-            .drop("_total", "_shard", "position"))
+            .withColumn("slot", F.col("_position") - first)
+            .drop("_total", "_shard", "_position", "_curve"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -55,6 +55,13 @@ def test_shards_are_even_and_slots_gapless(texts):
     assert hilbert_shards.curve_shards(texts(["a"]).where("false"), ["lang"], "doc_id").count() == 0
 
 
+def test_shards_by_one_column_follow_its_order(texts):
+    docs = texts(["a"] * 41).withColumnsRenamed({"lang": "shard", "id": "size_cell", "text": "position"})
+    found = hilbert_shards.curve_shards(docs, ["size"], "doc_id", shards=4).toPandas().sort_values("size")
+    assert found.shard.is_monotonic_increasing and found.groupby("shard").size().tolist() in ([11, 10, 10, 10], [10, 10, 10, 11])
+    assert set(found.columns) == {*docs.columns, "curve", "slot"} and set(found.size_cell) == {"x"} and set(found.position) == {"a"}
+
+
 def test_probabilities_of_the_language_model_sum_to_one():
     counts = np.random.default_rng(1).poisson(0.02, quality_model.CLASSES**quality_model.ORDER)
     model = quality_model.kneser_ney(counts)

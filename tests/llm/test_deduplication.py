@@ -149,6 +149,22 @@ def test_vector_links(spark, rows, monkeypatch):
     assert found == {**{i: (near[i].sum() - 1, group[i]) for i in range(rows)}, **{i: (0, i) for i, _ in odd}}
 
 
+def test_short_vectors_and_mixed_lengths(spark, monkeypatch):
+    monkeypatch.setattr(embedding_join, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(embedding_join, "SIDE_BYTES", 16 * 3 * 8 * 2)  # two blocks a side
+    draw = np.random.default_rng(8)
+    data = [(i, draw.normal(size=3).tolist()) for i in range(150)] + [(200, [1.0]), (201, [2.0]), (202, [-1.0]), (203, [1.0, 0.0])]
+    found = {r["id"]: (r["n_links"], r["group_id"]) for r in embedding_join.similar_vectors(spark.createDataFrame(data, "v long, e array<double>"), "v", "e").collect()}
+    x = np.array([v for _, v in data[:150]])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = x @ x.T >= 0.9
+    group = np.arange(150)
+    for _ in range(150):
+        group = np.where(near, group, 150).min(1)
+    odd = {200: (1, 200), 201: (1, 200), 202: (0, 202), 203: (0, 203)}
+    assert found == {**{i: (near[i].sum() - 1, group[i]) for i in range(150)}, **odd}
+
+
 def test_long_chains_are_one_group(spark):
     links = spark.range(1, 60).selectExpr("id a", "id + 1 b").union(spark.createDataFrame([(100, 90), (5, 5)], "a long, b long"))
     found = {r["id"]: r["group_id"] for r in connected_groups(links).collect()}
