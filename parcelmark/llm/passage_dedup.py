@@ -97,8 +97,9 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     """``id, starts``: first words of windows that also start in a text with a smaller id.
 
     ``texts`` has ``id, text``. Counts by anchor and by window are combined
-    before they are shuffled, so a passage that many texts share meets in no
-    single task.
+    before they are shuffled. The joins back to the texts bring all windows of a
+    passage together; where many texts share one, Spark's handling of skewed joins
+    has to split them.
     """
     anchors = texts.mapInArrow(_anchors, "id long, anchor long")
     several = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
