@@ -54,3 +54,21 @@ def test_price_summaries(prices, companies):
 def test_trend_state_uses_the_rows_there_are(prices):
     rows = analysis.trend_state(prices, ["BBB"]).collect()
     assert [(r["ma_7"], r["ma_30"], r["short_vs_long"]) for r in rows] == [(50.0, 50.0, "below"), (45.0, 45.0, "below"), (44.67, 44.67, "below"), (41.75, 41.75, "below")]
+
+
+def test_repeated_keys_and_calendars(prices):
+    rows = prices.union(prices.where("ticker = 'CCC'").limit(1))
+    assert [(r["ticker"], r["copies"]) for r in analysis.duplicate_keys(rows).collect()] == [("CCC", 2)]
+    assert [tuple(r) for r in analysis.calendar_summary(prices).collect()] == [
+        ("CCC", 3, D[0], D[2]), ("AAA", 4, D[0], D[3]), ("BBB", 4, D[0], D[3])]
+
+
+def test_sales_summaries(spark):
+    rows = [("Queens", "A", dt.date(2017, 1, 5), 100000.0, 100.0, 1920), ("Queens", "A", dt.date(2017, 1, 6), 300000.0, 100.0, 2001),
+            ("Queens", "B", dt.date(2017, 2, 1), 200000.0, 100.0, 0), ("Bronx", "A", dt.date(2017, 2, 2), 50000.0, 100.0, 1950)]
+    sales = spark.createDataFrame(rows, "borough string, neighborhood string, sale_date date, sale_price double, gross_sqft double, year_built int")
+    result = lambda df: [tuple(r) for r in df.collect()]
+    assert result(analysis.borough_profile(sales)) == [("Queens", 2, 2000.0, 200000.0, 57.0), ("Bronx", 1, 500.0, 50000.0, 67.0)]
+    assert result(analysis.monthly_sales(sales)) == [("2017-01", 2, 2000.0), ("2017-02", 2, 1250.0)]
+    assert result(analysis.top_neighborhoods(sales, 1, 2)) == [("Queens", "A", 2, 2000.0), ("Bronx", "A", 1, 500.0)]
+    assert result(analysis.construction_mix(sales)) == [("Queens", 2, 1, 50.0, 3000.0, 1000.0), ("Bronx", 1, 0, 0.0, None, None)]
