@@ -14,6 +14,7 @@ occurrence stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmark.llm.groups import groups_by_bucket, in_company, joined_groups
-from parcelmark.llm.ordering import pinned, with_row_key
+from parcelmark.llm.groups import groups_by_bucket, joined_groups
+from parcelmark.llm.ordering import pinned, scratch_tables, with_row_key
 from parcelmark.llm.words import WordBlock, mix, run_hashes, step, word_blocks
 
 SIMILARITY = 0.8      # 1 - edit distance / words of the longer line
 ANCHORS = 12
-BUCKETS = [f"bucket_{k}" for k in range(ANCHORS)]
 CELL_WORDS = 1 << 19  # lines with this many words are compared at a time
+SENT_LINES = 1 << 16
+SHARD_BUCKETS = 1 << 19
 MARKS = r"[^\pL\pM\pN]+"
 BLANKS = r"[\pZ\pC]+"
 UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
@@ -64,35 +66,88 @@ def anchor_buckets(block: WordBlock) -> np.ndarray:
     return out.view(np.int64)
 
 
-def _hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lines, text, number = _lines(batch.column(1))
-        for block in word_blocks(lines):
-            some = np.flatnonzero(block.counts)
-            at = some + block.first
-            whole = run_hashes(block.hashes, block.bounds[some], block.bounds[some + 1])
+def word_letters(block: WordBlock) -> np.ndarray:
+    """One UTF-16 character for each word, for edit distances in words."""
+    return (0x4E00 + block.hashes % np.uint64(0x5000)).astype("<u2")
+
+
+def _binaries(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Consecutive runs of ``values`` as one binary each."""
+    offsets = np.r_[0, np.cumsum(counts * values.itemsize)].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _hashed_lines(similarity: float):
+    """Place, key and size of each line; of those that may have similar ones, also buckets and words.
+
+    Copies of a line in one block leave the last two to the first of them.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines, text, number = _lines(batch.column(1))
+            for block in word_blocks(lines):
+                some = np.flatnonzero(block.counts)
+                at, size = some + block.first, block.counts[some]
+                whole = run_hashes(block.hashes, block.bounds[some], block.bounds[some + 1])
+                first = np.zeros(len(some), bool)
+                first[np.unique(whole, return_index=True)[1]] = True
+                first &= size * (1 - similarity) >= 1 - 1e-9  # one edit is too many for a shorter line
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(text[at])), pa.array(number[at].astype(np.int32)), pa.array(whole.view(np.int64)), pa.array(size),
+                     _binaries(anchor_buckets(block)[some][first], first * ANCHORS),
+                     _binaries(word_letters(block)[np.repeat(first, size)], first * size)], ["id", "line", "key", "size", "buckets", "words"])
+
+    return hashed
+
+
+def _dealt_buckets(shards: int):
+    """One row for each shard and ``SENT_LINES`` lines: the buckets that fall into it, with their lines."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                waiting.append(batch)
+                rows += len(batch)
+            if not rows or batch is not None and rows < SENT_LINES:
+                continue
+            lines = pa.Table.from_batches(waiting).combine_chunks()
+            waiting, rows = [], 0
+            bucket = np.frombuffer(b"".join(lines["buckets"].to_pylist()), np.int64)
+            shard = (bucket.view(np.uint64) >> np.uint64(16)) % np.uint64(shards)
+            order = np.argsort(shard, kind="stable")
+            key, size = (np.repeat(lines[c].to_numpy(), ANCHORS)[order] for c in ("key", "size"))
+            some, counts = np.unique(shard, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(text[at])), pa.array(number[at].astype(np.int32)),
-                 pa.array(whole.view(np.int64)), pa.array(block.counts[some]),
-                 *map(pa.array, anchor_buckets(block)[some].T.copy())], ["id", "line", "key", "size", *BUCKETS])
+                [pa.array(some.astype(np.int64)), _binaries(bucket[order], counts), _binaries(key, counts), _binaries(size.astype(np.int32), counts)],
+                ["shard", "buckets", "keys", "sizes"])
 
+    return deal
 
-def word_letters(block: WordBlock) -> list[str]:
-    """Each text as a string with one character for each word, for edit distances in words."""
-    letters = (0x4E00 + block.hashes % np.uint64(0x5000)).astype("<u2").tobytes().decode("utf-16-le")
-    return [letters[a:b] for a, b in zip(block.bounds[:-1], block.bounds[1:], strict=True)]
 
+def _shared_in_shard(shard: pa.Table) -> pa.Table:
+    bucket, key, size = (np.frombuffer(b"".join(shard[c].to_pylist()), kind) for c, kind in (("buckets", np.int64), ("keys", np.int64), ("sizes", np.int32)))
+    order = np.lexsort((key, bucket))
+    bucket, key, size = bucket[order], key[order], size[order]
+    again = bucket[1:] == bucket[:-1]
+    other = np.r_[True, ~(again & (key[1:] == key[:-1]))]  # copies of a line are one line
+    bucket, key, size = bucket[other], key[other], size[other]
+    again = bucket[1:] == bucket[:-1]
+    shared = np.r_[False, again] | np.r_[again, False]
+    return pa.table({"bucket": bucket[shared], "id": key[shared], "size": size[shared].astype(np.int64)})
 
-def _chosen_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lines, text, _ = _lines(batch.column(0))
-        starts = np.searchsorted(text, np.arange(len(batch)))
-        wanted = batch.column(1)
-        at = pc.add(pc.list_flatten(wanted).field("line"), pa.array(starts[pc.list_parent_indices(wanted).to_numpy()].astype(np.int32)))
-        keys = pc.list_flatten(wanted).field("key")
-        for block in word_blocks(lines.take(at)):
-            words = pa.array(word_letters(block), pa.string())
-            yield pa.RecordBatch.from_arrays([keys.slice(block.first, len(words)), words], ["id", "words"])
+
+def shared_buckets(lines: DataFrame) -> DataFrame:
+    """``bucket, id, size``: the lines of every bucket that holds different ones.
+
+    ``lines`` is a stored table of ``key, size, buckets``. Most buckets hold one line, so
+    they are dealt to shards as arrays, and only the shared ones become rows.
+    """
+    lines = lines.where("length(buckets) > 0").select("key", "size", "buckets")
+    shards = lines.count() * ANCHORS // SHARD_BUCKETS + 1
+    dealt = lines.mapInArrow(_dealt_buckets(shards), "shard long, buckets binary, keys binary, sizes binary")
+    return dealt.groupBy("shard").applyInArrow(_shared_in_shard, "bucket long, id long, size long")
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -151,18 +206,11 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                          ["id", "text", "n_removed"])
 
 
-def similar_lines(texts: DataFrame, lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def similar_lines(buckets: DataFrame, words: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of distinct lines that are nearly equal: ``id, group_id``, both line keys.
 
-    ``lines`` has one row ``key, size, first`` and ``BUCKETS`` for each distinct line, where
-    ``size`` counts its words and ``first`` names a text and the line's number in it.
+    ``buckets`` comes from :func:`shared_buckets`; ``words`` has ``id, words`` for each line in it.
     """
-    long = lines.where(F.col("size") * (1 - similarity) >= 1 - 1e-9)  # one edit is too many for a shorter line
-    buckets = long.select(F.explode(F.array(*BUCKETS)).alias("bucket"), F.col("key").alias("id"), "size")
-    buckets = pinned(in_company(buckets))
-    wanted = lines.select("key", "first").join(buckets.select(F.col("id").alias("key")).distinct(), "key")
-    places = wanted.groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "key")).alias("wanted"))
-    words = pinned(texts.join(places, "id").select("text", "wanted").mapInArrow(_chosen_lines, "id long, words string"))
 
     def similar(pairs: DataFrame) -> DataFrame:
         side = lambda s: words.select(F.col("id").alias(s), F.col("words").alias(f"words_{s}"))
@@ -176,6 +224,26 @@ def similar_lines(texts: DataFrame, lines: DataFrame, similarity: float = SIMILA
     return groups_by_bucket(buckets, similar, links_in_cells, CELL_WORDS)
 
 
+def _repeated(texts: DataFrame, similarity: float) -> DataFrame:
+    """``id, gone``: numbers of the lines that each text loses."""
+    with scratch_tables(texts.sparkSession) as keep:
+        with scratch_tables(texts.sparkSession) as keep_marks:
+            marked = keep_marks(texts.mapInArrow(_hashed_lines(similarity), "id long, line int, key long, size long, buckets binary, words binary"))
+            found = keep(marked.select("id", "line", "key"))
+            buckets = keep(shared_buckets(marked))
+            words = (marked.where("length(words) > 0").select(F.col("key").alias("id"), "words").join(buckets.select("id").distinct(), "id", "left_semi")
+                     .groupBy("id").agg(F.first("words").alias("words")))
+            words = keep(words.select("id", F.decode("words", "UTF-16LE").alias("words")))
+        place = F.struct("id", "line")
+        lines = found.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+        groups = similar_lines(buckets, words, similarity).withColumnRenamed("id", "key")
+        grouped = keep(lines.join(groups, "key", "left").where("n > 1 or group_id is not null")
+                       .select("key", "first", F.coalesce("group_id", "key").alias("group_id")))
+        kept = grouped.groupBy("group_id").agg(F.min("first").alias("kept"))
+        return pinned(found.join(grouped.join(kept, "group_id").select("key", "kept"), "key").where(place != F.col("kept"))
+                      .groupBy("id").agg(F.collect_list("line").alias("gone")))
+
+
 def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Keep one occurrence of each group of equal or similar lines.
 
@@ -185,16 +253,8 @@ def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> D
     empty. Ids must be unique and not null.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    found = pinned(texts.mapInArrow(_hashed_lines, "id long, line int, key long, size long, " + ", ".join(f"{b} long" for b in BUCKETS)))
-    place = F.struct("id", "line")
-    lines = pinned(found.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"), *(F.min(c).alias(c) for c in ["size", *BUCKETS])))
-    groups = similar_lines(texts, lines, similarity).withColumnRenamed("id", "key")
-    grouped = pinned(lines.join(groups, "key", "left").where("n > 1 or group_id is not null")
-                     .select("key", "first", F.coalesce("group_id", "key").alias("group_id")))
-    kept = grouped.groupBy("group_id").agg(F.min("first").alias("kept"))
-    gone = (found.join(grouped.join(kept, "group_id").select("key", "kept"), "key").where(place != F.col("kept"))
-            .groupBy("id").agg(F.collect_list("line").alias("gone")))
-    return texts.join(gone, "id", "left").select("id", "text", "gone").mapInArrow(_without_lines, "id long, text string, n_removed long")
+    return (texts.join(_repeated(texts, similarity), "id", "left").select("id", "text", "gone")
+            .mapInArrow(_without_lines, "id long, text string, n_removed long"))
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

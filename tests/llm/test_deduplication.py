@@ -4,12 +4,14 @@ import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from parcelmark.llm import embedding_join, exact_dedup, line_dedup, passage_dedup, weighted_minhash
 from parcelmark.llm.groups import connected_groups
+from parcelmark.session import shared_root
 
 
 def prose(seed, words):
@@ -117,6 +119,16 @@ def test_short_lines_and_lines_without_spaces_repeat_too(texts):
     assert found == {0: (rows[0], 0), 1: (f"\n* *\n\u00a0\nhindi की\n{chinese}", 2), 2: ("\u00a0", 1), 3: ("", 1)}
 
 
+def test_line_search_leaves_no_tables_behind(spark, texts):
+    rows = ["\n".join(" ".join(prose(100 * i + k, 40)) for k in range(20)) for i in range(100)]
+    root = Path(shared_root(spark).removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    before = size()
+    found = line_dedup.without_repeated_lines(texts([*rows, rows[0]])).collect()
+    assert {r["id"]: r["n_removed"] for r in found if r["n_removed"]} == {100: 20}
+    assert size() - before < sum(map(len, rows)) / 5
+
+
 @pytest.mark.parametrize("words", [10, 20, 50])
 def test_lines_that_differ_in_a_fifth_of_their_words_are_found(texts, words):
     draw, rows = random.Random(words), []
