@@ -88,7 +88,8 @@ def open_cells(led: DataFrame, groups: DataFrame, cell_size: int) -> DataFrame:
 
 
 def groups_by_bucket(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame],
-                     links_in_cells: Callable[[DataFrame], DataFrame], cell_size: int) -> DataFrame:
+                     links_in_cells: Callable[[DataFrame], DataFrame], cell_size: int,
+                     pairs: DataFrame | None = None) -> DataFrame:
     """Group the ids that share a bucket and are alike, without making all pairs of a bucket.
 
     ``buckets`` has ``bucket, id, size``. The smallest id leads its bucket and all
@@ -96,12 +97,14 @@ def groups_by_bucket(buckets: DataFrame, similar: Callable[[DataFrame], DataFram
     member. ``similar`` keeps the pairs ``a, b`` that are alike. Rows in different
     groups after that are compared in the cells of :func:`open_cells`:
     ``links_in_cells`` returns ``a, b`` pairs that join the groups in a cell.
-    No pair of a bucket is left out, unless both are in one group already. Returns
+    No pair of a bucket is left out, unless both are in one group already.
+    ``pairs`` has more candidates ``a, b``, for buckets that are not listed. Returns
     ``id, group_id`` as :func:`connected_groups` does.
     """
     leaders = buckets.groupBy("bucket").agg(F.min("id").alias("a"))
     led = pinned(buckets.join(leaders, "bucket").where("id > a"))
-    groups = connected_groups(similar(led.select("a", F.col("id").alias("b")).distinct()))
+    first = led.select("a", F.col("id").alias("b"))
+    groups = connected_groups(similar((first.union(pairs) if pairs is not None else first).distinct()))
     more = links_in_cells(open_cells(led, groups, cell_size))
     return connected_groups(groups.select(F.col("group_id").alias("a"), F.col("id").alias("b")).union(more))
 

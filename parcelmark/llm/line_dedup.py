@@ -31,6 +31,7 @@ ANCHORS = 12
 CELL_WORDS = 1 << 19  # lines with this many words are compared at a time
 SENT_LINES = 1 << 16
 SHARD_BUCKETS = 1 << 19
+PAIRED_LINES = 64     # larger buckets are compared by their leaders first
 MARKS = r"[^\pL\pM\pN]+"
 BLANKS = r"[\pZ\pC]+"
 UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
@@ -126,28 +127,44 @@ def _dealt_buckets(shards: int):
     return deal
 
 
-def _shared_in_shard(shard: pa.Table) -> pa.Table:
-    bucket, key, size = (np.frombuffer(b"".join(shard[c].to_pylist()), kind) for c, kind in (("buckets", np.int64), ("keys", np.int64), ("sizes", np.int32)))
-    order = np.lexsort((key, bucket))
-    bucket, key, size = bucket[order], key[order], size[order]
-    again = bucket[1:] == bucket[:-1]
-    other = np.r_[True, ~(again & (key[1:] == key[:-1]))]  # copies of a line are one line
-    bucket, key, size = bucket[other], key[other], size[other]
-    again = bucket[1:] == bucket[:-1]
-    shared = np.r_[False, again] | np.r_[again, False]
-    return pa.table({"bucket": bucket[shared], "id": key[shared], "size": size[shared].astype(np.int64)})
+def _candidates_in_shard(similarity: float):
 
+    def candidates(shard: pa.Table) -> pa.Table:
+        bucket, key, size = (np.frombuffer(b"".join(shard[c].to_pylist()), kind) for c, kind in (("buckets", np.int64), ("keys", np.int64), ("sizes", np.int32)))
+        order = np.lexsort((key, bucket))
+        bucket, key, size = bucket[order], key[order], size[order].astype(np.int64)
+        new = np.r_[True, (bucket[1:] != bucket[:-1]) | (key[1:] != key[:-1])]  # copies of a line are one line
+        bucket, key, size = bucket[new], key[new], size[new]
+        starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
+        counts = np.diff(np.r_[starts, len(bucket)])
+        large, ends = np.repeat(counts > PAIRED_LINES, counts), np.repeat(starts + counts, counts)
+        left, pairs = np.flatnonzero(~large), [np.zeros((2, 0), np.int64)]
+        for gap in range(1, PAIRED_LINES):
+            left = left[left + gap < ends[left]]
+            a, b = size[left], size[left + gap]
+            near = left[np.minimum(a, b) >= similarity * np.maximum(a, b) - 1e-9]  # each word more costs one edit
+            pairs.append(np.stack([key[near], key[near + gap]]))
+        a, b = np.concatenate(pairs, axis=1)
+        none, rows = pa.nulls(len(a), pa.int64()), int(large.sum())
+        return pa.concat_tables([
+            pa.table({"a": a, "b": b, "bucket": none, "size": none}),
+            pa.table({"a": pa.nulls(rows, pa.int64()), "b": key[large], "bucket": bucket[large], "size": size[large]})])
 
-def shared_buckets(lines: DataFrame) -> DataFrame:
-    """``bucket, id, size``: the lines of every bucket that holds different ones.
+    return candidates
+
+
+def candidate_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``a, b, bucket, size``: pairs of different lines that share a bucket, and the lines of large buckets.
 
     ``lines`` is a stored table of ``key, size, buckets``. Most buckets hold one line, so
-    they are dealt to shards as arrays, and only the shared ones become rows.
+    they are dealt to shards as arrays. Up to ``PAIRED_LINES`` lines of a bucket make pairs
+    ``a, b``, if their sizes allow them to be similar; a larger bucket has a row with ``b``,
+    ``bucket`` and ``size`` for each line.
     """
     lines = lines.where("length(buckets) > 0").select("key", "size", "buckets")
     shards = lines.count() * ANCHORS // SHARD_BUCKETS + 1
     dealt = lines.mapInArrow(_dealt_buckets(shards), "shard long, buckets binary, keys binary, sizes binary")
-    return dealt.groupBy("shard").applyInArrow(_shared_in_shard, "bucket long, id long, size long")
+    return dealt.groupBy("shard").applyInArrow(_candidates_in_shard(similarity), "a long, b long, bucket long, size long")
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -206,22 +223,24 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                          ["id", "text", "n_removed"])
 
 
-def similar_lines(buckets: DataFrame, words: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def similar_lines(candidates: DataFrame, words: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of distinct lines that are nearly equal: ``id, group_id``, both line keys.
 
-    ``buckets`` comes from :func:`shared_buckets`; ``words`` has ``id, words`` for each line in it.
+    ``candidates`` comes from :func:`candidate_lines`; ``words`` has ``id, words`` for each line in it.
     """
 
     def similar(pairs: DataFrame) -> DataFrame:
         side = lambda s: words.select(F.col("id").alias(s), F.col("words").alias(f"words_{s}"))
-        longer = F.greatest(F.char_length("words_a"), F.char_length("words_b"))
-        return (pairs.join(side("b"), "b").join(side("a"), "a")
+        sizes = F.char_length("words_a"), F.char_length("words_b")
+        longer = F.greatest(*sizes)
+        return (pairs.join(side("b"), "b").join(side("a"), "a").where(F.least(*sizes) >= longer * similarity - 1e-9)
                 .where(F.levenshtein("words_a", "words_b") <= longer * (1 - similarity) + 1e-9).select("a", "b"))
 
     def links_in_cells(cells: DataFrame) -> DataFrame:
         return cells.join(words, "id").groupBy("cell").applyInArrow(_joining(similarity), "a long, b long")
 
-    return groups_by_bucket(buckets, similar, links_in_cells, CELL_WORDS)
+    large = candidates.where("bucket is not null").select("bucket", F.col("b").alias("id"), "size")
+    return groups_by_bucket(large, similar, links_in_cells, CELL_WORDS, candidates.where("bucket is null").select("a", "b"))
 
 
 def _repeated(texts: DataFrame, similarity: float) -> DataFrame:
@@ -230,13 +249,14 @@ def _repeated(texts: DataFrame, similarity: float) -> DataFrame:
         with scratch_tables(texts.sparkSession) as keep_marks:
             marked = keep_marks(texts.mapInArrow(_hashed_lines(similarity), "id long, line int, key long, size long, buckets binary, words binary"))
             found = keep(marked.select("id", "line", "key"))
-            buckets = keep(shared_buckets(marked))
-            words = (marked.where("length(words) > 0").select(F.col("key").alias("id"), "words").join(buckets.select("id").distinct(), "id", "left_semi")
+            candidates = keep(candidate_lines(marked, similarity))
+            wanted = candidates.select(F.col("b").alias("id")).union(candidates.where("a is not null").select("a")).distinct()
+            words = (marked.where("length(words) > 0").select(F.col("key").alias("id"), "words").join(wanted, "id", "left_semi")
                      .groupBy("id").agg(F.first("words").alias("words")))
             words = keep(words.select("id", F.decode("words", "UTF-16LE").alias("words")))
         place = F.struct("id", "line")
         lines = found.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        groups = similar_lines(buckets, words, similarity).withColumnRenamed("id", "key")
+        groups = similar_lines(candidates, words, similarity).withColumnRenamed("id", "key")
         grouped = keep(lines.join(groups, "key", "left").where("n > 1 or group_id is not null")
                        .select("key", "first", F.coalesce("group_id", "key").alias("group_id")))
         kept = grouped.groupBy("group_id").agg(F.min("first").alias("kept"))

@@ -129,6 +129,18 @@ def test_line_search_leaves_no_tables_behind(spark, texts):
     assert size() - before < sum(map(len, rows)) / 5
 
 
+@pytest.mark.parametrize("paired", [2, 64])
+def test_buckets_of_any_size_give_the_same_groups(texts, monkeypatch, paired):
+    monkeypatch.setattr(line_dedup, "PAIRED_LINES", paired)
+    rows = []
+    for i in range(8):
+        line = prose(i, 30)
+        line[10:13] = "these words repeat".split()
+        rows += [" ".join(line), " ".join([*line[:-2], f"new{i}", "end"])]
+    found = {r["id"]: r["n_removed"] for r in line_dedup.without_repeated_lines(texts(rows)).collect()}
+    assert found == {i: i % 2 for i in range(16)}
+
+
 @pytest.mark.parametrize("words", [10, 20, 50])
 def test_lines_that_differ_in_a_fifth_of_their_words_are_found(texts, words):
     draw, rows = random.Random(words), []
