@@ -4,12 +4,15 @@ import os
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from parcelmark.llm import hilbert_shards, line_dedup, mixing, packing, quality_model, secret_scan, weighted_minhash
+from parcelmark.llm.ordering import with_row_key
+from parcelmark.session import shared_root
 
 KEY = "q7Zt0LxV4mWc9RbN2yKd8HsP"  # made up for the test
 
@@ -89,6 +92,16 @@ def test_words_in_senseless_order_are_more_surprising(texts):
     assert all(found[i]["kept"] and not found[i + 120]["kept"] for i in range(120))
 
 
+def test_rows_of_a_stored_table_are_numbered_without_a_copy(spark, tmp_path):
+    spark.range(1000).selectExpr("nullif(id % 3, 0) doc_id", "repeat(cast(id as string), 200) text").repartition(3).write.parquet(f"{tmp_path}/docs")
+    root = Path(shared_root(spark).removeprefix("file:"))
+    before = {f for f in root.rglob("*") if f.is_file()}
+    rows = with_row_key(spark.read.parquet(f"{tmp_path}/docs"))
+    first, again = ({r["_row"]: r["text"] for r in rows.select("text", "_row").repartition(n).collect()} for n in (1, 5))
+    assert first == again and len(set(first.values())) == 1000
+    assert {f for f in root.rglob("*") if f.is_file()} == before
+
+
 def test_stages_keep_rows_with_null_or_repeated_ids(spark):
     draw = random.Random(3)
     own = [" ".join(f"w{draw.randrange(5000)}" for _ in range(40)) for _ in range(3)]
